@@ -1,0 +1,15 @@
+from jobflow.plans import search
+from tests.oracle import assert_same_rows
+
+
+def test_search_lake_matches_sql(spark, sf01):
+    n = assert_same_rows(search.search_lake(spark, sf01), sf01, search.SEARCH_LAKE_SQL)
+    assert n > 0
+
+
+def test_search_by_date_range_matches_sql(spark, sf01):
+    assert_same_rows(search.search_by_date_range(spark, sf01), sf01, search.SEARCH_BY_DATE_RANGE_SQL)
+
+
+def test_lake_latest_postings_matches_sql(spark, sf01):
+    assert_same_rows(search.lake_latest_postings(spark, sf01), sf01, search.LAKE_LATEST_POSTINGS_SQL)
