@@ -2,7 +2,7 @@
 
 import pytest
 
-from jobflow.plans import answers, feed, requests, search
+from jobflow.plans import answers, dialogue, feed, requests, search
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -28,6 +28,7 @@ CASES = {
     "replay_subscriptions": (answers.replay_subscriptions, answers.REPLAY_SUBSCRIPTIONS_SQL),
     "replay_backfill": (answers.replay_backfill, answers.REPLAY_BACKFILL_SQL),
     "alert_new_postings": (answers.alert_new_postings, answers.ALERT_NEW_POSTINGS_SQL),
+    "validate_user_ids": (dialogue.validate_user_ids, dialogue.VALIDATE_USER_IDS_SQL),
 }
 
 
