@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int | None = None, checkpoint_dir: str | None = None, memory: str = "8g") -> SparkSession:
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("jobflow")
@@ -20,6 +20,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, checkpo
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", memory)
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
