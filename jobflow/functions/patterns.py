@@ -31,3 +31,20 @@ def term_matches(text: Column, term: Column, wildcards: bool = True) -> Column:
     if wildcards:
         return matches_pattern(text, search_pattern(term))
     return F.contains(F.lower(text), F.lower(term))
+
+
+def has_wildcards(term: Column) -> Column:
+    """Whether a term holds a LIKE wildcard (% or _)."""
+    return F.contains(term, F.lit("%")) | F.contains(term, F.lit("_"))
+
+
+def lowered_term_matches(lowered_text: Column, term: Column, pattern: Column) -> Column:
+    """Match an already lower-cased text against a term and its pattern.
+
+    A term without wildcards is a plain substring test, which is much
+    cheaper than a LIKE whose pattern changes from row to row (Spark
+    compiles such a pattern into a regular expression per row).
+    """
+    return F.when(has_wildcards(term), F.like(lowered_text, pattern)).otherwise(
+        F.contains(lowered_text, F.lower(term))
+    )

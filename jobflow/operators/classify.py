@@ -47,7 +47,7 @@ def pipeline() -> Pipeline:
             SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
             HashingTF(inputCol="terms", outputCol="tf", numFeatures=NUM_FEATURES),
             IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial", maxIter=60, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial", maxIter=30, regParam=0.01),
         ]
     )
 
@@ -64,6 +64,9 @@ def train_and_evaluate(labelled: DataFrame, holdout: float = 0.2, seed: int = SE
 
     A held-out url whose label never occurs in training counts as wrong.
     """
+    # The labelled set comes from an aggregation over the lake; write it once
+    # so the split, the fitting passes and the evaluation do not redo it.
+    labelled = labelled.checkpoint()
     train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
     model = pipeline().fit(train)
     scored = with_labels(model, model.transform(test))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobflow.functions.answers import format_answer
-from jobflow.functions.patterns import matches_pattern, search_pattern, term_matches
+from jobflow.functions.patterns import lowered_term_matches, matches_pattern, search_pattern, term_matches
 from jobflow.operators.joins import broadcast_if_small
 from jobflow.schemas import LAKE_COLUMNS
 
@@ -86,31 +86,37 @@ def match_requests(
     carried. Posting columns come out prefixed with ``p_``. One row per
     request row and matching distinct posting; a null term matches nothing.
     """
+    term_cols = ["location", "description"] + (["employment_type"] if match_employment_type else [])
     pattern_cols = [CITY_PATTERN, KEYWORD_PATTERN] + ([TYPE_PATTERN] if match_employment_type else [])
     reqs = with_patterns(requests, match_employment_type)
     for c in pattern_cols:
         reqs = reqs.where(F.col(c).isNotNull())
 
-    terms = reqs.select(*pattern_cols).distinct()
-    city_terms = terms.select(CITY_PATTERN).distinct()
+    # Distinct term combinations, each with its raw terms for plain-substring tests.
+    terms = reqs.select(*pattern_cols, *[F.col(t).alias("t_" + t) for t in term_cols]).dropDuplicates(pattern_cols)
+    city_terms = terms.select(CITY_PATTERN, F.col("t_location")).dropDuplicates([CITY_PATTERN])
 
     postings = lake.where(F.col("city").isNotNull() & F.col("description").isNotNull())
     if match_employment_type:
         postings = postings.where(F.col("employment_type").isNotNull())
-    postings = postings.select(*LAKE_COLUMNS).withColumn("city_key", F.lower(F.col("city")))
+    # Lower-case each posting once; the lowered texts are compared with every term.
+    postings = postings.select(*LAKE_COLUMNS).withColumn("city_key", F.lower(F.col("city"))).withColumn(
+        "desc_key", F.lower(F.col("description"))
+    )
 
     cities = postings.select("city_key").distinct()
     city_hits = cities.join(
-        broadcast_if_small(city_terms), matches_pattern(F.col("city_key"), F.col(CITY_PATTERN))
+        broadcast_if_small(city_terms),
+        lowered_term_matches(F.col("city_key"), F.col("t_location"), F.col(CITY_PATTERN)),
     ).select(F.col("city_key").alias("hit_city_key"), CITY_PATTERN)
 
-    cond: Column = matches_pattern(F.col("description"), F.col(KEYWORD_PATTERN))
+    cond: Column = lowered_term_matches(F.col("desc_key"), F.col("t_description"), F.col(KEYWORD_PATTERN))
     if match_employment_type:
         cond = cond & matches_pattern(F.col("employment_type"), F.col(TYPE_PATTERN))
 
     candidates = (
         postings.join(city_hits, postings["city_key"] == city_hits["hit_city_key"])
-        .join(broadcast_if_small(terms), CITY_PATTERN)
+        .join(broadcast_if_small(terms.drop("t_location")), CITY_PATTERN)
         .where(cond)
     )
     matched = candidates.select(*pattern_cols, *[F.col(c).alias("p_" + c) for c in LAKE_COLUMNS]).distinct()
