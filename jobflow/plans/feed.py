@@ -67,8 +67,11 @@ def ingest_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count(payload_reason(F.col("data"))).alias("rejected"),
     )
+    # Payloads are grouped by their SHA-256 digest and length, so the shuffle
+    # carries 40 bytes per record instead of the payload itself.
+    digest = F.struct(F.sha2(F.col("data"), 256), F.octet_length("data")).alias("digest")
     originals = (
-        feed.groupBy("stream", "data")
+        feed.groupBy("stream", digest)
         .agg(F.min_by("arrival_date", "seq").alias("arrival_date"))
         .groupBy("arrival_date", "stream")
         .agg(F.count(F.lit(1)).alias("originals"))

@@ -16,8 +16,8 @@ def ingest_api_pages(spark: SparkSession, root: str) -> DataFrame:
     return pg.explode_postings(read_table(spark, root, "api_pages"))
 
 
-def rejected_api_pages(spark: SparkSession, root: str) -> DataFrame:
-    """API pages that give no postings, with the reason."""
+def quarantine_api_pages(spark: SparkSession, root: str) -> DataFrame:
+    """API pages that give no postings, with page_id and the reason."""
     return pg.rejected_pages(read_table(spark, root, "api_pages"))
 
 
@@ -74,3 +74,17 @@ def postings_without_page(spark: SparkSession, root: str) -> DataFrame:
     joined = urls.join(fetches, urls["detail_url"] == fetches["url"], "left")
     return joined.where(F.coalesce(F.col("has_ok"), F.lit(0)) == 0).select("origin", "detail_url", "status")
 
+
+
+QUARANTINE_API_PAGES_SQL = """
+SELECT page_id, reason FROM (
+  SELECT page_id,
+         CASE WHEN http_status <> 200 THEN 'http_' || CAST(http_status AS VARCHAR)
+              WHEN body IS NULL OR length(body) = 0 THEN 'empty'
+              WHEN NOT json_valid(body) THEN 'malformed'
+              WHEN json_type(body) <> 'OBJECT' THEN 'not_object'
+              WHEN coalesce(json_type(body, '$.jobs'), 'NULL') <> 'ARRAY' THEN 'no_jobs_array'
+         END AS reason
+  FROM api_pages)
+WHERE reason IS NOT NULL
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from jobflow.plans import answers, dialogue, feed, requests, search
+from jobflow.plans import answers, dialogue, feed, pages, requests, search
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -29,6 +29,7 @@ CASES = {
     "replay_backfill": (answers.replay_backfill, answers.REPLAY_BACKFILL_SQL),
     "alert_new_postings": (answers.alert_new_postings, answers.ALERT_NEW_POSTINGS_SQL),
     "validate_user_ids": (dialogue.validate_user_ids, dialogue.VALIDATE_USER_IDS_SQL),
+    "quarantine_api_pages": (pages.quarantine_api_pages, pages.QUARANTINE_API_PAGES_SQL),
 }
 
 
