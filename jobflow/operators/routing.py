@@ -26,3 +26,24 @@ def route(requests: DataFrame, copies: int = 1) -> DataFrame:
         F.lit(SUBSCRIPTION).alias("target"), F.lit(1).alias("copy"), *REQUEST_COLUMNS
     )
     return search.unionByName(subscribe)
+
+
+def write_routes(routes: DataFrame, requests_path: str, subscriptions_path: str, batch_id: int) -> None:
+    """Write search copies as request records and subscriptions as rows, per batch.
+
+    Each output goes to the batch's own folder with overwrite, so a retried
+    batch writes nothing twice.
+    """
+    from jobflow.functions.records import encode_json, partition_key, to_bytes
+    from jobflow.sinks.outbox import write_batch
+
+    routes = routes.persist()
+    try:
+        searches = routes.where(F.col("target") == F.lit(SEARCH))
+        payload = to_bytes(encode_json("name", "user_id", "location", "employment_type", "description", "chat_id"))
+        records = searches.select("completed_seq", "copy", payload.alias("data")).withColumn("partition_key", partition_key(F.col("data")))
+        write_batch(records, requests_path, batch_id)
+        subs = routes.where(F.col("target") == F.lit(SUBSCRIPTION)).drop("target", "copy")
+        write_batch(subs, subscriptions_path, batch_id)
+    finally:
+        routes.unpersist()

@@ -25,3 +25,18 @@ def rejected_country_lines(spark: SparkSession, root: str) -> DataFrame:
 def upsert_country_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The existing dimension with the parsed file's rows replacing same-code rows."""
     return ctry.upsert_countries(read_table(spark, root, "country_codes"), load_country_dimension(spark, root))
+
+
+def write_country_dimension(
+    spark: SparkSession, root: str, database: str, table: str, folder: str, rejects_path: str, merge: bool = False
+) -> str:
+    """Replace the dimension table with the parsed file (or the file merged into it).
+
+    The table is switched to a complete new version, never appended to;
+    rejected lines are written with their line_no. Returns the new version's folder.
+    """
+    from jobflow.sinks.dimension import replace_dimension
+
+    rows = upsert_country_dimension(spark, root).drop("origin") if merge else load_country_dimension(spark, root)
+    rejected_country_lines(spark, root).write.mode("overwrite").parquet(rejects_path)
+    return replace_dimension(spark, rows, database, table, folder)

@@ -88,3 +88,63 @@ SELECT page_id, reason FROM (
   FROM api_pages)
 WHERE reason IS NOT NULL
 """
+
+
+def write_api_page_ingest(spark: SparkSession, root: str, postings_path: str, rejects_path: str) -> None:
+    """Write the raw postings table and the rejected pages (page_id, reason)."""
+    pages_df = read_table(spark, root, "api_pages")
+    pg.explode_postings(pages_df).write.mode("overwrite").parquet(postings_path)
+    pg.rejected_pages(pages_df).write.mode("overwrite").parquet(rejects_path)
+
+
+def write_clean_postings(spark: SparkSession, root: str, path: str) -> None:
+    """Write the clean postings table; postings without a page keep empty criteria."""
+    scrape_postings(spark, root).write.mode("overwrite").parquet(path)
+
+
+def write_lake_batch(spark: SparkSession, root: str, lake_path: str, rejects_path: str, fmt: str = "parquet") -> None:
+    """Append lake rows from fetched pages, partitioned by ingest_date, and write page rejects."""
+    from jobflow.sinks.lake import write_lake
+
+    write_lake(ingest_batch_end_to_end(spark, root).drop("page_id", "element_no"), lake_path, fmt=fmt)
+    pg.rejected_pages(read_table(spark, root, "api_pages")).write.mode("overwrite").parquet(rejects_path)
+
+
+# Usable API pages and their job elements, as SQL.
+_API_ELEMENTS_SQL = """
+WITH pg AS (
+  SELECT page_id, page_no,
+         CASE WHEN http_status = 200 AND body IS NOT NULL AND json_valid(body) THEN
+           CASE WHEN json_type(body) = 'OBJECT' THEN
+             CASE WHEN json_type(body, '$.jobs') = 'ARRAY' THEN body END END END AS b
+  FROM api_pages),
+el AS (
+  SELECT page_id, page_no, CAST(i AS INTEGER) AS element_no, json_extract(b, '$.jobs[' || i || ']') AS e
+  FROM pg, range(CAST(json_array_length(b, '$.jobs') AS BIGINT)) r(i)
+  WHERE b IS NOT NULL)
+"""
+
+INGEST_API_PAGES_SQL = _API_ELEMENTS_SQL + """
+SELECT page_id, page_no, element_no, e->>'$.title' AS title, e->>'$.date_posted' AS date_posted,
+       e->>'$.description' AS description, e->>'$.detail_url' AS detail_url, e->>'$.country' AS country,
+       e->>'$.state' AS state, e->>'$.city' AS city, e->>'$.company_name' AS company_name,
+       e->>'$.source' AS source, e->>'$.location' AS location
+FROM el
+"""
+
+POSTINGS_WITHOUT_PAGE_SQL = _API_ELEMENTS_SQL + """,
+feed AS (
+  SELECT CASE WHEN json_valid(j) THEN CASE WHEN json_type(j) = 'OBJECT' THEN j END END AS o
+  FROM (SELECT try(decode(data)) AS j FROM feed_records WHERE stream = 'raw')),
+urls AS (
+  SELECT DISTINCT 'api' AS origin, e->>'$.detail_url' AS detail_url FROM el
+  UNION
+  SELECT DISTINCT 'feed', o->>'$.detail_url' FROM feed WHERE o IS NOT NULL),
+fetched AS (
+  SELECT url, max(CASE WHEN http_status = 200 THEN 1 ELSE 0 END) AS has_ok,
+         arg_max(http_status, fetched_at) AS status
+  FROM detail_pages GROUP BY url)
+SELECT u.origin, u.detail_url, f.status
+FROM urls u LEFT JOIN fetched f ON f.url = u.detail_url
+WHERE u.detail_url IS NOT NULL AND coalesce(f.has_ok, 0) = 0
+"""

@@ -30,6 +30,8 @@ CASES = {
     "alert_new_postings": (answers.alert_new_postings, answers.ALERT_NEW_POSTINGS_SQL),
     "validate_user_ids": (dialogue.validate_user_ids, dialogue.VALIDATE_USER_IDS_SQL),
     "quarantine_api_pages": (pages.quarantine_api_pages, pages.QUARANTINE_API_PAGES_SQL),
+    "ingest_api_pages": (pages.ingest_api_pages, pages.INGEST_API_PAGES_SQL),
+    "postings_without_page": (pages.postings_without_page, pages.POSTINGS_WITHOUT_PAGE_SQL),
 }
 
 
