@@ -22,3 +22,20 @@ def write_outbox(answers: DataFrame, path: str, batch_id: int) -> None:
 def write_records(records: DataFrame, path: str, batch_id: int) -> None:
     """Stream records (data, partition_key, ...) for a file-based record stream."""
     write_batch(records, path, batch_id)
+
+
+def send_outbox(outbox: DataFrame, sender, partitions: int | None = None) -> None:
+    """Hand every (recipient, message) of the outbox to ``sender(recipient, message)``.
+
+    Messages of one recipient go through the same task, in no particular
+    order; ``partitions`` bounds how many tasks send at once. Delivery is
+    at least once: a retried task sends its messages again, so the sender
+    should drop messages it has already delivered.
+    """
+    rows = outbox.repartition(partitions or outbox.rdd.getNumPartitions(), "recipient")
+
+    def send_partition(part):
+        for row in part:
+            sender(row["recipient"], row["message"])
+
+    rows.foreachPartition(send_partition)

@@ -114,3 +114,37 @@ def test_criteria_edge_cases():
         '<li class="description__job-criteria-item"><h3>A</h3><span>2</span></li>'
     )
     assert [p["value"] for p in twice] == ["1", "2"]
+
+
+def test_json_keys_are_case_sensitive(spark):
+    from jobflow.functions.payload import decode_object
+    from jobflow.schemas import string_struct
+
+    df = spark.createDataFrame([(b'{"Title": "x", "title2": 1, "Employment type": 5, "salary": {"min": 1}}',)], "data binary")
+    row = df.select(decode_object(F.col("data"), string_struct(["title", "Employment type", "salary"])).alias("p")).first().p
+    assert row["title"] is None and row["Employment type"] == "5"
+    assert json.loads(row["salary"]) == {"min": 1}
+
+
+def test_country_lines_from_a_file(spark):
+    import tempfile
+
+    from jobflow.operators.country import country_rows, parse_country_lines
+    from jobflow.sources.country import read_country_lines
+
+    # A made-up country file with quoting, a blank line, a short line and a repeated code.
+    text = 'Name,Code\nAlpha,AA\n"Beta, The",BB\n\nNamaru,NA\nOnly a name\n"Say ""Hi""",SH \nAlpha Two,AA\n'
+    path = tempfile.mkdtemp(prefix="jobflow-country-") + "/countries.csv"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(text)
+    rows = {tuple(r) for r in country_rows(parse_country_lines(read_country_lines(spark, path))).collect()}
+    assert rows == {("AA", "Alpha Two"), ("BB", "Beta, The"), ("NA", "Namaru"), ("SH", 'Say "Hi"')}
+
+
+def test_record_envelope_from_source_columns(spark):
+    from jobflow.sources.streams import to_envelope
+
+    df = spark.createDataFrame([(b"{}", b"k", 3)], "value binary, key binary, offset long")
+    out = to_envelope(df)
+    assert out.columns == ["data", "partition_key", "seq"]
+    assert out.first().partition_key == "k"
