@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,8 +15,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``). Jobs never fall back to a folder that
-    only one machine can see.
+    ``SparkContext.setCheckpointDir``). Only a local-mode session without one
+    gets a temporary folder; on a cluster the setting is required, since a
+    folder on one machine is not visible to the others.
     """
     folder = None
     try:
@@ -24,6 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
         folder = None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # In local mode every executor runs on this machine, so a folder of
+        # its own is shared by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="jobflow-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
