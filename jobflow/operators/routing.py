@@ -14,18 +14,22 @@ REQUEST_COLUMNS = ["chat_id", "completed_seq", "name", "user_id", "description",
 
 def route(requests: DataFrame, copies: int = 1) -> DataFrame:
     """``copies`` search rows per request (copy 1..copies) plus one subscription
-    row for users who did not decline updates (user_id other than '0')."""
+    row for users who did not decline updates (user_id other than '0').
+
+    Each request is expanded by one explode of its destinations, so the
+    requests are computed once however many outputs they feed.
+    """
     if copies < 1:
         raise ValueError("copies must be at least 1")
-    search = requests.select(
-        F.lit(SEARCH).alias("target"),
-        F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"),
-        *REQUEST_COLUMNS,
-    )
-    subscribe = requests.where(F.col("user_id").isNull() | (F.col("user_id") != F.lit(DECLINED_USER_ID))).select(
-        F.lit(SUBSCRIPTION).alias("target"), F.lit(1).alias("copy"), *REQUEST_COLUMNS
+    search = F.transform(
+        F.sequence(F.lit(1), F.lit(copies)), lambda n: F.struct(F.lit(SEARCH).alias("target"), n.alias("copy"))
     )
-    return search.unionByName(subscribe)
+    subscribes = F.col("user_id").isNull() | (F.col("user_id") != F.lit(DECLINED_USER_ID))
+    subscription = F.when(
+        subscribes, F.array(F.struct(F.lit(SUBSCRIPTION).alias("target"), F.lit(1).alias("copy")))
+    ).otherwise(F.array().cast("array<struct<target:string,copy:int>>"))
+    routed = requests.select(F.explode(F.concat(search, subscription)).alias("to"), *REQUEST_COLUMNS)
+    return routed.select(F.col("to.target").alias("target"), F.col("to.copy").alias("copy"), *REQUEST_COLUMNS)
 
 
 def write_routes(routes: DataFrame, requests_path: str, subscriptions_path: str, batch_id: int) -> None:
