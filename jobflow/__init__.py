@@ -12,3 +12,12 @@ and streaming jobs:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (HTML parsing, the dialogue scan,
+# keyword matching, fetching, streaming state) are shipped with the task by
+# value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

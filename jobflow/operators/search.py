@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobflow.functions.answers import format_answer
-from jobflow.functions.patterns import lowered_term_matches, matches_pattern, search_pattern, term_matches
+from jobflow.functions.keywords import keyword_hits
+from jobflow.functions.patterns import has_wildcards, lowered_term_matches, matches_pattern, search_pattern, term_matches
 from jobflow.operators.joins import broadcast_if_small
 from jobflow.schemas import LAKE_COLUMNS
 
@@ -78,6 +79,7 @@ def match_requests(
     requests: DataFrame,
     lake: DataFrame,
     match_employment_type: bool = False,
+    keyword_index: str | bool = "auto",
 ) -> DataFrame:
     """Join each request to every distinct lake posting its terms match.
 
@@ -85,6 +87,13 @@ def match_requests(
     ``employment_type`` when ``match_employment_type``); all its columns are
     carried. Posting columns come out prefixed with ``p_``. One row per
     request row and matching distinct posting; a null term matches nothing.
+
+    Description terms are tested on (posting, term) pairs whose city already
+    matched. With many distinct plain terms (``keyword_index="auto"`` uses
+    more than ``KEYWORD_INDEX_MIN`` as the cut-off) those are instead found
+    by one Aho-Corasick scan per description, so the cost no longer grows
+    with the number of terms per city; terms with wildcards or empty terms
+    always take the pairwise test. Both ways give the same rows.
     """
     term_cols = ["location", "description"] + (["employment_type"] if match_employment_type else [])
     pattern_cols = [CITY_PATTERN, KEYWORD_PATTERN] + ([TYPE_PATTERN] if match_employment_type else [])
@@ -105,22 +114,78 @@ def match_requests(
     )
 
     cities = postings.select("city_key").distinct()
-    city_hits = cities.join(
-        broadcast_if_small(city_terms),
-        lowered_term_matches(F.col("city_key"), F.col("t_location"), F.col(CITY_PATTERN)),
+    city_hits = theta_join(
+        cities, city_terms, lowered_term_matches(F.col("city_key"), F.col("t_location"), F.col(CITY_PATTERN))
     ).select(F.col("city_key").alias("hit_city_key"), CITY_PATTERN)
 
-    cond: Column = lowered_term_matches(F.col("desc_key"), F.col("t_description"), F.col(KEYWORD_PATTERN))
+    extra: Column | None = None
     if match_employment_type:
-        cond = cond & matches_pattern(F.col("employment_type"), F.col(TYPE_PATTERN))
+        extra = matches_pattern(F.col("employment_type"), F.col(TYPE_PATTERN))
+
+    plain = ~has_wildcards(F.col("t_description")) & (F.length("t_description") > 0)
+    use_index = keyword_index is True or (
+        keyword_index == "auto" and terms.where(plain).select("t_description").distinct().limit(KEYWORD_INDEX_MIN + 1).count() > KEYWORD_INDEX_MIN
+    )
+    out_cols = [*pattern_cols, *[F.col(c).alias("p_" + c) for c in LAKE_COLUMNS]]
+    if use_index:
+        candidates = _indexed_candidates(postings, city_hits, terms.where(plain), extra).select(*out_cols).unionByName(
+            _pairwise_candidates(postings, city_hits, terms.where(~plain), extra).select(*out_cols)
+        )
+    else:
+        candidates = _pairwise_candidates(postings, city_hits, terms, extra).select(*out_cols)
+    matched = candidates.distinct()
+    return reqs.join(matched, pattern_cols).drop(*pattern_cols)
+
+
+# Distinct plain description terms above which the keyword index is used.
+KEYWORD_INDEX_MIN = 32
+# Most distinct plain terms the keyword index is built for; beyond it the pairwise test runs.
+KEYWORD_INDEX_MAX = 1_000_000
+
 
-    candidates = (
+def theta_join(left: DataFrame, right: DataFrame, cond: Column) -> DataFrame:
+    """A non-equi inner join that broadcasts whichever side is small enough."""
+    small_right = broadcast_if_small(right)
+    if small_right is not right:
+        return left.join(small_right, cond)
+    return broadcast_if_small(left).join(right, cond)
+
+
+def _pairwise_candidates(postings: DataFrame, city_hits: DataFrame, terms: DataFrame, extra: Column | None) -> DataFrame:
+    """Postings paired with every term combination whose city pattern matched, kept
+    when the description contains the term."""
+    cond = lowered_term_matches(F.col("desc_key"), F.col("t_description"), F.col(KEYWORD_PATTERN))
+    if extra is not None:
+        cond = cond & extra
+    return (
         postings.join(city_hits, postings["city_key"] == city_hits["hit_city_key"])
         .join(broadcast_if_small(terms.drop("t_location")), CITY_PATTERN)
         .where(cond)
     )
-    matched = candidates.select(*pattern_cols, *[F.col(c).alias("p_" + c) for c in LAKE_COLUMNS]).distinct()
-    return reqs.join(matched, pattern_cols).drop(*pattern_cols)
+
+
+def _indexed_candidates(postings: DataFrame, city_hits: DataFrame, terms: DataFrame, extra: Column | None) -> DataFrame:
+    """Postings paired with the plain terms found in their description by the
+    keyword index, kept when the term combination's city pattern matched too."""
+    spark = postings.sparkSession
+    keywords = terms.select(F.lower("t_description").alias("kw")).distinct()
+    if keywords.limit(KEYWORD_INDEX_MAX + 1).count() > KEYWORD_INDEX_MAX:
+        return _pairwise_candidates(postings, city_hits, terms, extra)
+    # A bounded list of short terms: broadcast it for the automaton.
+    listed = spark.sparkContext.broadcast([r.kw for r in keywords.collect()])
+    found = postings.withColumn("kw", F.explode(keyword_hits(F.col("desc_key"), listed)))
+    # Every (keyword, city) a term combination accepts, so that postings meet
+    # only the term combinations of both their city and their keywords.
+    term_cities = (
+        terms.drop("t_location")
+        .withColumn("term_kw", F.lower("t_description"))
+        .join(city_hits, CITY_PATTERN)
+    )
+    on = (F.col("kw") == F.col("term_kw")) & (F.col("city_key") == F.col("hit_city_key"))
+    candidates = found.join(broadcast_if_small(term_cities), on).drop("term_kw", "hit_city_key")
+    if extra is not None:
+        candidates = candidates.where(extra)
+    return candidates.drop("kw")
 
 
 def answers_for(matches: DataFrame, chat_id: str = "chat_id") -> DataFrame:

@@ -43,3 +43,34 @@ def test_job_matches_sql(spark, data_dir, name, tables):
     root = os.path.join(data_dir, tables)
     job, sql = CASES[name]
     assert_same_rows(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("index", [True, False])
+def test_keyword_index_and_pairwise_agree(spark, data_dir, index):
+    import os
+
+    from jobflow.operators.search import answers_for, match_requests
+    from jobflow.sources.tables import read_table
+
+    root = os.path.join(data_dir, "sf0.01")
+    matches = match_requests(answers.live_requests(spark, root), read_table(spark, root, "lake_postings"), keyword_index=index)
+    out = answers_for(matches).select(*answers.answer_columns())
+    assert_same_rows(out, root, answers.ANSWER_REQUESTS_SQL)
+
+
+def test_keyword_index_with_employment_type(spark, data_dir):
+    import os
+
+    from jobflow.operators.search import answers_for, match_requests
+    from jobflow.sources.tables import read_table
+    from pyspark.sql import functions as F
+
+    root = os.path.join(data_dir, "odd")
+    matches = match_requests(
+        answers.live_requests(spark, root), read_table(spark, root, "lake_postings"), match_employment_type=True, keyword_index=True
+    )
+    out = answers_for(matches).select(
+        "chat_id", "location", F.col("description").alias("keyword"), F.col("p_employment_type").alias("employment_type"),
+        F.col("p_title").alias("title"), F.col("p_detail_url").alias("detail_url"), "answer",
+    )
+    assert_same_rows(out, root, answers.MATCH_WITH_EMPLOYMENT_TYPE_SQL)
