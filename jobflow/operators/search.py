@@ -108,10 +108,7 @@ def match_requests(
     postings = lake.where(F.col("city").isNotNull() & F.col("description").isNotNull())
     if match_employment_type:
         postings = postings.where(F.col("employment_type").isNotNull())
-    # Lower-case each posting once; the lowered texts are compared with every term.
-    postings = postings.select(*LAKE_COLUMNS).withColumn("city_key", F.lower(F.col("city"))).withColumn(
-        "desc_key", F.lower(F.col("description"))
-    )
+    postings = postings.select(*LAKE_COLUMNS).withColumn("city_key", F.lower(F.col("city")))
 
     cities = postings.select("city_key").distinct()
     city_hits = theta_join(
@@ -157,11 +154,12 @@ def _pairwise_candidates(postings: DataFrame, city_hits: DataFrame, terms: DataF
     cond = lowered_term_matches(F.col("desc_key"), F.col("t_description"), F.col(KEYWORD_PATTERN))
     if extra is not None:
         cond = cond & extra
-    return (
-        postings.join(city_hits, postings["city_key"] == city_hits["hit_city_key"])
-        .join(broadcast_if_small(terms.drop("t_location")), CITY_PATTERN)
-        .where(cond)
+    # Descriptions are lower-cased only for postings in a matching city, once
+    # per (posting, city pattern), before they meet that pattern's terms.
+    in_city = postings.join(city_hits, postings["city_key"] == city_hits["hit_city_key"]).withColumn(
+        "desc_key", F.lower(F.col("description"))
     )
+    return in_city.join(broadcast_if_small(terms.drop("t_location")), CITY_PATTERN).where(cond)
 
 
 def _indexed_candidates(postings: DataFrame, city_hits: DataFrame, terms: DataFrame, extra: Column | None) -> DataFrame:
@@ -173,7 +171,7 @@ def _indexed_candidates(postings: DataFrame, city_hits: DataFrame, terms: DataFr
         return _pairwise_candidates(postings, city_hits, terms, extra)
     # A bounded list of short terms: broadcast it for the automaton.
     listed = spark.sparkContext.broadcast([r.kw for r in keywords.collect()])
-    found = postings.withColumn("kw", F.explode(keyword_hits(F.col("desc_key"), listed)))
+    found = postings.withColumn("kw", F.explode(keyword_hits(F.lower(F.col("description")), listed)))
     # Every (keyword, city) a term combination accepts, so that postings meet
     # only the term combinations of both their city and their keywords.
     term_cities = (
