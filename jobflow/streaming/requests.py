@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jobflow.operators.requests import decode_requests
-from jobflow.operators.subscriptions import to_subscriptions
+from jobflow.operators.subscriptions import DECLINED_USER_ID
 from jobflow.schemas import REQUEST_FIELDS, REQUEST_TEXT_FIELDS
-from jobflow.streaming.common import file_sink, with_trigger
+from jobflow.streaming.common import file_sink
 
 # How long after a request's arrival a repeated copy is still recognised.
 DEFAULT_DEDUPE_DELAY = "1 hour"
@@ -29,46 +34,48 @@ def start_dedupe(records: DataFrame, path: str, checkpoint: str, available_now:
     return file_sink(dedupe_stream(records, delay), path, checkpoint, available_now)
 
 
-def new_subscriptions(batch: DataFrame) -> DataFrame:
-    """One subscription row per distinct request of a batch, dated by its first arrival."""
-    requests = decode_requests(batch, keep=("arrival_ts",))
-    first = requests.groupBy(*REQUEST_FIELDS).agg(F.min("arrival_ts").alias("first_arrival"))
-    return to_subscriptions(first, F.to_date("first_arrival"))
+_SAVED_TYPE = T.StructType(
+    [T.StructField(f, T.StringType()) for f in REQUEST_TEXT_FIELDS]
+    + [T.StructField("chat_id", T.LongType()), T.StructField("first_arrival", T.TimestampType())]
+)
+_SEEN_TYPE = T.StructType([T.StructField("saved", T.BooleanType())])
+
+
+def _save_once(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit a request the first time it is seen, with its earliest arrival in that batch."""
+    if state.exists:
+        return
+    first = min(chunk["arrival_ts"].min() for chunk in chunks)
+    state.update((True,))
+    yield pd.DataFrame([(*key, first)], columns=[f.name for f in _SAVED_TYPE.fields])
+
+
+def subscriptions_stream(records: DataFrame) -> DataFrame:
+    """New subscription rows from a request record stream.
+
+    Requests are keyed by their six fields (null equal to null); the state
+    store remembers which were saved, so each distinct request is saved
+    once, dated by the UTC day of its earliest arrival in the batch where it
+    first appears. Declined users (user_id '0') are dropped before the state.
+    """
+    requests = decode_requests(records, keep=("arrival_ts",))
+    keep = requests.where(F.col("user_id").isNull() | (F.col("user_id") != F.lit(DECLINED_USER_ID)))
+    saved = keep.groupBy(*REQUEST_FIELDS).applyInPandasWithState(
+        _save_once, _SAVED_TYPE, _SEEN_TYPE, "append", GroupStateTimeout.NoTimeout
+    )
+    return saved.select(*REQUEST_TEXT_FIELDS, "chat_id", F.to_date("first_arrival").alias("subscribed_on"))
 
 
 def start_save_subscriptions(
-    spark: SparkSession,
     records: DataFrame,
     table_path: str,
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Append each new distinct request to the subscription table.
+    """Append each new distinct request to the subscription table, partitioned by subscribed_on.
 
-    The table is partitioned by subscribed_on and by the batch that wrote
-    the rows. A request already saved by an earlier batch is not saved
-    again (no upsert: different requests of one user are different rows).
-    A retried batch overwrites only its own partitions, so it adds nothing
-    twice; a restart resumes after the last committed batch.
+    No upsert: different requests of one user are different rows. The file
+    sink and the state store share the checkpoint, so a restart adds no
+    duplicates and never saves a request twice.
     """
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_subscriptions(batch)
-        try:
-            saved = spark.read.parquet(table_path).where(F.col("batch_id") < F.lit(batch_id))
-            cond = [fresh[c].eqNullSafe(saved[c]) for c in REQUEST_FIELDS]
-            fresh = fresh.join(saved.select(*REQUEST_FIELDS), cond, "left_anti")
-        except Exception as exc:  # no table yet: the first batch writes it
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        (
-            fresh.select(*REQUEST_TEXT_FIELDS, "chat_id", "subscribed_on")
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("subscribed_on", "batch_id")
-            .parquet(table_path)
-        )
-
-    writer = records.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, available_now).start()
+    return file_sink(subscriptions_stream(records), table_path, checkpoint, available_now, partition_by=("subscribed_on",))

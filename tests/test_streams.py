@@ -96,3 +96,20 @@ def test_scrape_stream_equals_batch(spark, sf01):
     criteria = pg.latest_page_criteria(pg.page_criteria(read_table(spark, sf01, "detail_pages")))
     expected = scrape_rows(read_table(spark, sf01, "feed_records"), criteria).drop("arrival_ts")
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
+
+
+def test_save_subscriptions_in_batches_saves_each_request_once(spark, sf01):
+    from jobflow.streaming.requests import start_save_subscriptions
+
+    folder = tempfile.mkdtemp(prefix="jobflow-subs-")
+    path = _split_copy(spark, sf01, "request_records", 4, folder)
+    schema = spark.read.parquet(path).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+    for _ in range(2):
+        drain(start_save_subscriptions(stream, f"{folder}/subs", f"{folder}/ck", available_now=True))
+    got = spark.read.parquet(f"{folder}/subs")
+    keys = ["name", "user_id", "location", "employment_type", "description", "chat_id"]
+    whole = streams.save_subscriptions(spark, sf01)
+    assert got.count() == whole.count()
+    assert got.select(*keys).distinct().count() == got.count()
+    assert as_multiset(got.select(*keys).collect()) == as_multiset(whole.select(*keys).collect())
