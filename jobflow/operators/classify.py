@@ -47,7 +47,7 @@ def pipeline() -> Pipeline:
             SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
             HashingTF(inputCol="terms", outputCol="tf", numFeatures=NUM_FEATURES),
             IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial", maxIter=30, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial", maxIter=15, regParam=0.01),
         ]
     )
 
