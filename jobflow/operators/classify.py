@@ -38,7 +38,7 @@ def labelled_and_unlabelled(lake: DataFrame) -> tuple[DataFrame, DataFrame]:
     return labelled, unlabelled
 
 
-def pipeline() -> Pipeline:
+def untrained_model() -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip"),
@@ -68,7 +68,7 @@ def train_and_evaluate(labelled: DataFrame, holdout: float = 0.2, seed: int = SE
     # so the split, the fitting passes and the evaluation do not redo it.
     labelled = labelled.checkpoint()
     train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
-    model = pipeline().fit(train)
+    model = untrained_model().fit(train)
     scored = with_labels(model, model.transform(test))
     correct = scored.where(F.col("predicted") == F.col("label")).count()
     sizes = test.groupBy("label").count().agg(F.sum("count").alias("n"), F.max("count").alias("top")).first()
