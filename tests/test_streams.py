@@ -113,3 +113,24 @@ def test_save_subscriptions_in_batches_saves_each_request_once(spark, sf01):
     assert got.count() == whole.count()
     assert got.select(*keys).distinct().count() == got.count()
     assert as_multiset(got.select(*keys).collect()) == as_multiset(whole.select(*keys).collect())
+
+
+def test_dedupe_stream_drops_copies_within_the_watermark(spark, sf01):
+    from jobflow.plans import requests as req_plans
+    from jobflow.streaming.requests import start_dedupe
+
+    folder = tempfile.mkdtemp(prefix="jobflow-dedupe-")
+    path = _split_copy(spark, sf01, "request_records", 3, folder)
+    schema = spark.read.parquet(path).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+    # With a delay longer than the whole span, every copy after the first is dropped.
+    for _ in range(2):
+        drain(start_dedupe(stream, f"{folder}/out", f"{folder}/ck", available_now=True, delay="400 days"))
+    got = spark.read.parquet(f"{folder}/out")
+    keys = ["name", "user_id", "location", "employment_type", "description", "chat_id"]
+    distinct = req_plans.dedupe_requests(spark, sf01)
+    assert got.count() == distinct.count()
+    assert as_multiset(got.select(*keys).collect()) == as_multiset(distinct.select(*keys).collect())
+    # A short delay lets a copy that arrives after the watermark passed through again.
+    short = streams.dedupe_requests_stream(spark, sf01)
+    assert short.count() >= distinct.count()
