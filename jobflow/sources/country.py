@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LINES = T.StructType([T.StructField("line", T.StringType()), T.StructField("line_no", T.LongType())])
 
 
 def read_country_lines(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, line) of a country CSV file, numbered from 1 in file order.
 
-    Lines are read as text and numbered by their position in the file; the
-    file is a small dimension source (a few hundred lines), so numbering it
-    in one ordered window is cheap. Parse with
-    ``operators.country.parse_country_lines``.
+    ``zipWithIndex`` numbers the lines in file order with one pass to count
+    each partition, so numbering stays parallel for files of any size.
+    Parse the result with ``operators.country.parse_country_lines``.
     """
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.input_file_name().alias("file"),
-        F.monotonically_increasing_id().alias("pos"),
-    )
-    order = Window.orderBy("file", "pos")
-    return lines.select(F.row_number().over(order).cast("bigint").alias("line_no"), "line")
+    text = spark.read.text(path)
+    numbered = text.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1] + 1))
+    return spark.createDataFrame(numbered, _LINES).select("line_no", "line")
