@@ -100,7 +100,7 @@ def criteria_pairs(html: str | None) -> list[dict[str, str]]:
     Items without an ``h3`` or ``span``, or whose heading or value is empty
     or mixes text with tags, are skipped. Unparseable HTML gives no pairs.
     """
-    if not html:
+    if not html or CRITERIA_CLASS not in html:
         return []
     builder = _TreeBuilder()
     try:
