@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobflow.operators.search import distinct_postings, search_postings
+from jobflow.operators.search import search_postings
 from jobflow.schemas import LAKE_COLUMNS
 from jobflow.sources.tables import read_table
 
