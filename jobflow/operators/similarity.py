@@ -1,73 +1,157 @@
 """Near-duplicate postings by MinHash with banded locality-sensitive hashing.
 
-Each description becomes the set of its five-word shingles, hashed to
-64-bit values. ``bands`` x ``rows`` MinHash values are taken per posting;
-two postings become candidates when all ``rows`` values of some band agree,
-which for Jaccard similarity J happens with probability
+Each distinct description becomes the set of its five-word shingles, hashed
+to 64-bit values. ``bands`` x ``rows`` MinHash values are taken per
+description; two descriptions become candidates when all ``rows`` values of
+some band agree, which for Jaccard similarity J happens with probability
 1 - (1 - J^rows)^bands (10 x 5: 0.98 at J = 0.8, 0.9998 at J = 0.9, 0.03
-at J = 0.3). Candidates are keyed by (company, band, band hash), so only
-postings of the same company that share a band meet in a join; pairs are
-never enumerated per company. Every candidate is then scored exactly on its
-hashed shingle sets.
+at J = 0.3). Every candidate is then scored exactly on its shingle sets.
+
+The work is keyed by (company, description digest), not by url: copies of a
+description (re-ingested rows, reposts under a new url) are shingled, signed
+and scored once, and only the scored pairs that pass the threshold are
+expanded to the urls carrying them. Candidates meet in a join on
+(company, band, band hash), so descriptions are never paired per company.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from functools import lru_cache
 
-from jobflow.functions.text import shingles, words
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BANDS = 10
 ROWS = 5
 MIN_WORDS = 10
+SHINGLE_WORDS = 5
 
+_ROLL = np.uint64(0x100000001B3)
 
-def shingle_sets(postings: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(detail_url, company_name, did, sh): ``did`` identifies the description
-    by hash so joins never carry the text, ``sh`` is the hashed shingle set."""
-    with_words = postings.withColumn("w", words(F.col("description"))).where(F.size("w") >= min_words)
-    hashed = F.array_sort(F.array_distinct(F.transform(shingles(F.col("w")), lambda s: F.xxhash64(s))))
-    return with_words.select("detail_url", "company_name", F.xxhash64("description").alias("did"), hashed.alias("sh"))
 
+def _mix(z: np.ndarray) -> np.ndarray:
+    """The splitmix64 finaliser, element-wise on uint64 (wrapping arithmetic)."""
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return z ^ (z >> np.uint64(31))
 
-def minhash(sh, k: int):
-    """k MinHash values of a hashed set: the minimum of k seeded re-hashes."""
-    return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda j: F.array_min(F.transform(sh, lambda h: F.xxhash64(j, h))))
 
+@lru_cache(maxsize=8)
+def _hash_params(k: int) -> tuple[np.ndarray, np.ndarray]:
+    """k fixed (odd multiplier, offset) pairs, the same on every worker."""
+    seeds = _mix(np.arange(1, 2 * k + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return seeds[:k] | np.uint64(1), seeds[k:]
 
-def candidate_pairs(sets: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Pairs of different urls of one company that agree on a whole band."""
-    signed = sets.select("detail_url", "company_name", "did", minhash(F.col("sh"), bands * rows).alias("mh"))
-    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice(F.col("mh"), b * rows + 1, rows)))
-    banded = signed.select("detail_url", "company_name", "did", F.posexplode(band_keys).alias("band", "bucket"))
-    a = banded.select("company_name", "band", "bucket", F.col("detail_url").alias("url_a"), F.col("did").alias("did_a"))
-    b = banded.select("company_name", "band", "bucket", F.col("detail_url").alias("url_b"), F.col("did").alias("did_b"))
-    pairs = a.join(b, ["company_name", "band", "bucket"]).where(F.col("url_a") < F.col("url_b"))
-    return pairs.select("url_a", "did_a", "url_b", "did_b", "company_name").distinct()
 
+def shingle_hashes(text: str | None, min_words: int = MIN_WORDS) -> np.ndarray | None:
+    """Sorted distinct 64-bit hashes of the five-word shingles of ``text``.
 
-def jaccard(a, b):
+    Words are maximal runs of Unicode letters or digits of the lower-cased
+    text. None when the text has fewer than ``min_words`` words.
+    """
+    if text is None:
+        return None
+    import regex
+    import xxhash
+
+    found = regex.findall(r"[\p{L}\p{N}]+", text.lower())
+    if len(found) < min_words:
+        return None
+    # Each distinct word is hashed once; shingle hashes roll over word hashes.
+    codes = {word: xxhash.xxh64_intdigest(word.encode("utf-8")) for word in set(found)}
+    w = np.fromiter((codes[word] for word in found), dtype=np.uint64, count=len(found))
+    n = len(found) - SHINGLE_WORDS + 1
+    h = np.zeros(n, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        for k in range(SHINGLE_WORDS):
+            h = h * _ROLL + w[k : k + n]
+        return np.unique(_mix(h))
+
+
+def band_keys(sh: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
+    """One key per band: a hash of that band's ``rows`` MinHash values."""
+    mult, add = _hash_params(bands * rows)
+    with np.errstate(over="ignore"):
+        signature = _mix(sh[:, None] * mult[None, :] + add[None, :]).min(axis=0)
+        keys = np.zeros(bands, dtype=np.uint64)
+        for r in range(rows):
+            keys = _mix(keys * _ROLL + signature[r::rows])
+    return keys
+
+
+def description_signature(description: Column, bands: int = BANDS, rows: int = ROWS, min_words: int = MIN_WORDS) -> Column:
+    """struct<sh, bands>: the shingle hash set and the band keys of a text
+    (both null below ``min_words`` words), computed on Arrow batches."""
+
+    @F.pandas_udf("sh array<bigint>, bands array<bigint>")
+    def signature(texts: pd.Series) -> pd.DataFrame:
+        sets, keys = [], []
+        for text in texts:
+            sh = shingle_hashes(text, min_words)
+            if sh is None:
+                sets.append(None)
+                keys.append(None)
+            else:
+                sets.append(sh.view(np.int64))
+                keys.append(band_keys(sh, bands, rows).view(np.int64))
+        return pd.DataFrame({"sh": sets, "bands": keys})
+
+    return signature(description)
+
+
+def jaccard(a: Column, b: Column) -> Column:
     inter = F.size(F.array_intersect(a, b))
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+def description_sets(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, min_words: int = MIN_WORDS) -> DataFrame:
+    """(company_name, did, sh, bands) for descriptions with enough words."""
+    sig = docs.select("company_name", "did", description_signature(F.col("description"), bands, rows, min_words).alias("sig"))
+    return sig.where(F.col("sig.sh").isNotNull()).select("company_name", "did", "sig.sh", "sig.bands")
+
+
+def similar_descriptions(sets: DataFrame, threshold: float) -> DataFrame:
+    """(company_name, did_a, did_b, similarity), did_a < did_b, for different
+    descriptions of one company that share a band and reach ``threshold``."""
+    banded = sets.select("company_name", "did", F.posexplode("bands").alias("band", "bucket"))
+    a = banded.select("company_name", "band", "bucket", F.col("did").alias("did_a"))
+    b = banded.select("company_name", "band", "bucket", F.col("did").alias("did_b"))
+    pairs = a.join(b, ["company_name", "band", "bucket"]).where(F.col("did_a") < F.col("did_b"))
+    pairs = pairs.select("company_name", "did_a", "did_b").distinct()
+    sa = sets.select("company_name", F.col("did").alias("did_a"), F.col("sh").alias("sh_a"))
+    sb = sets.select("company_name", F.col("did").alias("did_b"), F.col("sh").alias("sh_b"))
+    scored = pairs.join(sa, ["company_name", "did_a"]).join(sb, ["company_name", "did_b"])
+    scored = scored.select("company_name", "did_a", "did_b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity"))
+    return scored.where(F.col("similarity") >= threshold)
+
+
 def near_duplicates(postings: DataFrame, threshold: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Pairs (url_a < url_b) of one company whose descriptions have Jaccard >= threshold.
 
     ``postings`` has detail_url, company_name and description. A url with
-    several descriptions is scored by its best pair.
+    several descriptions is scored by its best pair; urls sharing one
+    description have similarity 1.
     """
-    # The shingle sets feed both the candidate search and the scoring, so they
-    # are written once to the checkpoint folder instead of being rebuilt.
-    sets = shingle_sets(postings.select("detail_url", "company_name", "description").distinct()).checkpoint()
-    pairs = candidate_pairs(sets, bands, rows)
-    sa = sets.select(F.col("detail_url").alias("url_a"), F.col("did").alias("did_a"), "company_name", F.col("sh").alias("sh_a"))
-    sb = sets.select(F.col("detail_url").alias("url_b"), F.col("did").alias("did_b"), "company_name", F.col("sh").alias("sh_b"))
-    scored = (
-        pairs.join(sa, ["url_a", "did_a", "company_name"])
-        .join(sb, ["url_b", "did_b", "company_name"])
-        .select("url_a", "url_b", "company_name", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity"))
+    rows_ = postings.select("detail_url", "company_name", "description").withColumn("did", F.md5(F.col("description")))
+    url_docs = rows_.select("company_name", "did", "detail_url").distinct()
+    docs = rows_.select("company_name", "did", "description").dropDuplicates(["company_name", "did"])
+    # The sets feed both the candidate search and the scoring, so they are
+    # written once to the checkpoint folder instead of being rebuilt.
+    sets = description_sets(docs, bands, rows).checkpoint()
+    same = sets.select("company_name", F.col("did").alias("did_a"), F.col("did").alias("did_b"), F.lit(1.0).alias("similarity"))
+    doc_pairs = similar_descriptions(sets, threshold).unionByName(same)
+    ua = url_docs.select("company_name", F.col("did").alias("did_a"), F.col("detail_url").alias("u1"))
+    ub = url_docs.select("company_name", F.col("did").alias("did_b"), F.col("detail_url").alias("u2"))
+    urls = doc_pairs.join(ua, ["company_name", "did_a"]).join(ub, ["company_name", "did_b"])
+    # Different descriptions give each url pair in both orders only if both
+    # urls carry both; the same description needs one order only.
+    urls = urls.where(
+        ((F.col("did_a") < F.col("did_b")) & (F.col("u1") != F.col("u2"))) | ((F.col("did_a") == F.col("did_b")) & (F.col("u1") < F.col("u2")))
+    )
+    pairs = urls.select(
+        F.least("u1", "u2").alias("url_a"), F.greatest("u1", "u2").alias("url_b"), "company_name", "similarity"
     )
-    best = scored.groupBy("url_a", "url_b").agg(F.max_by(F.struct("similarity", "company_name"), "similarity").alias("best"))
-    return best.select("url_a", "url_b", "best.company_name", "best.similarity").where(F.col("similarity") >= threshold)
+    best = pairs.groupBy("url_a", "url_b").agg(F.max_by(F.struct("similarity", "company_name"), "similarity").alias("best"))
+    return best.select("url_a", "url_b", "best.company_name", "best.similarity")
