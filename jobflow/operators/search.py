@@ -108,7 +108,7 @@ def match_requests(
     postings = lake.where(F.col("city").isNotNull() & F.col("description").isNotNull())
     if match_employment_type:
         postings = postings.where(F.col("employment_type").isNotNull())
-    postings = postings.select(*LAKE_COLUMNS).withColumn("city_key", F.lower(F.col("city")))
+    postings = postings.select(*LAKE_COLUMNS).withColumn("city_key", F.lower(F.col("city"))).withColumn("pkey", posting_key())
 
     cities = postings.select("city_key").distinct()
     city_hits = theta_join(
@@ -123,15 +123,31 @@ def match_requests(
     use_index = keyword_index is True or (
         keyword_index == "auto" and terms.where(plain).select("t_description").distinct().limit(KEYWORD_INDEX_MIN + 1).count() > KEYWORD_INDEX_MIN
     )
-    out_cols = [*pattern_cols, *[F.col(c).alias("p_" + c) for c in LAKE_COLUMNS]]
+    out_cols = [*pattern_cols, "pkey", *[F.col(c).alias("p_" + c) for c in LAKE_COLUMNS]]
     if use_index:
         candidates = _indexed_candidates(postings, city_hits, terms.where(plain), extra).select(*out_cols).unionByName(
             _pairwise_candidates(postings, city_hits, terms.where(~plain), extra).select(*out_cols)
         )
     else:
         candidates = _pairwise_candidates(postings, city_hits, terms, extra).select(*out_cols)
-    matched = candidates.distinct()
-    return reqs.join(matched, pattern_cols).drop(*pattern_cols)
+    # Distinct postings per term combination, by posting key: the shuffle
+    # carries only the key and the posting columns used downstream, not
+    # every column of every matched row.
+    matched = candidates.dropDuplicates([*pattern_cols, "pkey"])
+    return reqs.join(matched, pattern_cols).drop(*pattern_cols, "pkey")
+
+
+def posting_key() -> Column:
+    """A 128-bit key of the ten posting columns: equal rows get equal keys.
+
+    Two seeded 64-bit hashes over the columns and a mask of which columns are
+    null (a hash alone skips nulls, so rows differing only in where a null
+    sits would otherwise collide). Different rows share a key with
+    probability about n^2 / 2^129 for n distinct postings.
+    """
+    cols = [F.col(c) for c in LAKE_COLUMNS]
+    mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    return F.struct(F.xxhash64(mask, *cols).alias("h1"), F.xxhash64(F.lit("jobflow-posting"), mask, *cols).alias("h2"))
 
 
 # Distinct plain description terms above which the keyword index is used.
