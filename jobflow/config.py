@@ -7,8 +7,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Largest row count a side may have to be broadcast to every executor.
+# Largest row count and size (bytes of the rows as JSON text) a side may
+# have to be broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 32 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:

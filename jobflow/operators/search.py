@@ -152,8 +152,10 @@ def posting_key() -> Column:
 
 # Distinct plain description terms above which the keyword index is used.
 KEYWORD_INDEX_MIN = 32
-# Most distinct plain terms the keyword index is built for; beyond it the pairwise test runs.
-KEYWORD_INDEX_MAX = 1_000_000
+# Most distinct plain terms, and most bytes of them, the keyword index is
+# built for; beyond either the pairwise test runs.
+KEYWORD_INDEX_MAX = 200_000
+KEYWORD_INDEX_MAX_BYTES = 32 << 20
 
 
 def theta_join(left: DataFrame, right: DataFrame, cond: Column) -> DataFrame:
@@ -183,7 +185,8 @@ def _indexed_candidates(postings: DataFrame, city_hits: DataFrame, terms: DataFr
     keyword index, kept when the term combination's city pattern matched too."""
     spark = postings.sparkSession
     keywords = terms.select(F.lower("t_description").alias("kw")).distinct()
-    if keywords.limit(KEYWORD_INDEX_MAX + 1).count() > KEYWORD_INDEX_MAX:
+    probe = keywords.limit(KEYWORD_INDEX_MAX + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("kw")).alias("b")).first()
+    if probe["n"] > KEYWORD_INDEX_MAX or (probe["b"] or 0) > KEYWORD_INDEX_MAX_BYTES:
         return _pairwise_candidates(postings, city_hits, terms, extra)
     # A bounded list of short terms: broadcast it for the automaton.
     listed = spark.sparkContext.broadcast([r.kw for r in keywords.collect()])

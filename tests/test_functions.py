@@ -148,3 +148,19 @@ def test_record_envelope_from_source_columns(spark):
     out = to_envelope(df)
     assert out.columns == ["data", "partition_key", "seq"]
     assert out.first().partition_key == "k"
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from jobflow.operators.joins import broadcast_if_small
+
+    short = spark.createDataFrame([(i, "a") for i in range(5)], "id int, term string")
+    long_text = spark.createDataFrame([(i, "x" * 1000) for i in range(5)], "id int, term string")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(broadcast_if_small(short, max_rows=5, max_bytes=1000))
+    assert not hinted(broadcast_if_small(short, max_rows=4, max_bytes=1000))
+    assert not hinted(broadcast_if_small(long_text, max_rows=5, max_bytes=1000))
+    empty = short.where("id < 0")
+    assert hinted(broadcast_if_small(empty, max_rows=5, max_bytes=1000))
