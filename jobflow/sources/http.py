@@ -64,12 +64,15 @@ def _fetch_all(fetcher: Fetcher):
     return run
 
 
-def fetch_urls(urls: DataFrame, fetcher: Fetcher | None = None, parallelism: int = 8) -> DataFrame:
+def fetch_urls(urls: DataFrame, fetcher: Fetcher | None = None, parallelism: int | None = None) -> DataFrame:
     """Fetch every url of ``urls`` (column ``url``), at most ``parallelism`` at a time.
 
+    ``parallelism`` is the number of fetching tasks (by default the
+    session's default parallelism); lower it to be gentler with a site.
     Extra columns of ``urls`` are joined back by url.
     """
     fetcher = fetcher or http_fetcher()
+    parallelism = parallelism or urls.sparkSession.sparkContext.defaultParallelism
     targets = urls.select("url").where(F.col("url").isNotNull()).distinct().repartition(parallelism)
     fetched = targets.mapInPandas(_fetch_all(fetcher), FETCHED_TYPE)
     extra = [c for c in urls.columns if c != "url"]
