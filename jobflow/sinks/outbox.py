@@ -7,6 +7,10 @@ so a retried batch replaces its earlier attempt instead of adding to it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Tasks one recipient's messages may be spread over when sending.
+RECIPIENT_SPREAD = 16
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -27,12 +31,16 @@ def write_records(records: DataFrame, path: str, batch_id: int) -> None:
 def send_outbox(outbox: DataFrame, sender, partitions: int | None = None) -> None:
     """Hand every (recipient, message) of the outbox to ``sender(recipient, message)``.
 
-    Messages of one recipient go through the same task, in no particular
-    order; ``partitions`` bounds how many tasks send at once. Delivery is
-    at least once: a retried task sends its messages again, so the sender
-    should drop messages it has already delivered.
+    Messages of one recipient are spread over at most ``RECIPIENT_SPREAD``
+    tasks (by a hash of the message), so a recipient with a large share of
+    all answers does not hold up one task, while each task still sees runs
+    of the same recipient. Order is not kept. ``partitions`` bounds how many
+    tasks send at once. Delivery is at least once: a retried task sends its
+    messages again, so the sender should drop messages it has already
+    delivered.
     """
-    rows = outbox.repartition(partitions or outbox.rdd.getNumPartitions(), "recipient")
+    spread = F.pmod(F.xxhash64("message"), F.lit(RECIPIENT_SPREAD))
+    rows = outbox.repartition(partitions or outbox.rdd.getNumPartitions(), "recipient", spread)
 
     def send_partition(part):
         for row in part:
