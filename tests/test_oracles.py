@@ -22,6 +22,7 @@ CASES = {
     "match_with_employment_type": (answers.match_with_employment_type, answers.MATCH_WITH_EMPLOYMENT_TYPE_SQL),
     "answer_counts_per_request": (answers.answer_counts_per_request, answers.ANSWER_COUNTS_PER_REQUEST_SQL),
     "deliver_answers": (answers.deliver_answers, answers.DELIVER_ANSWERS_SQL),
+    "answer_volume_per_recipient": (answers.answer_volume_per_recipient, answers.ANSWER_VOLUME_PER_RECIPIENT_SQL),
     "distinct_subscriptions": (answers.distinct_subscriptions_job, answers.DISTINCT_SUBSCRIPTIONS_SQL),
     "due_subscriptions": (answers.due_subscriptions_job, answers.DUE_SUBSCRIPTIONS_SQL),
     "limit_subscriptions": (answers.limit_subscriptions, answers.LIMIT_SUBSCRIPTIONS_SQL),
