@@ -19,6 +19,9 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, checkpo
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Descriptions and pages run to tens of kilobytes, so Arrow batches
+        # sent to Python workers are bounded by bytes as well as by rows.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(32 << 20))
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", memory)
     )
