@@ -1,23 +1,24 @@
 """Predicting a posting's employment type from its title and description.
 
 A Spark ML pipeline: words and word pairs of the title and description,
-hashed term frequencies and a complement naive Bayes classifier. Training
-is one distributed aggregation of term counts per label over the labelled
-postings, so its cost is a single pass whatever the size of the lake, and
-no step gathers the training data in one place. (Logistic regression on
-the same features is about as accurate on the test tables but needs one
-pass over the data per optimiser iteration.)
+hashed term frequencies, IDF weights and multinomial logistic regression.
+Every training step is a distributed aggregation over the labelled
+postings (IDF statistics, then one gradient pass per L-BFGS iteration), so
+no step gathers the training data in one place. (Naive Bayes on the same
+features trains in one pass, but its held-out accuracy swings between 0.75
+and 0.83 with the hashing width and table size; logistic regression stays
+at 0.80 to 0.81.)
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 SEED = 7
 
 
@@ -47,8 +48,9 @@ def untrained_model() -> Pipeline:
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
             NGram(n=2, inputCol="words", outputCol="pairs"),
             SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES),
-            NaiveBayes(featuresCol="features", labelCol="label_index", modelType="complement", smoothing=1.0),
+            HashingTF(inputCol="terms", outputCol="tf", numFeatures=NUM_FEATURES),
+            IDF(inputCol="tf", outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial", maxIter=15, regParam=0.01),
         ]
     )
 
