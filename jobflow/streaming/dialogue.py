@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from jobflow.streaming.common import file_sink
+from jobflow.streaming.common import DEFAULT_INTERVAL, file_sink
 
 REQUEST_TYPE = T.StructType(
     [
@@ -49,9 +49,18 @@ def _valid_id(text: str) -> bool:
     return total % 10 == 0
 
 
-def _fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one chat's new events in seq order; emit a row per completed request."""
+def _fold(key, chunks: Iterator[pd.DataFrame], state: GroupState, idle_timeout: int | str | None = None) -> Iterator[pd.DataFrame]:
+    """Apply one chat's new events in seq order; emit a row per completed request.
+
+    With ``idle_timeout``, a chat that sends nothing for that long has its
+    unfinished dialogue dropped; the last applied seq is kept, so replayed
+    old events still change nothing.
+    """
     chat_id = key[0]
+    if state.hasTimedOut:
+        last_seq = state.get[-1]
+        state.update((0, "0", None, None, None, last_seq))
+        return
     if state.exists:
         step, user_id, description, location, employment_type, last_seq = state.get
     else:
@@ -77,21 +86,50 @@ def _fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd
             answers = {k: None for k in _ANSWERS}
         last_seq = int(seq)
     state.update((step, user_id, answers["description"], answers["location"], answers["employment_type"], last_seq))
+    if idle_timeout is not None and step > 0:
+        state.setTimeoutDuration(idle_timeout)
     if out:
         yield pd.DataFrame(out, columns=[f.name for f in REQUEST_TYPE.fields])
 
 
-def assemble_stream(events: DataFrame) -> DataFrame:
+def assemble_stream(events: DataFrame, idle_timeout: int | str | None = None) -> DataFrame:
     """Completed requests from a stream of chat events, state kept per chat.
 
     Events whose seq is not above the last one applied for the chat are
     ignored, so repeats and replays after a restart emit nothing twice.
-    State of unfinished dialogues is kept until they complete.
+    State of unfinished dialogues is kept until they complete, unless
+    ``idle_timeout`` (milliseconds or a duration such as ``"30 minutes"``,
+    processing time) is given: then a dialogue left unfinished for that long
+    is abandoned and the chat starts over. Without it the stream gives the
+    same requests as the batch fold.
     """
+    if idle_timeout is None:
+        fold, timeout = _fold, GroupStateTimeout.NoTimeout
+    else:
+
+        def fold(key, chunks, state):
+            return _fold(key, chunks, state, idle_timeout)
+
+        timeout = GroupStateTimeout.ProcessingTimeTimeout
     return events.select("chat_id", "seq", "kind", "text").groupBy("chat_id").applyInPandasWithState(
-        _fold, REQUEST_TYPE, STATE_TYPE, "append", GroupStateTimeout.NoTimeout
+        fold, REQUEST_TYPE, STATE_TYPE, "append", timeout
     )
 
 
-def start_assemble(events: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    return file_sink(assemble_stream(events), path, checkpoint, available_now)
+def start_assemble(
+    events: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    idle_timeout: int | str | None = None,
+    interval: str = DEFAULT_INTERVAL,
+) -> StreamingQuery:
+    """Append completed requests to files at ``path``.
+
+    An ``idle_timeout`` needs a long-running query: timeouts are checked in
+    batches that run without new data, so an ``availableNow`` query with
+    one would never finish.
+    """
+    if available_now and idle_timeout is not None:
+        raise ValueError("idle_timeout needs a processing-time trigger, not availableNow")
+    return file_sink(assemble_stream(events, idle_timeout), path, checkpoint, available_now, interval=interval)

@@ -134,3 +134,48 @@ def test_dedupe_stream_drops_copies_within_the_watermark(spark, sf01):
     # A short delay lets a copy that arrives after the watermark passed through again.
     short = streams.dedupe_requests_stream(spark, sf01)
     assert short.count() >= distinct.count()
+
+
+@pytest.mark.parametrize("idle_timeout", [None, 1])
+def test_assemble_stream_idle_timeout_drops_unfinished_dialogues(spark, idle_timeout):
+    import datetime as dt
+
+    # Made-up chat events: chat 1 stops half way, chat 2 sends something
+    # else, then chat 1 comes back with its last two answers.
+    t0 = dt.datetime(2026, 5, 1, 12, 0)
+    files = [
+        [(1, 1, "start", "/start"), (1, 2, "callback", "cb_yes"), (1, 3, "text", "000000000"), (1, 4, "text", "forklift")],
+        [(2, 5, "start", "/start")],
+        [(1, 6, "text", "Port Av"), (1, 7, "text", "Full-time")],
+    ]
+    folder = tempfile.mkdtemp(prefix="jobflow-timeout-")
+    schema = "chat_id bigint, seq bigint, ts timestamp, kind string, text string"
+    for rows in files:
+        df = spark.createDataFrame([(c, s, t0 + dt.timedelta(minutes=s), k, x) for c, s, k, x in rows], schema)
+        df.coalesce(1).write.mode("append").parquet(f"{folder}/events")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/events")
+    # One file per micro-batch, a second apart, so chat 1 is idle for a batch.
+    # Timeouts make the query run batches without data too, so it is stopped
+    # once the batches that carried all seven events have finished.
+    import time
+
+    query = start_assemble(stream, f"{folder}/out", f"{folder}/ck", idle_timeout=idle_timeout, interval="1 second")
+    try:
+        deadline = time.time() + 180
+        while sum(p["numInputRows"] for p in query.recentProgress) < 7 and time.time() < deadline:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    got = [tuple(r) for r in spark.read.parquet(f"{folder}/out").collect()]
+    if idle_timeout is None:
+        assert got == [(1, 7, None, "000000000", "forklift", "Port Av", "Full-time")]
+    else:
+        assert got == []
+
+
+def test_idle_timeout_is_refused_with_available_now(spark):
+    stream = spark.readStream.schema("chat_id bigint, seq bigint, ts timestamp, kind string, text string").parquet(
+        tempfile.mkdtemp(prefix="jobflow-empty-")
+    )
+    with pytest.raises(ValueError):
+        start_assemble(stream, "unused", "unused", available_now=True, idle_timeout=1000)
