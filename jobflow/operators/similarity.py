@@ -107,9 +107,15 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def description_sets(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, min_words: int = MIN_WORDS) -> DataFrame:
-    """(company_name, did, sh, bands) for descriptions with enough words."""
+    """(company_name, did, sh, bands); sh and bands are null for descriptions
+    with too few words.
+
+    Callers filter on ``sh`` only after materialising the result: a filter
+    on the UDF's output written above it is pushed below the projection and
+    would run the UDF twice.
+    """
     sig = docs.select("company_name", "did", description_signature(F.col("description"), bands, rows, min_words).alias("sig"))
-    return sig.where(F.col("sig.sh").isNotNull()).select("company_name", "did", "sig.sh", "sig.bands")
+    return sig.select("company_name", "did", "sig.sh", "sig.bands")
 
 
 def similar_descriptions(sets: DataFrame, threshold: float) -> DataFrame:
@@ -139,7 +145,7 @@ def near_duplicates(postings: DataFrame, threshold: float = 0.8, bands: int = BA
     docs = rows_.select("company_name", "did", "description").dropDuplicates(["company_name", "did"])
     # The sets feed both the candidate search and the scoring, so they are
     # written once to the checkpoint folder instead of being rebuilt.
-    sets = description_sets(docs, bands, rows).checkpoint()
+    sets = description_sets(docs, bands, rows).checkpoint().where(F.col("sh").isNotNull())
     same = sets.select("company_name", F.col("did").alias("did_a"), F.col("did").alias("did_b"), F.lit(1.0).alias("similarity"))
     doc_pairs = similar_descriptions(sets, threshold).unionByName(same)
     ua = url_docs.select("company_name", F.col("did").alias("did_a"), F.col("detail_url").alias("u1"))

@@ -29,9 +29,12 @@ def extract_criteria(spark: SparkSession, root: str) -> DataFrame:
 
 def criteria_headings(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct criteria heading: pages having it, items and distinct values."""
+    # The outer form, then a null filter: a plain explode makes the optimizer
+    # infer a size filter on the parsed criteria and push it below the
+    # projection, which would parse every page twice.
     pairs = extract_criteria(spark, root).select(
-        "url", "fetched_at", F.posexplode("criteria").alias("pos", "item")
-    )
+        "url", "fetched_at", F.posexplode_outer("criteria").alias("pos", "item")
+    ).where(F.col("item").isNotNull())
     return pairs.groupBy(F.col("item.key").alias("heading")).agg(
         F.count_distinct("url", "fetched_at").alias("pages"),
         F.count(F.lit(1)).alias("items"),
