@@ -80,6 +80,7 @@ def match_requests(
     lake: DataFrame,
     match_employment_type: bool = False,
     keyword_index: str | bool = "auto",
+    city_index: str | bool = "auto",
 ) -> DataFrame:
     """Join each request to every distinct lake posting its terms match.
 
@@ -111,9 +112,7 @@ def match_requests(
     postings = postings.select(*LAKE_COLUMNS).withColumn("city_key", F.lower(F.col("city"))).withColumn("pkey", posting_key())
 
     cities = postings.select("city_key").distinct()
-    city_hits = theta_join(
-        cities, city_terms, lowered_term_matches(F.col("city_key"), F.col("t_location"), F.col(CITY_PATTERN))
-    ).select(F.col("city_key").alias("hit_city_key"), CITY_PATTERN)
+    city_hits = city_matches(cities, city_terms, city_index).select(F.col("city_key").alias("hit_city_key"), CITY_PATTERN)
 
     extra: Column | None = None
     if match_employment_type:
@@ -158,6 +157,42 @@ KEYWORD_INDEX_MAX = 200_000
 KEYWORD_INDEX_MAX_BYTES = 32 << 20
 
 
+# A term's anchor: its first run of three characters without a wildcard.
+_ANCHOR = "([^%_]{3})"
+
+
+def city_matches(cities: DataFrame, city_terms: DataFrame, city_index: str | bool = "auto") -> DataFrame:
+    """(city_key, city_pattern, t_location) for every lower-cased city its location term matches.
+
+    When either side is small enough to broadcast, every city is tested
+    against every term. Otherwise (``city_index`` "auto") or when asked
+    (``city_index=True``), terms are joined to cities on a trigram: a city
+    that matches a term contains the term's anchor, its first run of three
+    literal characters, so an equi-join of anchors to the cities' trigrams
+    gives every candidate, and only candidates are tested. Terms without
+    such a run are tested against every city.
+    """
+    cond = lowered_term_matches(F.col("city_key"), F.col("t_location"), F.col(CITY_PATTERN))
+    if city_index is not True:
+        small_terms = broadcast_if_small(city_terms)
+        if small_terms is not city_terms:
+            return cities.join(small_terms, cond)
+        small_cities = broadcast_if_small(cities)
+        if small_cities is not cities or city_index is False:
+            return small_cities.join(city_terms, cond)
+    anchored = city_terms.withColumn("anchor", F.regexp_extract(F.lower(F.col("t_location")), _ANCHOR, 1))
+    n = F.length("city_key") - F.lit(2)
+    grams = cities.select(
+        "city_key",
+        F.explode(
+            F.when(n >= 1, F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.substring("city_key", i, 3))))
+        ).alias("gram"),
+    )
+    indexed = grams.join(anchored.where(F.col("anchor") != F.lit("")), F.col("gram") == F.col("anchor")).where(cond)
+    unanchored = theta_join(cities, anchored.where(F.col("anchor") == F.lit("")), cond)
+    return indexed.select("city_key", CITY_PATTERN, "t_location").unionByName(unanchored.select("city_key", CITY_PATTERN, "t_location"))
+
+
 def theta_join(left: DataFrame, right: DataFrame, cond: Column) -> DataFrame:
     """A non-equi inner join that broadcasts whichever side is small enough."""
     small_right = broadcast_if_small(right)

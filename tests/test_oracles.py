@@ -75,3 +75,16 @@ def test_keyword_index_with_employment_type(spark, data_dir):
         F.col("p_title").alias("title"), F.col("p_detail_url").alias("detail_url"), "answer",
     )
     assert_same_rows(out, root, answers.MATCH_WITH_EMPLOYMENT_TYPE_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_city_trigram_index_agrees_with_sql(spark, data_dir, tables):
+    import os
+
+    from jobflow.operators.search import answers_for, match_requests
+    from jobflow.sources.tables import read_table
+
+    root = os.path.join(data_dir, tables)
+    matches = match_requests(answers.live_requests(spark, root), read_table(spark, root, "lake_postings"), city_index=True)
+    out = answers_for(matches).select(*answers.answer_columns())
+    assert_same_rows(out, root, answers.ANSWER_REQUESTS_SQL)
