@@ -164,3 +164,17 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
     assert not hinted(broadcast_if_small(long_text, max_rows=5, max_bytes=1000))
     empty = short.where("id < 0")
     assert hinted(broadcast_if_small(empty, max_rows=5, max_bytes=1000))
+
+
+def test_posting_key_tells_apart_rows_that_differ_in_where_a_null_sits(spark):
+    from jobflow.operators.search import posting_key
+    from jobflow.schemas import LAKE_COLUMNS
+
+    schema = ", ".join(f"{c} string" for c in LAKE_COLUMNS)
+    # Made-up postings: the same values shifted between two columns, and an exact copy.
+    a = ("T", None, "d", "u", None, "c", "co", "e", "n", "k")
+    b = ("T", "d", None, "u", None, "c", "co", "e", "n", "k")
+    df = spark.createDataFrame([a, b, a], schema)
+    keys = [r.k for r in df.select(posting_key().alias("k")).collect()]
+    assert keys[0] == keys[2]
+    assert keys[0] != keys[1]
