@@ -3,7 +3,7 @@
 Every word shingle is hashed once. Part of the hash picks one of ``BINS``
 bins and each bin keeps its smallest hash. Empty bins copy from a bin that a
 fixed random sequence of their own finds first (optimal densification), and
-of each bin only the ``BIN_BITS`` lowest bits are stored. Two fingerprints
+of each bin only ``BIN_BITS`` low bits are stored. Two fingerprints
 agree in a bin with the shingle sets' Jaccard similarity, or else by chance
 in one of 2 ** BIN_BITS cases, which the estimate corrects for.
 """
@@ -40,9 +40,9 @@ def text_minhash(text: str | None, probes: np.ndarray, shingle_words: int = 5) -
     hashes = np.sort(np.fromiter((digest(s) for s in shingles), dtype=np.uint64))
     bins = (hashes >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
-    values = np.zeros(BINS, dtype=np.uint8)
+    lowest = np.zeros(BINS, dtype=np.uint64)
     filled = np.zeros(BINS, dtype=bool)
-    values[bins[first]] = hashes[first].astype(np.uint8) & (2**BIN_BITS - 1)
+    lowest[bins[first]] = hashes[first]
     filled[bins[first]] = True
     empty = np.flatnonzero(~filled)
     source = np.full(len(empty), bins[0])
@@ -53,7 +53,10 @@ def text_minhash(text: str | None, probes: np.ndarray, shingle_words: int = 5) -
         found = hit.any(axis=0)
         source[left[found]] = tried[hit.argmax(axis=0), np.arange(len(left))][found]
         left, start, rows = left[~found], start + rows, rows * 4
-    values[empty] = values[source]
+    lowest[empty] = lowest[source]
+    # Mixed with the bin, so that copies of one hash agree by chance one by one.
+    mixed = (lowest ^ lowest >> np.uint64(29)) * (2 * np.arange(BINS, dtype=np.uint64) + 1) * np.uint64(0x9E3779B97F4A7C15)
+    values = (mixed >> np.uint64(32)).astype(np.uint8) & (2**BIN_BITS - 1)
     return (values[0::2] | values[1::2] << BIN_BITS).tobytes()
 
 
