@@ -29,6 +29,7 @@ KNOWN_WORDS = 30_000
 BLOCK_WINDOWS = 2048
 HELD_WORDS = 200_000
 UPDATES, BATCH = 250, 128
+LEANING = 0.3
 EDGES = b".,;:!?\"'()[]{}#*$%&|<>-_=+~`/\\@^"
 
 
@@ -171,12 +172,31 @@ class Classifier:
         self.slopes, self.offset = slopes / spread, float(offset - (slopes * centre / spread).sum())
 
 
+def word_leaning(positive: np.ndarray, total: np.ndarray, rate: float) -> np.ndarray:
+    """How far each word's number of positive texts lies above what their
+    general rate gives it, in standard deviations (one text added)."""
+    expected = total * rate
+    return (positive - expected) / np.sqrt(expected * (1 - rate) + 1)
+
+
 def fit(texts: list[str], labels: list[int]) -> Classifier:
-    """Train on four fifths of the texts, calibrate on the others."""
+    """Train on four fifths of the texts, calibrate on the others.
+
+    The first entry of a known word's vector starts from its leaning, which
+    a few hundred texts would not teach the network otherwise."""
     documents, labels = [_words(t) for t in texts], np.array(labels, dtype=np.float64)
     held = np.arange(len(documents)) % 5 == 4
-    frequent = Counter(w.strip(EDGES) for d, h in zip(documents, held) if not h for w in {*d})
-    model = Classifier([w for w, n in sorted(frequent.items(), key=lambda x: (-x[1], x[0]))[:KNOWN_WORDS] if n > 2 and w])
+    distinct = [{w.strip(EDGES) for w in d} for d, h in zip(documents, held) if not h]
+    frequent, toxic = Counter(), Counter()
+    for words, label in zip(distinct, labels[~held]):
+        frequent.update(words)
+        if label:
+            toxic.update(words)
+    known = [w for w, n in sorted(frequent.items(), key=lambda x: (-x[1], x[0]))[:KNOWN_WORDS] if n > 2 and w]
+    model = Classifier(known)
+    if known:
+        positive, total = (np.array([c[w] for w in known], dtype=np.float64) for c in (toxic, frequent))
+        model.weights["word"][1:, 0] = LEANING * word_leaning(positive, total, float(labels[~held].mean()))
     windows = [(i, s) for i, d in enumerate(documents) if d and not held[i] for s in window_starts(len(d))]
     positive = [x for x in windows if labels[x[0]] == 1]
     negative = [x for x in windows if labels[x[0]] == 0]
