@@ -35,7 +35,7 @@ LANES = 384
 # A word is frequent if it makes up at least this share of all tokens, so
 # there can be no more than its inverse; only these are sent to every task.
 FREQUENT_SHARE = 2.0**-18
-WARM_UP_TOKENS = 1_500_000
+WARM_UP_TOKENS, WARM_UP_PASSES = 1_500_000, 8
 CHUNK_TOKENS = 1 << 21
 HELD_WORDS = 500_000
 FAN_IN = 32
@@ -204,17 +204,18 @@ def _average(rows: Iterator[tuple[int, bytes]]) -> tuple[int, bytes] | None:
 def train_network(encoded: DataFrame, counts: np.ndarray, tokens: int, rate: float = 0.01) -> Network:
     """Train on every document of ``encoded`` (one column of packed ids).
 
-    A first pass over about ``WARM_UP_TOKENS`` tokens in one task gives the
-    common start. Averages are taken in groups, so neither a task nor the
+    One task makes the common start from about ``WARM_UP_TOKENS`` tokens; it
+    goes over a smaller corpus up to ``WARM_UP_PASSES`` times. Averages are taken in groups, so neither a task nor the
     driver holds more than one set of weights besides its own.
     """
 
-    def training(start: dict | None, rate: float):
+    def training(start: dict | None, rate: float, passes: int = 1):
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             network = Network(counts, None if start is None else {k: v.copy() for k, v in start.items()})
             optimiser, seen = Adam(network.weights, rate), 0
             for group in _documents(batches):
-                network.train(group, optimiser)
+                for _ in range(passes):
+                    network.train(group, optimiser)
                 seen += sum(map(len, group))
             if seen:
                 yield pa.record_batch([pa.array([seen], pa.int64()), pa.array([pickle.dumps(network.weights)], pa.binary())], ["n", "weights"])
@@ -228,8 +229,9 @@ def train_network(encoded: DataFrame, counts: np.ndarray, tokens: int, rate: flo
 
     schema = "n bigint, weights binary"
     share = min(1.0, WARM_UP_TOKENS / max(tokens, 1))
+    passes = min(max(WARM_UP_TOKENS // max(tokens, 1), 1), WARM_UP_PASSES)
     first = encoded.where(F.pmod(F.xxhash64("ids"), F.lit(1 << 30)) < share * (1 << 30))
-    row = first.repartition(1).mapInArrow(training(None, rate), schema).first()
+    row = first.repartition(1).mapInArrow(training(None, rate, passes), schema).first()
     start = pickle.loads(row["weights"]) if row else Network(counts).weights
     replicas = write_shared(encoded.mapInArrow(training(start, rate / 4), schema), "language-model")
     groups = replicas.count()
