@@ -1,4 +1,4 @@
-"""The processing date that stamps lake rows, due subscriptions and saves."""
+"""Days: the processing date of a run and the UTC day of a timestamp."""
 
 from __future__ import annotations
 
@@ -17,3 +17,8 @@ def run_date(value: str | dt.date | None = None) -> Column:
     if value is None:
         return F.current_date()
     return F.lit(str(value)).cast("date")
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

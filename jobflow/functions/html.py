@@ -59,14 +59,22 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # The parser may deliver one text in pieces, for example at a bare "<".
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
 
 
 def _walk(node: _Node):
-    for child in node.children:
+    """All elements below ``node`` in document order, however deep."""
+    waiting = node.children[::-1]
+    while waiting:
+        child = waiting.pop()
         if isinstance(child, _Node):
             yield child
-            yield from _walk(child)
+            waiting += child.children[::-1]
 
 
 def _first(node: _Node, tag: str) -> _Node | None:

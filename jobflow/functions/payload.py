@@ -21,21 +21,35 @@ def payload_text(data: Column) -> Column:
     return data.cast("string")
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false", "allowNonNumericNumbers": "false"}
+
+
+def _is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    The parser ignores what follows a value, so the text is read inside an
+    object, as a field and as the only element of a list: only a text that is
+    a single value leaves both intact and the field after them readable.
+    """
+    framed = F.concat(F.lit('{"field":'), text, F.lit(',"list":['), text, F.lit('],"end":1}'))
+    parsed = F.from_json(framed, "field string, list array<string>, end int", _STRICT)
+    return F.coalesce((parsed["end"] == 1) & (F.size(parsed["list"]) == 1), F.lit(False))
+
+
 def payload_reason(data: Column) -> Column:
     """Why a payload cannot be decoded as a JSON object, or null when it can.
 
     'empty' for zero bytes, 'not_object' for valid JSON with a non-object top
     value, 'malformed' for invalid UTF-8 or text that does not parse.
-    ``json_object_keys`` is non-null exactly for a JSON object (it also
-    accepts repeated keys, which the variant parser refuses).
+    Repeated keys parse.
     """
     text = payload_text(data)
+    parses = _is_json(text)
     return (
         F.when(F.octet_length(data) == 0, F.lit(EMPTY))
         .when(~F.call_function("is_valid_utf8", text), F.lit(MALFORMED))
-        .when(F.json_object_keys(text).isNotNull(), F.lit(None).cast("string"))
-        .when(F.call_function("try_parse_json", text).isNotNull(), F.lit(NOT_OBJECT))
-        .otherwise(F.lit(MALFORMED))
+        .when(~parses, F.lit(MALFORMED))
+        .when(F.json_object_keys(text).isNull(), F.lit(NOT_OBJECT))
     )
 
 

@@ -18,6 +18,8 @@ from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokeni
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobflow.config import checkpointed
+
 NUM_FEATURES = 1 << 16
 SEED = 7
 
@@ -69,7 +71,7 @@ def train_and_evaluate(labelled: DataFrame, holdout: float = 0.2, seed: int = SE
     """
     # The labelled set comes from an aggregation over the lake; write it once
     # so the split, the fitting passes and the evaluation do not redo it.
-    labelled = labelled.checkpoint()
+    labelled = checkpointed(labelled)
     train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
     model = untrained_model().fit(train)
     scored = with_labels(model, model.transform(test))

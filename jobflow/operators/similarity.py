@@ -16,13 +16,14 @@ expanded to the urls carrying them. Candidates meet in a join on
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobflow.config import checkpointed
+
 BANDS = 10
 ROWS = 5
 MIN_WORDS = 10
@@ -38,7 +39,6 @@ def _mix(z: np.ndarray) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
-@lru_cache(maxsize=8)
 def _hash_params(k: int) -> tuple[np.ndarray, np.ndarray]:
     """k fixed (odd multiplier, offset) pairs, the same on every worker."""
     seeds = _mix(np.arange(1, 2 * k + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -145,7 +145,7 @@ def near_duplicates(postings: DataFrame, threshold: float = 0.8, bands: int = BA
     docs = rows_.select("company_name", "did", "description").dropDuplicates(["company_name", "did"])
     # The sets feed both the candidate search and the scoring, so they are
     # written once to the checkpoint folder instead of being rebuilt.
-    sets = description_sets(docs, bands, rows).checkpoint().where(F.col("sh").isNotNull())
+    sets = checkpointed(description_sets(docs, bands, rows)).where(F.col("sh").isNotNull())
     same = sets.select("company_name", F.col("did").alias("did_a"), F.col("did").alias("did_b"), F.lit(1.0).alias("similarity"))
     doc_pairs = similar_descriptions(sets, threshold).unionByName(same)
     ua = url_docs.select("company_name", F.col("did").alias("did_a"), F.col("detail_url").alias("u1"))

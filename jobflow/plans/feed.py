@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobflow.functions.dates import utc_day
 from jobflow.functions.payload import payload_reason
 from jobflow.operators.postings import decode_postings, enrich_country, usable_records
 from jobflow.sources.tables import read_table
@@ -61,7 +62,7 @@ def ingest_quality_report(spark: SparkSession, root: str) -> DataFrame:
     (stream, data) and no self-join or window over a hot payload.
     """
     feed = read_table(spark, root, "feed_records").select(
-        "seq", "stream", "data", F.to_date("arrival_ts").alias("arrival_date")
+        "seq", "stream", "data", utc_day("arrival_ts").alias("arrival_date")
     )
     received = feed.groupBy("arrival_date", "stream").agg(
         F.count(F.lit(1)).alias("records"),

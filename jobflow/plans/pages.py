@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobflow.functions.dates import utc_day
 from jobflow.operators import pages as pg
 from jobflow.operators.postings import decode_postings, enrich_country, to_lake_rows, usable_records
 from jobflow.sinks.lake import write_lake
@@ -57,7 +58,7 @@ def ingest_batch_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "api_pages")
     raw = pg.explode_postings(pages, ("page_id", "page_no", "fetched_at"))
     clean = pg.clean_postings(raw, criteria_by_url(spark, root), ("page_id", "element_no", "fetched_at"))
-    dated = clean.withColumn("ingest_date", F.to_date("fetched_at"))
+    dated = clean.withColumn("ingest_date", utc_day("fetched_at"))
     enriched = enrich_country(dated, read_table(spark, root, "country_codes"))
     return to_lake_rows(enriched, ("page_id", "element_no"))
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobflow.config import run_dir, shared_dir
 from jobflow.plans.search import search_lake
 from jobflow.schemas import LAKE_COLUMNS, LAKE_SCHEMA
-from jobflow.sinks.catalog import ensure_database, register_lake
+from jobflow.sinks.catalog import ensure_database, refresh_lake, register_lake
 from jobflow.sinks.export import export_csv, read_export
 from jobflow.sinks.lake import write_lake
 from jobflow.sources.tables import read_table
@@ -25,21 +25,34 @@ def partition_counts(spark: SparkSession, qualified_table: str) -> DataFrame:
     return spark.table(qualified_table).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def _on_days(days: list) -> Column:
+    """Whether a row's ingest_date is one of ``days``, null included."""
+    dated = F.coalesce(F.col("ingest_date").isin([day for day in days if day is not None]), F.lit(False))
+    return dated | F.col("ingest_date").isNull() if None in days else dated
+
+
 def register_lake_table(spark: SparkSession, root: str, database: str = DATABASE, table: str | None = None) -> DataFrame:
     """Write the lake partitioned by day, register it, and count rows per day.
 
     Each source folder gets its own lake table (named from a digest of the
-    path unless ``table`` is given). The database, the lake files and the
-    table are created only when missing, so a rerun leaves the catalog as it
-    is and gives the same counts.
+    path unless ``table`` is given). The database and the table are created
+    only when missing. A rerun adds the rows that the source has gained since
+    to the lake, comparing rows only on days whose row counts differ;
+    rows that the source has lost stay in the lake.
     """
     table = table or "lake_" + hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
     lake_dir = f"{shared_dir(spark)}/jobflow/lakes/{table}"
     ensure_database(spark, database, f"{shared_dir(spark)}/jobflow/warehouse/{database}.db")
+    source = read_table(spark, root, "lake_postings").select(*LAKE_COLUMNS, "ingest_date")
     if not spark.catalog.tableExists(f"{database}.{table}"):
-        lake = read_table(spark, root, "lake_postings").select(*LAKE_COLUMNS, "ingest_date")
-        write_lake(lake, lake_dir, mode="overwrite")
+        write_lake(source.limit(0), lake_dir)  # the folder has to exist
     name = register_lake(spark, database, table, lake_dir, LAKE_SCHEMA)
+    stored = spark.table(name).select(source.columns)
+    there, here = ({r["ingest_date"]: r["count"] for r in rows.groupBy("ingest_date").count().collect()} for rows in (source, stored))
+    new, grown = _on_days([day for day in there if day not in here]), _on_days([day for day in there if there[day] > here.get(day, there[day])])
+    if there != here:
+        write_lake(source.where(new).unionByName(source.where(grown).exceptAll(stored.where(grown))), lake_dir)
+        refresh_lake(spark, database, table)
     return partition_counts(spark, name)
 
 

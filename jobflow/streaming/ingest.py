@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobflow.functions.dates import utc_day
 from jobflow.functions.payload import payload_reason
 from jobflow.operators.postings import decode_clean_postings, enrich_country, usable_records
 from jobflow.schemas import LAKE_COLUMNS
@@ -20,7 +21,7 @@ def ingest_rows(records: DataFrame, codes: DataFrame) -> DataFrame:
     """
     postings = decode_clean_postings(usable_records(records, "clean"), keep=("seq", "arrival_ts"))
     enriched = enrich_country(postings, codes)
-    return enriched.select("seq", *LAKE_COLUMNS, F.to_date("arrival_ts").alias("ingest_date"))
+    return enriched.select("seq", *LAKE_COLUMNS, utc_day("arrival_ts").alias("ingest_date"))
 
 
 def record_rejects(records: DataFrame, stream: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from jobflow.functions.dates import utc_day
 from jobflow.operators.requests import decode_requests
 from jobflow.operators.subscriptions import DECLINED_USER_ID
 from jobflow.schemas import REQUEST_FIELDS, REQUEST_TEXT_FIELDS
@@ -38,15 +39,17 @@ _SAVED_TYPE = T.StructType(
     [T.StructField(f, T.StringType()) for f in REQUEST_TEXT_FIELDS]
     + [T.StructField("chat_id", T.LongType()), T.StructField("first_arrival", T.TimestampType())]
 )
-_SEEN_TYPE = T.StructType([T.StructField("saved", T.BooleanType())])
+_SEEN_TYPE = T.StructType([T.StructField("first_day", T.LongType())])
+_NO_DAY = 1 << 40
 
 
-def _save_once(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a request the first time it is seen, with its earliest arrival in that batch."""
-    if state.exists:
+def _save_earliest(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit a request when it is first seen, and again if a copy of an earlier day turns up."""
+    first = pd.Series([chunk["arrival_ts"].min() for chunk in chunks]).min()
+    day = _NO_DAY if pd.isna(first) else first.value // 86_400_000_000_000
+    if state.exists and state.get[0] <= day:
         return
-    first = min(chunk["arrival_ts"].min() for chunk in chunks)
-    state.update((True,))
+    state.update((day,))
     yield pd.DataFrame([(*key, first)], columns=[f.name for f in _SAVED_TYPE.fields])
 
 
@@ -54,16 +57,23 @@ def subscriptions_stream(records: DataFrame) -> DataFrame:
     """New subscription rows from a request record stream.
 
     Requests are keyed by their six fields (null equal to null); the state
-    store remembers which were saved, so each distinct request is saved
-    once, dated by the UTC day of its earliest arrival in the batch where it
-    first appears. Declined users (user_id '0') are dropped before the state.
+    store remembers the day each was saved with. A copy that arrives in a
+    later batch but is dated earlier gives one more row, and
+    ``saved_subscriptions`` keeps each request's earliest day. Declined users
+    (user_id '0') are dropped before the state.
     """
     requests = decode_requests(records, keep=("arrival_ts",))
     keep = requests.where(F.col("user_id").isNull() | (F.col("user_id") != F.lit(DECLINED_USER_ID)))
     saved = keep.groupBy(*REQUEST_FIELDS).applyInPandasWithState(
-        _save_once, _SAVED_TYPE, _SEEN_TYPE, "append", GroupStateTimeout.NoTimeout
+        _save_earliest, _SAVED_TYPE, _SEEN_TYPE, "append", GroupStateTimeout.NoTimeout
     )
-    return saved.select(*REQUEST_TEXT_FIELDS, "chat_id", F.to_date("first_arrival").alias("subscribed_on"))
+    return saved.select(*REQUEST_TEXT_FIELDS, "chat_id", utc_day("first_arrival").alias("subscribed_on"))
+
+
+def saved_subscriptions(stored: DataFrame) -> DataFrame:
+    """One row for each request in the stored table, with its earliest day."""
+    day = F.min(F.col("subscribed_on").cast("date")).alias("subscribed_on")
+    return stored.groupBy(*REQUEST_TEXT_FIELDS, "chat_id").agg(day)
 
 
 def start_save_subscriptions(

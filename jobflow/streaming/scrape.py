@@ -28,12 +28,12 @@ def scrape_rows(records: DataFrame, criteria_by_url: DataFrame) -> DataFrame:
 def clean_payload(rows: DataFrame) -> DataFrame:
     """Clean postings as JSON objects: the posting fields, then one key per heading.
 
-    A heading that equals a posting field replaces that field, as scraped
-    values take precedence.
+    A heading that equals a posting field is left out, so that the posting's
+    own fields pass unchanged.
     """
     fields = F.array(*[F.struct(F.lit(f).alias("key"), F.col(f).alias("value")) for f in CLEAN_POSTING_FIELDS])
-    kept = F.filter(fields, lambda e: ~F.exists(F.col("criteria"), lambda c: c["key"] == e["key"]))
-    entries = F.map_from_entries(F.concat(kept, F.col("criteria")))
+    headings = F.filter("criteria", lambda c: ~c["key"].isin(*CLEAN_POSTING_FIELDS))
+    entries = F.map_from_entries(F.concat(fields, headings))
     return rows.select("seq", "arrival_ts", F.to_json(entries).alias("json"))
 
 

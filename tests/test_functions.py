@@ -1,10 +1,14 @@
 """Column functions on hand-written rows, odd ones included."""
 
 import json
+import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
 from jobflow.functions.answers import answer_message, answer_recipient, format_answer
+from jobflow.functions.dates import utc_day
 from jobflow.functions.html import criteria_pairs
 from jobflow.functions.ids import is_valid_user_id
 from jobflow.functions.patterns import term_matches
@@ -23,10 +27,50 @@ def test_payload_reasons(spark):
         (b'{"a": 1',),
         (b"\xff\xfe{}",),
         (b'{"a": 1, "a": 2}',),
+        (b"{'a': 'x'}",),
+        (b'{"a": "x"} trailing',),
+        (b'{"a": 1} {"b": 2}',),
+        (b'{"a": 1}, {"b": 2}',),
+        (b'{"a": 1}, "b": {"c": 2}',),
+        (b'{"a": "line\nend"}',),
+        (b'{"a": NaN}',),
+        (b"  ",),
+        (b'{"a": {"b": [1, {"c": "}"}]}}',),
     ]
     df = spark.createDataFrame(rows, "data binary")
     got = [r[0] for r in df.select(payload_reason(F.col("data"))).collect()]
-    assert got == ["empty", None, "not_object", "not_object", "not_object", "not_object", "malformed", "malformed", None]
+    assert got == ["empty", None, "not_object", "not_object", "not_object", "not_object", "malformed", "malformed", None, *["malformed"] * 8, None]
+
+
+def test_utc_day_does_not_follow_the_session_time_zone(spark):
+    moments = spark.createDataFrame([(-1,), (0,), (86_399_999_999,), (86_400_000_000,), (None,)], "micros bigint")
+    days = moments.select(utc_day(F.timestamp_micros("micros")).cast("string"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r[0] for r in days.collect()] == ["1969-12-31", "1970-01-01", "1970-01-01", "1970-01-02", None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_criteria_of_deep_pages_and_text_with_signs():
+    item = '<li class="description__job-criteria-item"><h3>Experience</h3><span>5 < 6 years &amp; more</span></li>'
+    expected = [{"key": "Experience", "value": "5 < 6 years & more"}]
+    assert criteria_pairs("<div>" * 5000 + item) == expected
+    assert criteria_pairs(item + "<b>" * 5000 + "text") == expected
+
+
+def test_shingles_are_hashed_on_workers_without_the_package(tmp_path):
+    """What is sent to a worker holds all it needs."""
+    from pyspark import cloudpickle
+
+    from jobflow.operators.similarity import band_keys, shingle_hashes
+
+    sent = tmp_path / "function"
+    sent.write_bytes(cloudpickle.dumps(lambda text: len(band_keys(shingle_hashes(text)))))
+    code = f"import pickle; assert pickle.load(open({str(sent)!r}, 'rb'))('one two three four five six ' * 9) > 0"
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=tmp_path, env={k: v for k, v in os.environ.items() if k != "PYTHONPATH"})
 
 
 def test_user_id_check(spark):

@@ -1,5 +1,6 @@
 """Streaming jobs: equal to SQL or to their batch form, and restarts add nothing."""
 
+import json
 import os
 import tempfile
 
@@ -99,7 +100,7 @@ def test_scrape_stream_equals_batch(spark, sf01):
 
 
 def test_save_subscriptions_in_batches_saves_each_request_once(spark, sf01):
-    from jobflow.streaming.requests import start_save_subscriptions
+    from jobflow.streaming.requests import saved_subscriptions, start_save_subscriptions
 
     folder = tempfile.mkdtemp(prefix="jobflow-subs-")
     path = _split_copy(spark, sf01, "request_records", 4, folder)
@@ -107,12 +108,45 @@ def test_save_subscriptions_in_batches_saves_each_request_once(spark, sf01):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
     for _ in range(2):
         drain(start_save_subscriptions(stream, f"{folder}/subs", f"{folder}/ck", available_now=True))
-    got = spark.read.parquet(f"{folder}/subs")
+    got = saved_subscriptions(spark.read.parquet(f"{folder}/subs"))
     keys = ["name", "user_id", "location", "employment_type", "description", "chat_id"]
     whole = streams.save_subscriptions(spark, sf01)
     assert got.count() == whole.count()
     assert got.select(*keys).distinct().count() == got.count()
-    assert as_multiset(got.select(*keys).collect()) == as_multiset(whole.select(*keys).collect())
+    columns = [*keys, "subscribed_on"]
+    assert as_multiset(got.select(*columns).collect()) == as_multiset(whole.select(*columns).collect())
+
+
+def test_saved_day_is_the_earliest_of_all_batches(spark):
+    from jobflow.streaming.requests import saved_subscriptions, start_save_subscriptions
+
+    folder = tempfile.mkdtemp(prefix="jobflow-subs-")
+    request = b'{"name": "N", "user_id": "000000018", "location": "x", "chat_id": 5}'
+    for batch, day in enumerate(["2026-03-09", "2026-03-07", "2026-03-08"]):
+        record = spark.createDataFrame([(batch, "k", request)], "seq bigint, partition_key string, data binary")
+        record.withColumn("arrival_ts", F.lit(f"{day} 23:30:00").cast("timestamp")).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        stream = spark.readStream.schema(spark.read.parquet(f"{folder}/in").schema).parquet(f"{folder}/in")
+        drain(start_save_subscriptions(stream, f"{folder}/subs", f"{folder}/ck", available_now=True))
+    rows = saved_subscriptions(spark.read.parquet(f"{folder}/subs")).collect()
+    assert [str(r["subscribed_on"]) for r in rows] == ["2026-03-07"]
+
+
+def test_streams_without_usable_rows_give_no_rows(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="jobflow-empty-")
+    for table in ("feed_records", "request_records", "country_codes"):
+        read_table(spark, sf001, table).where(F.lit(table == "country_codes")).write.parquet(f"{folder}/{table}.parquet")
+    assert streams.ingest_stream(spark, folder).collect() == []
+    assert streams.save_subscriptions(spark, folder).collect() == []
+
+
+def test_clean_payload_keeps_the_posting_fields(spark):
+    from jobflow.schemas import CLEAN_POSTING_FIELDS
+    from jobflow.streaming.scrape import clean_payload
+
+    criteria = "array(named_struct('key', 'city', 'value', 'scraped'), named_struct('key', 'Seniority level', 'value', 'Mid'))"
+    row = spark.range(1).select(F.lit(1).alias("seq"), F.lit(None).alias("arrival_ts"), *[F.lit(f"own {f}").alias(f) for f in CLEAN_POSTING_FIELDS], F.expr(criteria).alias("criteria"))
+    found = json.loads(clean_payload(row).first()["json"])
+    assert found["city"] == "own city" and found["Seniority level"] == "Mid"
 
 
 def test_dedupe_stream_drops_copies_within_the_watermark(spark, sf01):
