@@ -1,30 +1,39 @@
 """Posting search: single searches, bulk request matching and answers.
 
 Bulk matching is a theta join (substring conditions), which Spark would run
-as a nested loop over requests x postings. ``match_requests`` factors it:
-
-1. the distinct location patterns are theta-joined to the distinct lower-cased
-   cities, both small sets;
-2. postings are equi-joined to that city mapping, then to the distinct term
-   combinations, and the description pattern is checked on those pairs only;
-3. the matched postings are made distinct per term combination and joined
-   back to the requests, so a search shared by many recipients is run once.
+as a nested loop over requests x postings. ``match_requests`` factors it into
+equi-joins over stored tables, the same way at every size:
+
+1. the distinct term combinations of the requests are joined to the cities
+   their location terms match;
+2. the distinct postings of those cities are stored, each once;
+3. one scan per block of keywords finds the keywords in each description, and
+   keyword and city together pick the term combinations;
+4. those are joined back to the requests, so a search shared by many
+   recipients is run once.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobflow.config import run_dir
 from jobflow.functions.answers import format_answer
 from jobflow.functions.keywords import keyword_hits
-from jobflow.functions.patterns import has_wildcards, lowered_term_matches, matches_pattern, search_pattern, term_matches
-from jobflow.operators.joins import broadcast_if_small
+from jobflow.functions.patterns import has_wildcards, lowered_term_matches, search_pattern, term_matches
 from jobflow.schemas import LAKE_COLUMNS
+from jobflow.sinks.shared import write_shared
 
 CITY_PATTERN = "city_pattern"
 KEYWORD_PATTERN = "keyword_pattern"
-TYPE_PATTERN = "type_pattern"
+
+# Keywords, and bytes of them, that one scan of the descriptions looks for.
+# They bound the keyword list that an executor holds at a time.
+KEYWORDS_PER_SCAN = 50_000
+KEYWORD_BYTES_PER_SCAN = 2 << 20
 
 
 def in_date_range(lake: DataFrame, date_from=None, date_to=None) -> DataFrame:
@@ -65,75 +74,100 @@ def search_postings(
     return distinct_postings(lake.where(cond))
 
 
-def with_patterns(requests: DataFrame, match_employment_type: bool = False) -> DataFrame:
-    """Add the city, keyword (and employment type) patterns of each request."""
-    out = requests.withColumn(CITY_PATTERN, search_pattern(F.col("location"))).withColumn(
+def with_patterns(requests: DataFrame) -> DataFrame:
+    """Add the city and keyword patterns of each request."""
+    return requests.withColumn(CITY_PATTERN, search_pattern(F.col("location"))).withColumn(
         KEYWORD_PATTERN, search_pattern(F.col("description"))
     )
-    if match_employment_type:
-        out = out.withColumn(TYPE_PATTERN, search_pattern(F.col("employment_type")))
-    return out
 
 
 def match_requests(
     requests: DataFrame,
     lake: DataFrame,
     match_employment_type: bool = False,
-    keyword_index: str | bool = "auto",
-    city_index: str | bool = "auto",
+    carry: tuple[str, ...] = ("title", "detail_url"),
+    keywords_per_scan: int = KEYWORDS_PER_SCAN,
 ) -> DataFrame:
     """Join each request to every distinct lake posting its terms match.
 
     ``requests`` needs ``location`` and ``description`` (and
     ``employment_type`` when ``match_employment_type``); all its columns are
-    carried. Posting columns come out prefixed with ``p_``. One row per
-    request row and matching distinct posting; a null term matches nothing.
-
-    Description terms are tested on (posting, term) pairs whose city already
-    matched. With many distinct plain terms (``keyword_index="auto"`` uses
-    more than ``KEYWORD_INDEX_MIN`` as the cut-off) those are instead found
-    by one Aho-Corasick scan per description, so the cost no longer grows
-    with the number of terms per city; terms with wildcards or empty terms
-    always take the pairwise test. Both ways give the same rows.
-    """
-    term_cols = ["location", "description"] + (["employment_type"] if match_employment_type else [])
-    pattern_cols = [CITY_PATTERN, KEYWORD_PATTERN] + ([TYPE_PATTERN] if match_employment_type else [])
-    reqs = with_patterns(requests, match_employment_type)
-    for c in pattern_cols:
-        reqs = reqs.where(F.col(c).isNotNull())
-
-    # Distinct term combinations, each with its raw terms for plain-substring tests.
-    terms = reqs.select(*pattern_cols, *[F.col(t).alias("t_" + t) for t in term_cols]).dropDuplicates(pattern_cols)
-    city_terms = terms.select(CITY_PATTERN, F.col("t_location")).dropDuplicates([CITY_PATTERN])
+    carried. The posting columns named in ``carry`` come out prefixed with
+    ``p_``. One row per request row and matching distinct posting; a null
+    term matches nothing.
 
-    postings = lake.where(F.col("city").isNotNull() & F.col("description").isNotNull())
+    The lake is read twice: its cities, then the postings of cities that some
+    request names. What is found is stored in the shared folder.
+    """
+    spark = lake.sparkSession
+    searched = {"location": "location_term", "description": "keyword"}
     if match_employment_type:
+        searched["employment_type"] = "type_term"
+    asked = requests
+    for column, term in searched.items():
+        asked = asked.where(F.col(column).isNotNull()).withColumn(term, F.lower(column))
+
+    combinations = write_shared(asked.select(*searched.values()).distinct(), "search-terms")
+    cities = lake.where(F.col("city").isNotNull()).select(F.lower("city").alias("city_key")).distinct()
+    in_cities = city_matches(cities, combinations.select("location_term").distinct())
+    terms = write_shared(combinations.join(in_cities, "location_term"), "search-terms-by-city")
+    postings = write_shared(_postings_in(lake, terms.select("city_key").distinct(), list(searched), carry), "searched-postings")
+
+    found = run_dir(spark, "search-matches")
+    plain = ~has_wildcards(F.col("keyword")) & (F.col("keyword") != "")
+    matched = postings.join(terms.where(~plain), "city_key").where(_contains("text", "keyword"))
+    matched = _matches(matched, searched, carry)
+    matched.write.parquet(found)
+    keywords = terms.where(plain).select("keyword").distinct()
+    size = keywords.agg(F.count("keyword").alias("n"), F.sum(F.octet_length("keyword")).alias("bytes")).first()
+    scans = max(math.ceil(size["n"] / keywords_per_scan), math.ceil((size["bytes"] or 0) / KEYWORD_BYTES_PER_SCAN))
+    for scan in range(scans):
+        block = keywords.where(F.pmod(F.xxhash64("keyword"), F.lit(scans)) == scan)
+        listed = spark.sparkContext.broadcast([row.keyword for row in block.collect()])
+        hits = postings.withColumn("keyword", F.explode(keyword_hits(F.col("text"), listed))).drop("text")
+        _matches(hits.join(terms, ["city_key", "keyword"]), searched, carry).write.mode("append").parquet(found)
+        listed.destroy()
+    matches = spark.read.schema(matched.schema).parquet(found)
+    return asked.join(matches, list(searched.values())).drop(*searched.values())
+
+
+def _postings_in(lake: DataFrame, cities: DataFrame, searched: list[str], carry: tuple[str, ...]) -> DataFrame:
+    """The distinct postings of ``cities`` with lower-cased searched texts."""
+    postings = lake.withColumn("city_key", F.lower("city")).join(cities, "city_key", "left_semi")
+    texts = [F.lower("description").alias("text")]
+    if "employment_type" in searched:
+        texts.append(F.lower("employment_type").alias("type_text"))
         postings = postings.where(F.col("employment_type").isNotNull())
-    postings = postings.select(*LAKE_COLUMNS).withColumn("city_key", F.lower(F.col("city"))).withColumn("pkey", posting_key())
+    postings = postings.where(F.col("description").isNotNull())
+    return postings.select("city_key", posting_key().alias("posting"), *texts, *[F.col(c).alias("p_" + c) for c in carry]).distinct()
 
-    cities = postings.select("city_key").distinct()
-    city_hits = city_matches(cities, city_terms, city_index).select(F.col("city_key").alias("hit_city_key"), CITY_PATTERN)
 
-    extra: Column | None = None
-    if match_employment_type:
-        extra = matches_pattern(F.col("employment_type"), F.col(TYPE_PATTERN))
+def _matches(candidates: DataFrame, searched: dict[str, str], carry: tuple[str, ...]) -> DataFrame:
+    """Term combinations with the carried columns of each posting they match."""
+    if "employment_type" in searched:
+        candidates = candidates.where(_contains("type_text", "type_term"))
+    return candidates.select(*searched.values(), *["p_" + c for c in carry])
 
-    plain = ~has_wildcards(F.col("t_description")) & (F.length("t_description") > 0)
-    use_index = keyword_index is True or (
-        keyword_index == "auto" and terms.where(plain).select("t_description").distinct().limit(KEYWORD_INDEX_MIN + 1).count() > KEYWORD_INDEX_MIN
-    )
-    out_cols = [*pattern_cols, "pkey", *[F.col(c).alias("p_" + c) for c in LAKE_COLUMNS]]
-    if use_index:
-        candidates = _indexed_candidates(postings, city_hits, terms.where(plain), extra).select(*out_cols).unionByName(
-            _pairwise_candidates(postings, city_hits, terms.where(~plain), extra).select(*out_cols)
-        )
-    else:
-        candidates = _pairwise_candidates(postings, city_hits, terms, extra).select(*out_cols)
-    # Distinct postings per term combination, by posting key: the shuffle
-    # carries only the key and the posting columns used downstream, not
-    # every column of every matched row.
-    matched = candidates.dropDuplicates([*pattern_cols, "pkey"])
-    return reqs.join(matched, pattern_cols).drop(*pattern_cols, "pkey")
+
+def _contains(lowered_text: str, lowered_term: str) -> Column:
+    return lowered_term_matches(F.col(lowered_text), F.col(lowered_term), search_pattern(F.col(lowered_term)))
+
+
+def city_matches(cities: DataFrame, terms: DataFrame) -> DataFrame:
+    """(city_key, location_term) for every lower-cased city a lower-cased term matches.
+
+    A city that matches a term contains the term's anchor: its first run of
+    three characters without a wildcard, or of two or one where it has no
+    longer run. Joining anchors to the cities' substrings of up to three
+    characters gives every candidate. A term without any such character has
+    an empty anchor, which every city contains.
+    """
+    runs = [F.nullif(F.regexp_extract("location_term", f"([^%_]{{{n}}})", 1), F.lit("")) for n in (3, 2, 1)]
+    anchored = terms.withColumn("part", F.coalesce(*runs, F.lit("")))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("city_key"), F.lit(1)))
+    parts = F.flatten(F.transform(starts, lambda i: F.array(*[F.substring("city_key", i, n) for n in range(4)])))
+    by_part = cities.withColumn("part", F.explode(F.array_distinct(parts)))
+    return by_part.join(anchored, "part").where(_contains("city_key", "location_term")).select("city_key", "location_term")
 
 
 def posting_key() -> Column:
@@ -149,97 +183,6 @@ def posting_key() -> Column:
     return F.struct(F.xxhash64(mask, *cols).alias("h1"), F.xxhash64(F.lit("jobflow-posting"), mask, *cols).alias("h2"))
 
 
-# Distinct plain description terms above which the keyword index is used.
-KEYWORD_INDEX_MIN = 32
-# Most distinct plain terms, and most bytes of them, the keyword index is
-# built for; beyond either the pairwise test runs.
-KEYWORD_INDEX_MAX = 200_000
-KEYWORD_INDEX_MAX_BYTES = 32 << 20
-
-
-# A term's anchor: its first run of three characters without a wildcard.
-_ANCHOR = "([^%_]{3})"
-
-
-def city_matches(cities: DataFrame, city_terms: DataFrame, city_index: str | bool = "auto") -> DataFrame:
-    """(city_key, city_pattern, t_location) for every lower-cased city its location term matches.
-
-    When either side is small enough to broadcast, every city is tested
-    against every term. Otherwise (``city_index`` "auto") or when asked
-    (``city_index=True``), terms are joined to cities on a trigram: a city
-    that matches a term contains the term's anchor, its first run of three
-    literal characters, so an equi-join of anchors to the cities' trigrams
-    gives every candidate, and only candidates are tested. Terms without
-    such a run are tested against every city.
-    """
-    cond = lowered_term_matches(F.col("city_key"), F.col("t_location"), F.col(CITY_PATTERN))
-    if city_index is not True:
-        small_terms = broadcast_if_small(city_terms)
-        if small_terms is not city_terms:
-            return cities.join(small_terms, cond)
-        small_cities = broadcast_if_small(cities)
-        if small_cities is not cities or city_index is False:
-            return small_cities.join(city_terms, cond)
-    anchored = city_terms.withColumn("anchor", F.regexp_extract(F.lower(F.col("t_location")), _ANCHOR, 1))
-    n = F.length("city_key") - F.lit(2)
-    grams = cities.select(
-        "city_key",
-        F.explode(
-            F.when(n >= 1, F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.substring("city_key", i, 3))))
-        ).alias("gram"),
-    )
-    indexed = grams.join(anchored.where(F.col("anchor") != F.lit("")), F.col("gram") == F.col("anchor")).where(cond)
-    unanchored = theta_join(cities, anchored.where(F.col("anchor") == F.lit("")), cond)
-    return indexed.select("city_key", CITY_PATTERN, "t_location").unionByName(unanchored.select("city_key", CITY_PATTERN, "t_location"))
-
-
-def theta_join(left: DataFrame, right: DataFrame, cond: Column) -> DataFrame:
-    """A non-equi inner join that broadcasts whichever side is small enough."""
-    small_right = broadcast_if_small(right)
-    if small_right is not right:
-        return left.join(small_right, cond)
-    return broadcast_if_small(left).join(right, cond)
-
-
-def _pairwise_candidates(postings: DataFrame, city_hits: DataFrame, terms: DataFrame, extra: Column | None) -> DataFrame:
-    """Postings paired with every term combination whose city pattern matched, kept
-    when the description contains the term."""
-    cond = lowered_term_matches(F.col("desc_key"), F.col("t_description"), F.col(KEYWORD_PATTERN))
-    if extra is not None:
-        cond = cond & extra
-    # Descriptions are lower-cased only for postings in a matching city, once
-    # per (posting, city pattern), before they meet that pattern's terms.
-    in_city = postings.join(city_hits, postings["city_key"] == city_hits["hit_city_key"]).withColumn(
-        "desc_key", F.lower(F.col("description"))
-    )
-    return in_city.join(broadcast_if_small(terms.drop("t_location")), CITY_PATTERN).where(cond)
-
-
-def _indexed_candidates(postings: DataFrame, city_hits: DataFrame, terms: DataFrame, extra: Column | None) -> DataFrame:
-    """Postings paired with the plain terms found in their description by the
-    keyword index, kept when the term combination's city pattern matched too."""
-    spark = postings.sparkSession
-    keywords = terms.select(F.lower("t_description").alias("kw")).distinct()
-    probe = keywords.limit(KEYWORD_INDEX_MAX + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("kw")).alias("b")).first()
-    if probe["n"] > KEYWORD_INDEX_MAX or (probe["b"] or 0) > KEYWORD_INDEX_MAX_BYTES:
-        return _pairwise_candidates(postings, city_hits, terms, extra)
-    # A bounded list of short terms: broadcast it for the automaton.
-    listed = spark.sparkContext.broadcast([r.kw for r in keywords.collect()])
-    found = postings.withColumn("kw", F.explode(keyword_hits(F.lower(F.col("description")), listed)))
-    # Every (keyword, city) a term combination accepts, so that postings meet
-    # only the term combinations of both their city and their keywords.
-    term_cities = (
-        terms.drop("t_location")
-        .withColumn("term_kw", F.lower("t_description"))
-        .join(city_hits, CITY_PATTERN)
-    )
-    on = (F.col("kw") == F.col("term_kw")) & (F.col("city_key") == F.col("hit_city_key"))
-    candidates = found.join(broadcast_if_small(term_cities), on).drop("term_kw", "hit_city_key")
-    if extra is not None:
-        candidates = candidates.where(extra)
-    return candidates.drop("kw")
-
-
 def answers_for(matches: DataFrame, chat_id: str = "chat_id") -> DataFrame:
     """Keep matches with a title and url and add the formatted answer text."""
     return matches.where(F.col("p_title").isNotNull() & F.col("p_detail_url").isNotNull()).withColumn(

@@ -46,45 +46,33 @@ def test_job_matches_sql(spark, data_dir, name, tables):
     assert_same_rows(job(spark, root), root, sql)
 
 
-@pytest.mark.parametrize("index", [True, False])
-def test_keyword_index_and_pairwise_agree(spark, data_dir, index):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_keywords_searched_in_several_scans(spark, data_dir, tables):
     import os
 
     from jobflow.operators.search import answers_for, match_requests
     from jobflow.sources.tables import read_table
 
-    root = os.path.join(data_dir, "sf0.01")
-    matches = match_requests(answers.live_requests(spark, root), read_table(spark, root, "lake_postings"), keyword_index=index)
+    root = os.path.join(data_dir, tables)
+    matches = match_requests(answers.live_requests(spark, root), read_table(spark, root, "lake_postings"), keywords_per_scan=8)
     out = answers_for(matches).select(*answers.answer_columns())
     assert_same_rows(out, root, answers.ANSWER_REQUESTS_SQL)
 
 
-def test_keyword_index_with_employment_type(spark, data_dir):
-    import os
+def test_city_terms_of_every_length(spark):
+    """Short terms, wildcards and empty terms against a test of every pair."""
+    import re
 
-    from jobflow.operators.search import answers_for, match_requests
-    from jobflow.sources.tables import read_table
-    from pyspark.sql import functions as F
+    from jobflow.operators.search import city_matches
 
-    root = os.path.join(data_dir, "odd")
-    matches = match_requests(
-        answers.live_requests(spark, root), read_table(spark, root, "lake_postings"), match_employment_type=True, keyword_index=True
+    cities = ["", "a", "ab", "port avon", "saint-b_x", "100% ville", "naïve", "\\b", "x\ny"]
+    terms = ["", "a", "b_", "%", "_", "__", "port", "t a", "a%n", "%b", "ï", "\\", "b\\_x", "__________", "ort%on", "\n", "zzz"]
+    found = city_matches(
+        spark.createDataFrame([(c,) for c in cities], "city_key string"), spark.createDataFrame([(t,) for t in terms], "location_term string")
     )
-    out = answers_for(matches).select(
-        "chat_id", "location", F.col("description").alias("keyword"), F.col("p_employment_type").alias("employment_type"),
-        F.col("p_title").alias("title"), F.col("p_detail_url").alias("detail_url"), "answer",
-    )
-    assert_same_rows(out, root, answers.MATCH_WITH_EMPLOYMENT_TYPE_SQL)
-
-
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_city_trigram_index_agrees_with_sql(spark, data_dir, tables):
-    import os
-
-    from jobflow.operators.search import answers_for, match_requests
-    from jobflow.sources.tables import read_table
-
-    root = os.path.join(data_dir, tables)
-    matches = match_requests(answers.live_requests(spark, root), read_table(spark, root, "lake_postings"), city_index=True)
-    out = answers_for(matches).select(*answers.answer_columns())
-    assert_same_rows(out, root, answers.ANSWER_REQUESTS_SQL)
+    wild = {"%": ".*", "_": "."}
+    expected = {
+        (c, t) for c in cities for t in terms if re.search("".join(wild.get(x, re.escape(x)) for x in t), c, re.DOTALL)
+    }
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == expected
