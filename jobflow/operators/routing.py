@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobflow.functions.records import encode_json, partition_key, to_bytes
 from jobflow.operators.subscriptions import DECLINED_USER_ID
-from jobflow.sinks.outbox import write_batch
+from jobflow.sinks.outbox import write_batch, write_records
 
 SEARCH = "search"
 SUBSCRIPTION = "subscription"
@@ -34,19 +34,16 @@ def route(requests: DataFrame, copies: int = 1) -> DataFrame:
     return routed.select(F.col("to.target").alias("target"), F.col("to.copy").alias("copy"), *REQUEST_COLUMNS)
 
 
-def write_routes(routes: DataFrame, requests_path: str, subscriptions_path: str, batch_id: int) -> None:
+def write_routes(routes: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Write search copies as request records and subscriptions as rows, per batch.
 
-    Each output goes to the batch's own folder with overwrite, so a retried
-    batch writes nothing twice.
+    The routes themselves are stored first and returned. Each output goes to
+    the batch's own folder, so a retried batch writes nothing twice.
     """
-    routes = routes.persist()
-    try:
-        searches = routes.where(F.col("target") == F.lit(SEARCH))
-        payload = to_bytes(encode_json("name", "user_id", "location", "employment_type", "description", "chat_id"))
-        records = searches.select("completed_seq", "copy", payload.alias("data")).withColumn("partition_key", partition_key(F.col("data")))
-        write_batch(records, requests_path, batch_id)
-        subs = routes.where(F.col("target") == F.lit(SUBSCRIPTION)).drop("target", "copy")
-        write_batch(subs, subscriptions_path, batch_id)
-    finally:
-        routes.unpersist()
+    routes = write_batch(routes, f"{path}/routes", batch_id)
+    searches = routes.where(F.col("target") == F.lit(SEARCH))
+    payload = to_bytes(encode_json("name", "user_id", "location", "employment_type", "description", "chat_id"))
+    records = searches.select("completed_seq", "copy", payload.alias("data")).withColumn("partition_key", partition_key(F.col("data")))
+    write_records(records, f"{path}/requests", batch_id)
+    write_batch(routes.where(F.col("target") == F.lit(SUBSCRIPTION)).drop("target", "copy"), f"{path}/subscriptions", batch_id)
+    return routes

@@ -1,23 +1,36 @@
 """Acquisition jobs: API pages to raw and clean postings, detail-page criteria
-and the batch path from fetched pages to lake rows."""
+and the batch path from fetched pages to lake rows.
+
+Jobs that store their result take the folder to write to (``out``, by default
+a fresh one in the shared folder) and return the stored rows. Each batch has
+its own folder there, so a retried batch replaces its earlier attempt."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobflow.config import run_dir
 from jobflow.functions.dates import utc_day
 from jobflow.operators import pages as pg
 from jobflow.operators.postings import decode_postings, enrich_country, to_lake_rows, usable_records
-from jobflow.sinks.lake import write_lake
+from jobflow.sinks.lake import PARTITION_COLUMN
+from jobflow.sinks.outbox import write_batch
 from jobflow.sources.tables import read_table
 
 
-def ingest_api_pages(spark: SparkSession, root: str) -> DataFrame:
+def raw_postings(spark: SparkSession, root: str) -> DataFrame:
     """Raw posting rows, one per job element of every usable API page."""
     return pg.explode_postings(read_table(spark, root, "api_pages"))
 
 
+def ingest_api_pages(spark: SparkSession, root: str, out: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Store the raw postings (``postings``) and the unusable pages with a reason (``rejects``)."""
+    out = out or run_dir(spark, "ingest_api_pages")
+    write_batch(quarantine_api_pages(spark, root), f"{out}/rejects", batch_id)
+    return write_batch(raw_postings(spark, root), f"{out}/postings", batch_id)
+
+
 def quarantine_api_pages(spark: SparkSession, root: str) -> DataFrame:
     """API pages that give no postings, with page_id and the reason."""
     return pg.rejected_pages(read_table(spark, root, "api_pages"))
@@ -47,20 +60,29 @@ def criteria_by_url(spark: SparkSession, root: str) -> DataFrame:
     return pg.latest_page_criteria(pg.page_criteria(read_table(spark, root, "detail_pages")))
 
 
-def scrape_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Clean postings: raw API postings enriched with their page's criteria."""
-    raw = ingest_api_pages(spark, root)
-    return pg.clean_postings(raw, criteria_by_url(spark, root), ("page_id", "element_no"))
+def scrape_postings(spark: SparkSession, root: str, out: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Store clean postings: raw API postings with their page's criteria.
 
+    Postings without a page are kept, with empty criteria.
+    """
+    clean = pg.clean_postings(raw_postings(spark, root), criteria_by_url(spark, root), ("page_id", "element_no"))
+    return write_batch(clean, out or run_dir(spark, "scrape_postings"), batch_id)
 
-def ingest_batch_end_to_end(spark: SparkSession, root: str) -> DataFrame:
-    """Fetched API and detail pages to lake rows with country names, in one plan."""
+
+def ingest_batch_end_to_end(spark: SparkSession, root: str, out: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Fetched API and detail pages to lake rows with country names, in one plan.
+
+    Stores the rows by ingestion day (``lake``) and the unusable pages with a
+    reason (``rejects``). Lake rows keep the page and position they came from.
+    """
     pages = read_table(spark, root, "api_pages")
     raw = pg.explode_postings(pages, ("page_id", "page_no", "fetched_at"))
     clean = pg.clean_postings(raw, criteria_by_url(spark, root), ("page_id", "element_no", "fetched_at"))
     dated = clean.withColumn("ingest_date", utc_day("fetched_at"))
     enriched = enrich_country(dated, read_table(spark, root, "country_codes"))
-    return to_lake_rows(enriched, ("page_id", "element_no"))
+    out = out or run_dir(spark, "ingest_batch_end_to_end")
+    write_batch(pg.rejected_pages(pages), f"{out}/rejects", batch_id)
+    return write_batch(to_lake_rows(enriched, ("page_id", "element_no")), f"{out}/lake", batch_id, (PARTITION_COLUMN,))
 
 
 def postings_without_page(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +90,7 @@ def postings_without_page(spark: SparkSession, root: str) -> DataFrame:
 
     status is the http_status of the url's latest fetch, null if never fetched.
     """
-    api_urls = ingest_api_pages(spark, root).select(F.lit("api").alias("origin"), "detail_url")
+    api_urls = raw_postings(spark, root).select(F.lit("api").alias("origin"), "detail_url")
     feed = usable_records(read_table(spark, root, "feed_records"), "raw")
     feed_urls = decode_postings(feed, ["detail_url"], keep=()).select(F.lit("feed").alias("origin"), "detail_url")
     urls = api_urls.unionByName(feed_urls).where(F.col("detail_url").isNotNull()).distinct()
@@ -80,7 +102,6 @@ def postings_without_page(spark: SparkSession, root: str) -> DataFrame:
     return joined.where(F.coalesce(F.col("has_ok"), F.lit(0)) == 0).select("origin", "detail_url", "status")
 
 
-
 QUARANTINE_API_PAGES_SQL = """
 SELECT page_id, reason FROM (
   SELECT page_id,
@@ -95,24 +116,6 @@ WHERE reason IS NOT NULL
 """
 
 
-def write_api_page_ingest(spark: SparkSession, root: str, postings_path: str, rejects_path: str) -> None:
-    """Write the raw postings table and the rejected pages (page_id, reason)."""
-    pages_df = read_table(spark, root, "api_pages")
-    pg.explode_postings(pages_df).write.mode("overwrite").parquet(postings_path)
-    pg.rejected_pages(pages_df).write.mode("overwrite").parquet(rejects_path)
-
-
-def write_clean_postings(spark: SparkSession, root: str, path: str) -> None:
-    """Write the clean postings table; postings without a page keep empty criteria."""
-    scrape_postings(spark, root).write.mode("overwrite").parquet(path)
-
-
-def write_lake_batch(spark: SparkSession, root: str, lake_path: str, rejects_path: str, fmt: str = "parquet") -> None:
-    """Append lake rows from fetched pages, partitioned by ingest_date, and write page rejects."""
-    write_lake(ingest_batch_end_to_end(spark, root).drop("page_id", "element_no"), lake_path, fmt=fmt)
-    pg.rejected_pages(read_table(spark, root, "api_pages")).write.mode("overwrite").parquet(rejects_path)
-
-
 # Usable API pages and their job elements, as SQL.
 _API_ELEMENTS_SQL = """
 WITH pg AS (

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobflow.config import run_dir
 from jobflow.functions.records import encode_json, partition_key, to_bytes
 from jobflow.operators import requests as req
 from jobflow.operators.search import CITY_PATTERN, KEYWORD_PATTERN, with_patterns
 from jobflow.operators.subscriptions import due_subscriptions
 from jobflow.schemas import REQUEST_FIELDS
+from jobflow.sinks.outbox import write_batch, write_records
 from jobflow.sources.tables import read_table
 
 # The run date used by the daily replay jobs when none is given.
@@ -31,8 +33,12 @@ def decoded_requests(spark: SparkSession, root: str, keep: tuple[str, ...] = ("s
     return req.decode_requests(read_table(spark, root, "request_records"), keep)
 
 
-def decode_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Request records decoded into typed columns; unusable records left out."""
+def decode_requests(spark: SparkSession, root: str, out: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Request records decoded into typed columns.
+
+    Unusable records are stored with their seq and a reason in ``<out>/rejects``.
+    """
+    write_batch(quarantine_request_records(spark, root), f"{out or run_dir(spark, 'decode_requests')}/rejects", batch_id)
     return decoded_requests(spark, root)
 
 
@@ -87,12 +93,13 @@ def encode_records(spark: SparkSession, root: str) -> DataFrame:
     return decoded_requests(spark, root).select("seq", encode_json(*REQUEST_FIELDS).alias("json"))
 
 
-def publish_records(spark: SparkSession, root: str) -> DataFrame:
-    """Encoded requests as stream records: UTF-8 payload and a key in 999..9999."""
+def publish_records(spark: SparkSession, root: str, out: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Write encoded requests to the record stream in ``out``: UTF-8 payload and a key in 999..9999."""
     data = to_bytes(encode_json(*REQUEST_FIELDS))
-    return decoded_requests(spark, root).select("seq", data.alias("data")).withColumn(
+    records = decoded_requests(spark, root).select("seq", data.alias("data")).withColumn(
         "partition_key", partition_key(F.col("data"))
     )
+    return write_records(records, out or run_dir(spark, "publish_records"), batch_id)
 
 
 def merge_requests(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from jobflow.config import run_dir, shared_dir
 from jobflow.plans.search import search_lake
 from jobflow.schemas import LAKE_COLUMNS, LAKE_SCHEMA
-from jobflow.sinks.catalog import ensure_database, refresh_lake, register_lake
+from jobflow.sinks.catalog import DATABASE, ensure_database, refresh_lake, register_lake
 from jobflow.sinks.export import export_csv, read_export
 from jobflow.sinks.lake import write_lake
 from jobflow.sources.tables import read_table
 
-DATABASE = "jobflow"
 LAKE_TABLE = "lake_postings"
 
 

@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 RECIPIENT_SPREAD = 16
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one batch's rows to ``<path>/batch_id=<id>``, replacing a retry."""
-    rows.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write one batch's rows to ``<path>/batch_id=<id>``, replacing a retry.
+
+    Returns the stored rows, so later steps don't compute them again.
+    """
+    folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def write_outbox(answers: DataFrame, path: str, batch_id: int) -> None:
+def write_outbox(answers: DataFrame, path: str, batch_id: int) -> DataFrame:
     """(recipient, message) rows ready for the chat sender."""
-    write_batch(answers.select("recipient", "message"), path, batch_id)
+    return write_batch(answers.select("recipient", "message"), path, batch_id)
 
 
-def write_records(records: DataFrame, path: str, batch_id: int) -> None:
+def write_records(records: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Stream records (data, partition_key, ...) for a file-based record stream."""
-    write_batch(records, path, batch_id)
+    return write_batch(records, path, batch_id)
 
 
 def send_outbox(outbox: DataFrame, sender, partitions: int | None = None) -> None:
