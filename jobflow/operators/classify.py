@@ -22,6 +22,9 @@ from jobflow.config import checkpointed
 
 NUM_FEATURES = 1 << 16
 SEED = 7
+# Labelled urls, about, that the model is fitted on. Every fitting pass reads
+# them, and more of them no longer improve the held-out accuracy.
+FIT_URLS = 20_000
 
 
 def labelled_and_unlabelled(lake: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,16 +66,27 @@ def with_labels(model: PipelineModel, scored: DataFrame) -> DataFrame:
     return to_text.transform(scored)
 
 
-def train_and_evaluate(labelled: DataFrame, holdout: float = 0.2, seed: int = SEED) -> tuple[PipelineModel, float, float]:
-    """Train on a random (1 - holdout) share; return the model, its held-out
-    accuracy and the held-out share of the most frequent label.
+def train_and_evaluate(
+    labelled: DataFrame, holdout: float = 0.2, seed: int = SEED, fit_urls: int = FIT_URLS
+) -> tuple[PipelineModel | None, float, float]:
+    """Hold a random share out and train on about ``fit_urls`` of the rest;
+    return the model, its held-out accuracy and the held-out share of the most
+    frequent label.
 
-    A held-out url whose label never occurs in training counts as wrong.
+    A held-out url whose label never occurs in training counts as wrong. No
+    labelled url at all gives no model.
     """
     # The labelled set comes from an aggregation over the lake; write it once
     # so the split, the fitting passes and the evaluation do not redo it.
     labelled = checkpointed(labelled)
     train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
+    available = train.count()
+    if available > fit_urls:
+        train = train.sample(fit_urls / available, seed=seed)
+    elif available == 0:  # so few urls that all were held out
+        train = labelled
+        if train.isEmpty():
+            return None, 0.0, 0.0
     model = untrained_model().fit(train)
     scored = with_labels(model, model.transform(test))
     correct = scored.where(F.col("predicted") == F.col("label")).count()

@@ -69,9 +69,12 @@ def infer_employment_type(spark: SparkSession, root: str) -> DataFrame:
 
     The model is trained with 20% of labelled urls held out; the held-out
     accuracy is logged and saved with the model under the shared folder.
+    A lake without any employment type gives no predictions.
     """
     labelled, unlabelled = classify.labelled_and_unlabelled(read_table(spark, root, "lake_postings"))
     model, accuracy, majority = classify.train_and_evaluate(labelled)
+    if model is None:
+        return spark.createDataFrame([], "detail_url string, predicted string")
     folder = run_dir(spark, "infer_employment_type")
     model.write().overwrite().save(f"{folder}/model")
     report = {"heldout_accuracy": accuracy, "majority_share": majority}

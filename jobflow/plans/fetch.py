@@ -9,6 +9,7 @@ from jobflow.config import run_dir
 from jobflow.functions.html import extract_criteria
 from jobflow.operators import pages as pg
 from jobflow.operators.postings import decode_postings, usable_records
+from jobflow.sinks.shared import write_shared
 from jobflow.sources.http import Fetcher, fetch_urls
 from jobflow.sources.tables import read_table
 
@@ -42,12 +43,13 @@ def fetch_api_pages(
 
     The sites come from ``api_pages``; ``endpoints`` maps a site to its url
     template. Returns site, page_no, url, fetched_at, http_status, body and
-    error (for failed requests), ready for ``ingest_api_pages``.
+    error (for failed requests), ready for ``ingest_api_pages``. The bodies
+    are stored first, so however often the result is used, each page is
+    fetched once.
     """
     sites = read_table(spark, root, "api_pages").select("site").distinct()
-    return fetch_urls(page_requests(sites, endpoints), fetcher).select(
-        "site", "page_no", "url", "fetched_at", "http_status", "body", "error"
-    )
+    fetched = fetch_urls(page_requests(sites, endpoints), fetcher)
+    return write_shared(fetched.select("site", "page_no", "url", "fetched_at", "http_status", "body", "error"), "fetch_api_pages")
 
 
 def posting_urls(spark: SparkSession, root: str) -> DataFrame:

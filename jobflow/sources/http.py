@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -31,14 +32,19 @@ FETCHED_TYPE = T.StructType(
 )
 
 
-def http_fetcher(timeout: float = 10.0, headers: dict[str, str] | None = None) -> Fetcher:
+def http_fetcher(
+    timeout: float = 10.0, headers: dict[str, str] | None = None, host_headers: dict[str, dict[str, str]] | None = None
+) -> Fetcher:
     """A fetcher using the standard library: (status, body text) for a url.
 
+    ``headers`` go to every host, ``host_headers`` only to the host they are
+    listed under, so that one site's key never reaches another.
     HTTP error statuses are returned with their body; other failures raise.
     """
 
     def fetch(url: str) -> tuple[int, str]:
-        request = urllib.request.Request(url, headers=headers or {})
+        own = (host_headers or {}).get(urllib.parse.urlsplit(url).hostname, {})
+        request = urllib.request.Request(url, headers={**(headers or {}), **own})
         try:
             with urllib.request.urlopen(request, timeout=timeout) as response:
                 return response.status, response.read().decode("utf-8", errors="replace")
