@@ -6,10 +6,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from jobflow.functions.ids import is_valid_user_id
 from jobflow.streaming.common import DEFAULT_INTERVAL, file_sink
 
 REQUEST_TYPE = T.StructType(
@@ -38,17 +40,6 @@ STATE_TYPE = T.StructType(
 _ANSWERS = ("description", "location", "employment_type")
 
 
-def _valid_id(text: str) -> bool:
-    """Nine ASCII digits whose 1,2,1,2,... weighted digit sum is divisible by 10."""
-    if len(text) != 9 or any(ch not in "0123456789" for ch in text):
-        return False
-    total = 0
-    for i, ch in enumerate(text):
-        w = int(ch) * (1 if i % 2 == 0 else 2)
-        total += w - 9 if w > 9 else w
-    return total % 10 == 0
-
-
 def _fold(key, chunks: Iterator[pd.DataFrame], state: GroupState, idle_timeout: int | str | None = None) -> Iterator[pd.DataFrame]:
     """Apply one chat's new events in seq order; emit a row per completed request.
 
@@ -69,13 +60,13 @@ def _fold(key, chunks: Iterator[pd.DataFrame], state: GroupState, idle_timeout:
     events = pd.concat(list(chunks), ignore_index=True)
     events = events[events["seq"] > last_seq].drop_duplicates("seq").sort_values("seq")
     out = []
-    for seq, kind, text in zip(events["seq"], events["kind"], events["text"]):
+    for seq, kind, text, id_valid in zip(events["seq"], events["kind"], events["text"], events["id_valid"]):
         text = None if pd.isna(text) else text
         if kind == "callback" and text == "cb_no":
             step += 1
         elif kind == "text" and text is not None:
             if step == 0:
-                if _valid_id(text):
+                if id_valid:
                     user_id, step = text, 1
             else:
                 answers[_ANSWERS[step - 1]] = text
@@ -111,7 +102,8 @@ def assemble_stream(events: DataFrame, idle_timeout: int | str | None = None) ->
             return _fold(key, chunks, state, idle_timeout)
 
         timeout = GroupStateTimeout.ProcessingTimeTimeout
-    return events.select("chat_id", "seq", "kind", "text").groupBy("chat_id").applyInPandasWithState(
+    checked = events.select("chat_id", "seq", "kind", "text", F.coalesce(is_valid_user_id(F.col("text")), F.lit(False)).alias("id_valid"))
+    return checked.groupBy("chat_id").applyInPandasWithState(
         fold, REQUEST_TYPE, STATE_TYPE, "append", timeout
     )
 
