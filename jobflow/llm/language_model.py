@@ -68,6 +68,20 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return rows.mapInArrow(count, "word string, n bigint").where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _softmax(logits: np.ndarray, chosen: np.ndarray, places: np.ndarray, weight: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log chance of the chosen row of each column and, with weights, the
+    gradient of the weighted loss with respect to ``logits``, which it reuses."""
+    logits -= logits.max(axis=0)
+    own = logits[chosen, places]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=0)
+    if weight is None:
+        return own - np.log(total), None
+    logits *= weight / total
+    logits[chosen, places] -= weight
+    return own - np.log(total), logits
+
+
 class Network:
     """Weights of the model and the passes over batches of word ids."""
 
@@ -97,35 +111,33 @@ class Network:
         loss and returns that of the states too."""
         w = self.weights
         classes, members = targets // CLASS_SIZE, targets % CLASS_SIZE
-        rows = np.arange(len(targets))
-        logits = states @ w["to_class"] + w["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        chances = np.exp(logits)
-        total = chances.sum(axis=1)
-        found = logits[rows, classes] - np.log(total)
-        d_states = None
+        order = np.argsort(classes.astype(np.uint8), kind="stable")
+        classes, members, places = classes[order], members[order], np.arange(len(order))
+        # One column per target, in order of its class: sums run down the columns.
+        columns = np.ascontiguousarray(states[order].T)
+        weight = None if gradients is None else weight[order]
+        found, chances = _softmax(w["to_class"].T @ columns + w["class_bias"][:, None], classes, places, weight)
         if gradients is not None:
-            chances *= (weight / total)[:, None]
-            chances[rows, classes] -= weight
-            gradients["to_class"], gradients["class_bias"] = states.T @ chances, chances.sum(axis=0)
+            gradients["to_class"], gradients["class_bias"] = columns @ chances.T, chances.sum(axis=1)
             gradients["to_word"], gradients["word_bias"] = np.zeros_like(w["to_word"]), np.zeros_like(w["word_bias"])
-            d_states = chances @ w["to_class"].T
-        order = np.argsort(classes.astype(np.uint8), kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+            d_columns = w["to_class"] @ chances
+        bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
         for number in np.flatnonzero(np.diff(bounds)):
-            at = order[bounds[number] : bounds[number + 1]]
-            own, member, local = states[at], members[at], np.arange(len(at))
-            logits = own @ w["to_word"][number] + w["word_bias"][number]
-            logits -= logits.max(axis=1, keepdims=True)
-            chances = np.exp(logits)
-            total = chances.sum(axis=1)
-            found[at] += logits[local, member] - np.log(total)
+            at = slice(bounds[number], bounds[number + 1])
+            own = columns[:, at]
+            logits = w["to_word"][number].T @ own + w["word_bias"][number][:, None]
+            log_chance, chances = _softmax(logits, members[at], places[: own.shape[1]], None if weight is None else weight[at])
+            found[at] += log_chance
             if gradients is not None:
-                chances *= (weight[at] / total)[:, None]
-                chances[local, member] -= weight[at]
-                gradients["to_word"][number], gradients["word_bias"][number] = own.T @ chances, chances.sum(axis=0)
-                d_states[at] += chances @ w["to_word"][number].T
-        return found, d_states
+                gradients["to_word"][number], gradients["word_bias"][number] = own @ chances.T, chances.sum(axis=1)
+                d_columns[:, at] += w["to_word"][number] @ chances
+        unsorted = np.empty_like(found)
+        unsorted[order] = found
+        if gradients is None:
+            return unsorted, None
+        d_states = np.empty_like(states)
+        d_states[order] = d_columns.T
+        return unsorted, d_states
 
     def train(self, documents: list[np.ndarray], optimiser: Adam, lanes: int = LANES) -> None:
         stream, filled, _ = into_lanes(documents, lanes)

@@ -38,21 +38,25 @@ def gru_backward(d_states: np.ndarray, saved: list, recurrent: np.ndarray, keep:
     """Gradients of the gates and of the recurrent weights."""
     width = recurrent.shape[0]
     d_gates = np.empty((*d_states.shape[:2], 3 * width), dtype=np.float32)
-    d_recurrent = np.zeros_like(recurrent)
+    d_sums = np.empty_like(d_gates)
     carried = np.zeros_like(d_states[0])
     for step in range(len(saved) - 1, -1, -1):
         state, reset, update, candidate, inner = saved[step]
         d_state = d_states[step] + carried
-        d_candidate = d_state * (1 - update) * (1 - candidate * candidate)
-        d_reset = d_candidate * inner * reset * (1 - reset)
-        d_update = d_state * (state - candidate) * update * (1 - update)
-        d_gates[step] = np.concatenate((d_reset, d_update, d_candidate), axis=1)
-        d_sums = np.concatenate((d_reset, d_update, d_candidate * reset), axis=1)
-        d_recurrent += state.T @ d_sums
-        carried = d_state * update + d_sums @ recurrent.T
+        stays = 1 - update
+        d_candidate = d_state * stays * (1 - candidate * candidate)
+        gates, sums = d_gates[step], d_sums[step]
+        gates[:, 2 * width :] = d_candidate
+        np.multiply(d_candidate, reset, out=sums[:, 2 * width :])
+        gates[:, :width] = sums[:, 2 * width :] * inner * (1 - reset)
+        carried = d_state * update
+        gates[:, width : 2 * width] = carried * (state - candidate) * stays
+        sums[:, : 2 * width] = gates[:, : 2 * width]
+        carried += sums @ recurrent.T
         if keep is not None:
             carried *= keep[step][:, None]
-    return d_gates, d_recurrent
+    states = np.stack([state for state, *_ in saved])
+    return d_gates, states.reshape(-1, width).T @ d_sums.reshape(-1, 3 * width)
 
 
 def sum_rows(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
@@ -75,9 +79,9 @@ class Adam:
 
     def update(self, weights: dict[str, np.ndarray], gradients: dict[str, np.ndarray], rate: float | None = None) -> None:
         self.steps += 1
-        rate = (rate or self.rate) * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+        rate = (rate or self.rate) * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for name, gradient in gradients.items():
             mean, square = self.mean[name], self.square[name]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
-            weights[name] -= (rate * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
+            weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
