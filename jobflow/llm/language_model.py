@@ -32,6 +32,8 @@ CLASSES, CLASS_SIZE = 64, 64
 WIDTH = 16
 WINDOW = 24
 LANES = 384
+# More lanes than this no longer fit the processor cache.
+SCORING_LANES = 768
 # A word is frequent if it makes up at least this share of all tokens, so
 # there can be no more than its inverse; only these are sent to every task.
 FREQUENT_SHARE = 2.0**-18
@@ -157,7 +159,7 @@ class Network:
 
     def score(self, documents: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of each whole document."""
-        stream, _, places = into_lanes(documents, 2048)
+        stream, _, places = into_lanes(documents, SCORING_LANES)
         steps, lanes = len(stream) - 1, stream.shape[1]
         found = np.zeros((steps, lanes))
         state = np.zeros((lanes, WIDTH), dtype=np.float32)
