@@ -7,6 +7,9 @@ output instead of letting it become an all-null row.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,3 +68,34 @@ def decode_object(data: Column, schema: T.StructType) -> Column:
     nested object gives its JSON text; unknown keys are dropped.
     """
     return F.from_json(payload_text(data), schema)
+
+
+_TYPE_NAMES = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+_FIELD_TYPES = T.ArrayType(T.StructType([T.StructField("field", T.StringType()), T.StructField("json_type", T.StringType())]))
+
+
+@F.pandas_udf(_FIELD_TYPES)
+def _field_types_udf(texts: pd.Series) -> pd.Series:
+    def fields(text):
+        found = []
+
+        def keep(pairs):
+            # Inner objects end before the one that holds them, so the last
+            # call is the whole payload's.
+            found[:] = [pairs]
+            return {}
+
+        # Only the type of a number is asked for, so its digits aren't converted.
+        json.loads(text, object_pairs_hook=keep, parse_int=lambda digits: 0)
+        types = {(key.encode("utf-8", "replace").decode("utf-8"), _TYPE_NAMES.get(type(value), "number")) for key, value in found[0]}
+        return [{"field": field, "json_type": json_type} for field, json_type in sorted(types)]
+
+    return texts.map(fields, na_action="ignore")
+
+
+def field_types(data: Column) -> Column:
+    """The distinct top-level keys of a usable payload with their values' JSON types.
+
+    A key that repeats with values of several types is listed once per type.
+    """
+    return _field_types_udf(payload_text(data))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Unicode whitespace at either end of a text (the built-in trim removes only spaces).
 _SURROUNDING_WS = r"(?U)^\s+|\s+$"
-# Maximal runs of Unicode letters or digits.
-_WORD = r"[\p{L}\p{N}]+"
+# Maximal runs of Unicode letters or decimal digits.
+_WORD = r"[\p{L}\p{Nd}]+"
 
 
 def strip_ws(text: Column) -> Column:
@@ -22,13 +22,5 @@ def search_key(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """Lower-cased words: maximal runs of letters or digits."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
-
-
-def shingles(word_list: Column, size: int = 5) -> Column:
-    """The distinct runs of ``size`` consecutive words, joined by a space."""
-    n = F.size(word_list) - F.lit(size - 1)
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    runs = F.transform(starts, lambda i: F.array_join(F.slice(word_list, i, size), " "))
-    return F.when(n >= 1, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
+    """The words of a text, lower-cased: maximal runs of letters or digits."""
+    return F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.lower)

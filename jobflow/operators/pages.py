@@ -7,7 +7,7 @@ latest page, so HTML never crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobflow.functions.html import criterion, extract_criteria, merge_criteria
@@ -15,6 +15,8 @@ from jobflow.functions.payload import decode_object, payload_reason
 from jobflow.schemas import CLEAN_POSTING_FIELDS, CRITERIA_TYPE, EMPLOYMENT_TYPE_HEADING, RAW_POSTING_FIELDS, string_struct
 
 OK_STATUS = 200
+# Answers of a site that took the page down.
+GONE_STATUSES = (404, 410)
 
 
 def _jobs(body):
@@ -83,3 +85,36 @@ def clean_postings(raw: DataFrame, criteria_by_url: DataFrame, keep: tuple[str,
     trimmed = raw.select(*keep, *CLEAN_POSTING_FIELDS)
     enriched = attach_criteria(trimmed, criteria_by_url)
     return enriched.select(*keep, *CLEAN_POSTING_FIELDS, "employment_type", "criteria")
+
+
+def page_versions(detail_pages: DataFrame) -> DataFrame:
+    """The versions of each url's page: runs of fetches with the same criteria.
+
+    A page is 'live', or 'gone' once its site answers that it was taken down.
+    Failed fetches are ignored and copies of a fetch count once. Pages are
+    parsed where they are read, so only their criteria are shuffled.
+    """
+    live = F.col("http_status") == F.lit(OK_STATUS)
+    answered = detail_pages.where(live | F.col("http_status").isin(*GONE_STATUSES))
+    status = F.when(live, F.lit("live")).otherwise(F.lit("gone")).alias("status")
+    parsed = answered.select("url", "fetched_at", status, extract_criteria(F.when(live, F.col("html"))).alias("items"))
+    fetches = parsed.groupBy("url", "fetched_at").agg(F.min(F.struct("status", "items")).alias("page"))
+    state = F.struct("page.status", merge_criteria(F.col("page.items")).alias("criteria")).alias("state")
+    fetches = fetches.select("url", "fetched_at", state)
+
+    history = Window.partitionBy("url").orderBy("fetched_at")
+    changed = F.when(F.col("state").eqNullSafe(F.lag("state").over(history)), F.lit(0)).otherwise(F.lit(1))
+    versions = fetches.withColumn("changed", changed).withColumn("version", F.sum("changed").over(history).cast("int"))
+    versions = versions.groupBy("url", "version").agg(
+        F.min("state").alias("state"), F.min("fetched_at").alias("valid_from"), F.count(F.lit(1)).alias("fetches")
+    )
+    return versions.select(
+        "url",
+        "version",
+        "state.status",
+        criterion(F.col("state.criteria"), EMPLOYMENT_TYPE_HEADING).alias("employment_type"),
+        "state.criteria",
+        "valid_from",
+        F.lead("valid_from").over(Window.partitionBy("url").orderBy("version")).alias("valid_to"),
+        "fetches",
+    )

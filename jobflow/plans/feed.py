@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobflow.functions.dates import utc_day
-from jobflow.functions.payload import payload_reason
+from jobflow.functions.payload import field_types, is_usable, payload_reason
 from jobflow.operators.postings import decode_postings, enrich_country, usable_records
+from jobflow.schemas import CLEAN_POSTING_FIELDS, EMPLOYMENT_TYPE_HEADING, RAW_POSTING_FIELDS
 from jobflow.sources.tables import read_table
 
 
@@ -108,3 +109,39 @@ SELECT arrival_date, stream, count(*) AS records,
        count(*) FILTER (WHERE n > 1) AS resent
 FROM r GROUP BY arrival_date, stream
 """
+
+
+def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The keys and value types that feed records carry, per stream.
+
+    ``expected`` tells whether ingestion knows the key, so renamed and new
+    keys stand out before their values are lost.
+    """
+    usable = read_table(spark, root, "feed_records").where(is_usable(F.col("data")))
+    # The outer form, then a null filter: a plain explode makes the optimizer
+    # filter on the parsed keys first, which would parse every record twice.
+    fields = usable.select("stream", "arrival_ts", F.explode_outer(field_types(F.col("data"))).alias("key")).where(F.col("key").isNotNull())
+    known = F.when(F.col("stream") == "raw", F.col("field").isin(RAW_POSTING_FIELDS)).when(
+        F.col("stream") == "clean", F.col("field").isin([*CLEAN_POSTING_FIELDS, EMPLOYMENT_TYPE_HEADING])
+    )
+    return (
+        fields.groupBy("stream", "key.field", "key.json_type")
+        .agg(F.count(F.lit(1)).alias("records"), F.min("arrival_ts").alias("first_seen"), F.max("arrival_ts").alias("last_seen"))
+        .withColumn("expected", F.coalesce(known, F.col("field").isin(CLEAN_POSTING_FIELDS)))
+    )
+
+
+FEED_SCHEMA_DRIFT_SQL = """
+WITH o AS (
+  SELECT stream, arrival_ts, j FROM (SELECT stream, arrival_ts, try(decode(data)) AS j FROM feed_records)
+  WHERE CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END),
+f AS (SELECT DISTINCT o.rowid_, stream, arrival_ts, e.key AS field,
+             CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+                         WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+      FROM (SELECT row_number() OVER () AS rowid_, * FROM o) AS o, json_each(o.j) AS e)
+SELECT stream, field, json_type, count(*) AS records, min(arrival_ts) AS first_seen, max(arrival_ts) AS last_seen,
+       field IN ('title', 'date_posted', 'description', 'detail_url', 'country', 'state', 'city', 'company_name')
+       OR (stream = 'raw' AND field IN ('source', 'location'))
+       OR (stream = 'clean' AND field = 'Employment type') AS expected
+FROM f GROUP BY ALL
+"""

@@ -154,3 +154,8 @@ SELECT u.origin, u.detail_url, f.status
 FROM urls u LEFT JOIN fetched f ON f.url = u.detail_url
 WHERE u.detail_url IS NOT NULL AND coalesce(f.has_ok, 0) = 0
 """
+
+
+def posting_page_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each posting's page changed its criteria, and when it was taken down."""
+    return pg.page_versions(read_table(spark, root, "detail_pages"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,10 @@ from jobflow.sources.tables import read_table
 
 LAKE_TABLE = "lake_postings"
 
+# Size of a compacted file, and how many of them one shuffle writes.
+COMPACT_FILE_BYTES = 128 << 20
+FILES_PER_SHUFFLE = 10_000
+
 
 def partition_counts(spark: SparkSession, qualified_table: str) -> DataFrame:
     """Rows per ingest_date as SQL sees them through the catalog table."""
@@ -66,3 +72,58 @@ def export_results_csv(spark: SparkSession, root: str, query_id: str | None = No
     query_id = query_id or uuid.uuid4().hex
     path = export_csv(result, run_dir(spark, "export_results_csv"), query_id)
     return read_export(spark, path, result.schema)
+
+
+def _lake_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines (``value``) of a JSON-lines lake by ingest_date, blank ones left out."""
+    return spark.read.text(path).where(F.trim("value") != "")
+
+
+def _line_digests(spark: SparkSession, path: str) -> dict:
+    """Per day, how many lines there are and the sum of their hashes, in any order."""
+    hashes = F.sum(F.xxhash64("value").cast("decimal(20,0)")).alias("hashes")
+    days = _lake_lines(spark, path).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("rows"), hashes)
+    return {day["ingest_date"]: (day["rows"], day["hashes"]) for day in days.collect()}
+
+
+def _day_files(spark: SparkSession, path: str) -> dict:
+    """Per day, the number of its files and their total size. No content is read."""
+    files = spark.read.format("binaryFile").load(path).groupBy("ingest_date")
+    days = files.agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+    return {day["ingest_date"]: (day["files"], day["bytes"]) for day in days.collect()}
+
+
+def compact_lake(spark: SparkSession, path: str, out: str | None = None, file_bytes: int = COMPACT_FILE_BYTES) -> DataFrame:
+    """Merge the small files of each day of the JSON-lines lake in ``path``.
+
+    The compacted lake is written to ``out``, a new folder, line by line as
+    it was, and compared with the old one before this returns. Readers move to
+    ``out`` then. The old files are never touched, so they stay readable if the
+    run fails; whoever owns them removes them. Returns each day's row count
+    and its number of files before and after.
+    """
+    out = out or run_dir(spark, "compact_lake")
+    before = _day_files(spark, path)
+    blocks: list[dict] = [{}]
+    for day, (files, size) in before.items():
+        wanted = min(files, max(1, math.ceil(size / file_bytes)))
+        if blocks[-1] and sum(blocks[-1].values()) + wanted > FILES_PER_SHUFFLE:
+            blocks.append({})
+        blocks[-1][day] = wanted
+    for block in blocks:
+        ends = list(itertools.accumulate(block.values()))
+        layout = [(day, end - files, files) for (day, files), end in zip(block.items(), ends)]
+        layout = spark.createDataFrame(layout, "day date, first_file long, files long")
+        lines = _lake_lines(spark, path).where(_on_days(list(block))).withColumn("line", F.monotonically_increasing_id())
+        placed = lines.join(F.broadcast(layout), F.col("ingest_date").eqNullSafe(F.col("day")))
+        # Every file is one task's, and a day's lines are dealt out evenly to its files.
+        file = (F.col("first_file") + F.col("line") % F.col("files")).cast("int")
+        merged = placed.repartitionById(ends[-1], file).select("value", "ingest_date")
+        merged.write.mode("append").partitionBy("ingest_date").text(out)
+
+    stored = _line_digests(spark, out)
+    if stored != _line_digests(spark, path):
+        raise RuntimeError(f"the compacted lake in {out} differs from {path}; keep using the old files")
+    after = _day_files(spark, out)
+    days = [(day, rows, before[day][0], after[day][0]) for day, (rows, _) in stored.items()]
+    return spark.createDataFrame(days, "ingest_date date, row_count long, files_before long, files_after long")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from jobflow.plans import answers, dialogue, feed, pages, requests, search
+from jobflow.plans import answers, curation, dialogue, erasure, feed, pages, relevance, requests, search
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -32,6 +32,13 @@ CASES = {
     "validate_user_ids": (dialogue.validate_user_ids, dialogue.VALIDATE_USER_IDS_SQL),
     "quarantine_api_pages": (pages.quarantine_api_pages, pages.QUARANTINE_API_PAGES_SQL),
     "ingest_api_pages": (pages.ingest_api_pages, pages.INGEST_API_PAGES_SQL),
+    "curate_lake": (curation.curate_lake, curation.CURATE_LAKE_SQL),
+    "monthly_market_report": (curation.monthly_market_report, curation.MONTHLY_MARKET_REPORT_SQL),
+    "ranked_search": (relevance.ranked_search, relevance.RANKED_SEARCH_SQL),
+    "related_keywords": (relevance.related_keywords, relevance.RELATED_KEYWORDS_SQL),
+    "feed_schema_drift": (feed.feed_schema_drift, feed.FEED_SCHEMA_DRIFT_SQL),
+    "stale_subscriptions": (answers.stale_subscriptions, answers.STALE_SUBSCRIPTIONS_SQL),
+    "erase_user_data": (erasure.erase_user_data, erasure.ERASE_USER_DATA_SQL),
     "postings_without_page": (pages.postings_without_page, pages.POSTINGS_WITHOUT_PAGE_SQL),
 }
 
