@@ -16,6 +16,7 @@ import math
 import pickle
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,12 @@ from jobflow.sinks.shared import write_shared
 
 END = "\n"  # no word contains it
 END_ID, OTHER_ID = 0, 1
-CLASSES, CLASS_SIZE = 64, 64
+# Word ids are in order of frequency and later classes are larger, so a frequent
+# word has few others in its class to be told from.
+CLASSES = 32
+CLASS_STARTS = 4 * np.arange(CLASSES + 1) ** 2
+VOCABULARY = int(CLASS_STARTS[-1])
+CLASS_OF = np.repeat(np.arange(CLASSES, dtype=np.uint8), np.diff(CLASS_STARTS))
 WIDTH = 16
 WINDOW = 24
 LANES = 384
@@ -38,7 +44,7 @@ SCORING_LANES = 768
 # there can be no more than its inverse; only these are sent to every task.
 FREQUENT_SHARE = 2.0**-18
 WARM_UP_TOKENS, WARM_UP_PASSES = 1_500_000, 8
-CHUNK_TOKENS = 1 << 21
+CHUNK_TOKENS = 1 << 22
 HELD_WORDS = 500_000
 FAN_IN = 32
 
@@ -70,10 +76,16 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return rows.mapInArrow(count, "word string, n bigint").where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _softmax(logits: np.ndarray, chosen: np.ndarray, places: np.ndarray, weight: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+def _bounded(weights: np.ndarray, bias: np.ndarray) -> bool:
+    """Whether exp() of a logit stays in range for every state, whose values lie between -1 and 1."""
+    return float((np.abs(weights).sum(axis=1) + np.abs(bias)).max()) < 60
+
+
+def _softmax(logits: np.ndarray, chosen: np.ndarray, places: np.ndarray, weight: np.ndarray | None, bounded: bool) -> tuple[np.ndarray, np.ndarray | None]:
     """Log chance of the chosen row of each column and, with weights, the
     gradient of the weighted loss with respect to ``logits``, which it reuses."""
-    logits -= logits.max(axis=0)
+    if not bounded:
+        logits -= logits.max(axis=0)
     own = logits[chosen, places]
     np.exp(logits, out=logits)
     total = logits.sum(axis=0)
@@ -90,15 +102,16 @@ class Network:
     def __init__(self, counts: np.ndarray, weights: dict[str, np.ndarray] | None = None):
         if weights is None:
             random = np.random.default_rng(11)
-            share = (counts + 0.1).reshape(CLASSES, CLASS_SIZE)
+            share = counts + 0.1
+            of_class = np.add.reduceat(share, CLASS_STARTS[:-1])
             start = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
             weights = {
-                "inputs": start(CLASSES * CLASS_SIZE, 3 * WIDTH),
+                "inputs": start(VOCABULARY, 3 * WIDTH),
                 "recurrent": start(WIDTH, 3 * WIDTH) * 2,
-                "to_class": start(WIDTH, CLASSES),
-                "class_bias": np.log(share.sum(axis=1) / share.sum()).astype(np.float32),
-                "to_word": start(CLASSES, WIDTH, CLASS_SIZE),
-                "word_bias": np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32),
+                "to_class": start(CLASSES, WIDTH),
+                "class_bias": np.log(of_class / of_class.sum()).astype(np.float32),
+                "to_word": start(VOCABULARY, WIDTH),
+                "word_bias": np.log(share / of_class[CLASS_OF]).astype(np.float32),
             }
         self.weights = weights
 
@@ -112,27 +125,30 @@ class Network:
         ``gradients``, fills in those of the output weights for the weighted
         loss and returns that of the states too."""
         w = self.weights
-        classes, members = targets // CLASS_SIZE, targets % CLASS_SIZE
-        order = np.argsort(classes.astype(np.uint8), kind="stable")
-        classes, members, places = classes[order], members[order], np.arange(len(order))
+        classes = CLASS_OF[targets]
+        order = np.argsort(classes, kind="stable")
+        classes, places = classes[order], np.arange(len(order))
+        members = targets[order] - CLASS_STARTS[classes]
         # One column per target, in order of its class: sums run down the columns.
         columns = np.ascontiguousarray(states[order].T)
         weight = None if gradients is None else weight[order]
-        found, chances = _softmax(w["to_class"].T @ columns + w["class_bias"][:, None], classes, places, weight)
+        found, chances = _softmax(w["to_class"] @ columns + w["class_bias"][:, None], classes, places, weight, _bounded(w["to_class"], w["class_bias"]))
         if gradients is not None:
-            gradients["to_class"], gradients["class_bias"] = columns @ chances.T, chances.sum(axis=1)
+            gradients["to_class"], gradients["class_bias"] = chances @ columns.T, chances.sum(axis=1)
             gradients["to_word"], gradients["word_bias"] = np.zeros_like(w["to_word"]), np.zeros_like(w["word_bias"])
-            d_columns = w["to_class"] @ chances
+            d_columns = w["to_class"].T @ chances
         bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
+        bounded = _bounded(w["to_word"], w["word_bias"])
         for number in np.flatnonzero(np.diff(bounds)):
             at = slice(bounds[number], bounds[number + 1])
-            own = columns[:, at]
-            logits = w["to_word"][number].T @ own + w["word_bias"][number][:, None]
-            log_chance, chances = _softmax(logits, members[at], places[: own.shape[1]], None if weight is None else weight[at])
+            own, words = columns[:, at], slice(CLASS_STARTS[number], CLASS_STARTS[number + 1])
+            logits = w["to_word"][words] @ own
+            logits += w["word_bias"][words, None]
+            log_chance, chances = _softmax(logits, members[at], places[: own.shape[1]], None if weight is None else weight[at], bounded)
             found[at] += log_chance
             if gradients is not None:
-                gradients["to_word"][number], gradients["word_bias"][number] = own @ chances.T, chances.sum(axis=1)
-                d_columns[:, at] += w["to_word"][number] @ chances
+                gradients["to_word"][words], gradients["word_bias"][words] = chances @ own.T, chances.sum(axis=1)
+                d_columns[:, at] += w["to_word"][words].T @ chances
         unsorted = np.empty_like(found)
         unsorted[order] = found
         if gradients is None:
@@ -153,7 +169,7 @@ class Network:
             weight /= max(weight.sum(), 1.0)
             _, d_states = self.log_likelihood(states.reshape(-1, WIDTH), targets.ravel(), gradients, weight)
             d_gates, gradients["recurrent"] = gru_backward(d_states.reshape(states.shape), saved, self.weights["recurrent"], keep)
-            gradients["inputs"] = sum_rows(d_gates.reshape(-1, 3 * WIDTH), inputs.ravel(), CLASSES * CLASS_SIZE)
+            gradients["inputs"] = sum_rows(d_gates.reshape(-1, 3 * WIDTH), inputs.ravel(), VOCABULARY)
             optimiser.update(self.weights, gradients)
             state = states[-1]
 
@@ -273,10 +289,10 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     least = max(2, math.ceil(total["n"] * FREQUENT_SHARE))
     frequent = [(r["word"], r["n"]) for r in words.where((F.col("n") >= least) & (F.col("word") != END)).orderBy(F.desc("n"), "word").collect()]
-    size = min(len(frequent), CLASSES * CLASS_SIZE - 2)
+    size = min(len(frequent), VOCABULARY - 2)
     ends = words.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     others = total["n"] - ends - sum(n for _, n in frequent[:size])
-    counts = np.zeros(CLASSES * CLASS_SIZE)
+    counts = np.zeros(VOCABULARY)
     counts[: size + 2] = [ends, others, *(n for _, n in frequent[:size])]
     table = spark.sparkContext.broadcast((pa.array([w for w, _ in frequent], pa.string()), np.array([n for _, n in frequent], dtype=np.int64)))
 
@@ -289,10 +305,10 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
             columns: list[list] = [[] for _ in range(7)]
             for text in batch.column(2):
                 tokens = _words(text.as_py())
-                at = np.fromiter((place(w, -1) for w in tokens), dtype=np.int64, count=len(tokens))
+                at = np.fromiter(map(place, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
                 ids = np.append(np.where((at >= 0) & (at < size), at + 2, OTHER_ID), END_ID)
                 listed_here, outside = at[at >= 0], at[at >= size]
-                rare = np.array([digest(tokens[i], 42) for i in np.flatnonzero(at < 0)], dtype=np.uint64).view(np.int64)
+                rare = np.fromiter(map(digest, compress(tokens, at < 0), repeat(42)), dtype=np.uint64).view(np.int64)
                 keys, times = np.unique(rare, return_counts=True)
                 row = (ids.astype("<u2").tobytes(), len(listed_here), logs[listed_here].sum(), len(outside) + len(rare), logs[outside].sum(), keys, times)
                 for column, value in zip(columns, row):

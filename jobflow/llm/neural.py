@@ -82,6 +82,15 @@ class Adam:
         rate = (rate or self.rate) * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for name, gradient in gradients.items():
             mean, square = self.mean[name], self.square[name]
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+            change = gradient - mean
+            change *= 0.1
+            mean += change
+            np.multiply(gradient, gradient, out=change)
+            change -= square
+            change *= 0.01
+            square += change
+            np.sqrt(square, out=change)
+            change += 1e-8
+            np.divide(mean, change, out=change)
+            change *= rate
+            weights[name] -= change

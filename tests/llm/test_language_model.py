@@ -8,19 +8,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobflow.llm.language_model import CLASS_SIZE, CLASSES, WIDTH, Network, score_documents
+from jobflow.llm.language_model import VOCABULARY, WIDTH, Network, score_documents
 
 
 def test_probabilities_sum_to_one():
-    network = Network(np.arange(CLASSES * CLASS_SIZE)[::-1].astype(float))
+    network = Network(np.arange(VOCABULARY)[::-1].astype(float))
     state = np.random.default_rng(1).standard_normal((1, WIDTH)).astype(np.float32)
-    found, _ = network.log_likelihood(np.repeat(state, CLASSES * CLASS_SIZE, axis=0), np.arange(CLASSES * CLASS_SIZE))
+    found, _ = network.log_likelihood(np.repeat(state, VOCABULARY, axis=0), np.arange(VOCABULARY))
     assert np.exp(found.astype(np.float64)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_state_is_carried_across_windows_and_cleared_between_documents():
     random.seed(3)
-    network = Network(np.ones(CLASSES * CLASS_SIZE))
+    network = Network(np.ones(VOCABULARY))
     documents = [np.array([random.randrange(2, 4000) for _ in range(n)] + [0], dtype=np.int32) for n in (0, 1, 23, 24, 25, 300)]
     together = network.score(documents)
     assert together == pytest.approx([network.score([d])[0] for d in documents], rel=1e-4)
