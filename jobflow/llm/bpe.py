@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 NEVER = np.iinfo(np.int64).max
 CACHED_WORDS = 400_000
-CHUNK_CHARS = 1 << 21
+# Characters encoded at a time, and rows decoded at a time. Results leave in
+# batches of this size, so that no step holds a whole input batch of long texts twice.
+CHUNK_CHARS = 1 << 20
+CHUNK_ROWS = 500
 
 
 def byte_symbols() -> list[str]:
@@ -192,14 +195,14 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", ids_c
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = WordBpe(definition)
         for texts in batches:
-            found, group, size = [], [], 0
+            group, size = [], 0
             for text in texts:
                 group.append(text.as_py() or "")
                 size += len(group[-1])
                 if size > CHUNK_CHARS:
-                    found += bpe.encode(group)
+                    yield pa.array(bpe.encode(group), pa.binary())
                     group, size = [], 0
-            yield pa.array(found + bpe.encode(group), pa.binary())
+            yield pa.array(bpe.encode(group), pa.binary())
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return docs.withColumn(ids_col, F.arrow_udf(encode, "binary")(F.col(f"`{text_col}`")))
@@ -210,8 +213,10 @@ def decode_ids(ids: Column | str, definition: str) -> Column:
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = WordBpe(definition)
-        for rows in batches:
-            yield pa.array([None if r.as_py() is None else bpe.decode(r.as_py()) for r in rows], pa.string())
+        for batch in batches:
+            for start in range(0, len(batch), CHUNK_ROWS):
+                rows = batch[start : start + CHUNK_ROWS]
+                yield pa.array([None if r.as_py() is None else bpe.decode(r.as_py()) for r in rows], pa.string())
 
     decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(decode, "string")(ids)
