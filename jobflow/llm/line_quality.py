@@ -2,7 +2,7 @@
 
 A line that many different documents of one host carry is boilerplate. Lines
 are normalised and hashed, the distinct documents of each are counted per
-host, lines above the limit are removed, and documents of which too little is
+host, lines in more than a share of the host's texts are removed, and documents of which too little is
 left are rejected, as are very short ones and those that mostly repeat
 themselves.
 """
@@ -78,14 +78,14 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def quality_verdicts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-    max_documents: int = 100, min_left: float = 0.3, min_words: int = 50, max_repeat: float = 0.5,
+    max_documents: int = 5, max_share: float = 0.01, min_left: float = 0.3, min_words: int = 50, max_repeat: float = 0.5,
 ) -> DataFrame:
     """Measures and verdict for every row of ``docs``.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, removed_words (words in lines that more than
-    ``max_documents`` different texts of the host carry; exact copies count
-    once), base_failed (fewer than ``min_words`` words or a larger share than
+    ``max_share`` of the host's different texts carry, and more than
+    ``max_documents`` of them; exact copies count once), base_failed (fewer than ``min_words`` words or a larger share than
     ``max_repeat`` in repeated windows) and kept (not base_failed, and at
     least ``min_left`` of the words left). Null texts have no words; rows
     with a null host share one host. Other columns are not read.
@@ -96,7 +96,9 @@ def quality_verdicts(
     measured = write_shared(texts.mapInArrow(_measure, schema).withColumn("row", F.monotonically_increasing_id()), "line-measures")
     host = F.coalesce(F.concat(F.lit("h"), "host"), F.lit(""))
     lines = measured.select("row", "content", host.alias("at"), F.inline(F.arrays_zip("lines", "line_words"))).withColumnRenamed("lines", "line")
-    common = lines.groupBy("at", "line").agg(F.count_distinct("content").alias("n")).where(F.col("n") > max_documents).select("at", "line")
+    hosts = write_shared(measured.groupBy(host.alias("at")).agg(F.count_distinct("content").alias("n_texts")), "host-sizes")
+    common = lines.groupBy("at", "line").agg(F.count_distinct("content").alias("n")).where(F.col("n") > max_documents)
+    common = common.join(broadcast_if_small(hosts), "at").where(F.col("n") > max_share * F.col("n_texts")).select("at", "line")
     common = broadcast_if_small(write_shared(common, "common-lines"))
     removed = lines.join(common, ["at", "line"]).groupBy("row").agg(F.sum("line_words").alias("removed_words"))
     result = measured.drop("lines", "line_words").join(removed, "row", "left").withColumn("removed_words", F.coalesce("removed_words", F.lit(0)).cast("bigint"))

@@ -52,5 +52,15 @@ def test_measures_and_verdicts(spark):
     assert any(e[6] for e in expected) and any(e[8] for e in expected) and any(not e[7] and not e[8] for e in expected)
 
 
+def test_limit_follows_the_size_of_the_host(spark):
+    """A menu on all 10 pages of a host is removed; on 10 of 1,500 it is not."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    menu, other = (" ".join(f"{word}{i}" for i in range(60)) for word in ("menu", "text"))
+    rows = [(i, f"{menu}\nown {i}".translate(letters), "small") for i in range(10)]
+    rows += [(i, f"{menu if i < 110 else f'{other} {i}'}\nown {i}".translate(letters), "large") for i in range(100, 1600)]
+    found = quality_verdicts(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {r["doc_id"]: (r["removed_words"], r["kept"]) for r in found} == {i: (60, False) if i < 10 else (0, True) for i, *_ in rows}
+
+
 def test_no_documents(spark):
     assert quality_verdicts(spark.createDataFrame([], "doc_id bigint, text string, source string")).collect() == []
