@@ -22,11 +22,13 @@ from jobflow.operators.joins import broadcast_if_small
 # kind, pattern, flags, the group whose length counts and its least length,
 # and lower-case strings of which a text must hold one (none: always tried).
 # Matches are found from left to right without overlap; short ones are dropped.
+# A private key reaches to its end marker, whatever stands between (header lines,
+# escaped line ends, quotes), but not past another marker.
 RULES = [
     ("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I, 2, 6, ["passw", "secret", "token", "apikey", "api_key"]),
     ("access", r"AKIA[A-Z0-9]+", 0, 0, 20, ["akia"]),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 0, 24, []),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----)?", 0, 0, 0, ["private key-----"]),
+    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----)?", 0, 0, 0, ["private key-----"]),
     ("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 0, 0, ["ghp_", "gho_", "ghu_", "ghs_", "ghr_"]),
     ("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 0, 0, ["xox"]),
     ("web_key", r"AIza[A-Za-z0-9_-]{35}", 0, 0, 0, ["aiza"]),

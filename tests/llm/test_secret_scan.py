@@ -52,3 +52,16 @@ def test_masking(spark):
     table = spark.createDataFrame([(t,) for t in texts], "text string")
     found = [r[0] for r in table.select(mask_spans("text", secrets_in("text"))).collect()]
     assert found == ["é [SECRET] end", "[SECRET] [SECRET]", "clean", None]
+
+
+def test_whole_private_keys_are_masked(spark):
+    """Keys with header lines, escaped line ends or quoted lines; their bodies are made up."""
+    body = ["MadeUpKeyBody+/" * 4, "NotARealKey/" * 3 + "=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF00FF00FF00FF", ""]
+    keys = [joint.join([begin, *more, *body, end]) for joint in ("\n", "\r\n", "\\n", "\\\\n", '\\n" +\n  "') for more in ([], headers)]
+    texts = [f'{{"key": "{key}"}} after' for key in keys] + [f"{begin} alone {keys[0]} and {begin}", f"{begin} " * 20_000 + "x-" * 200_000]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [r[0] for r in table.select(mask_spans("text", secrets_in("text"))).collect()]
+    assert found[:-1] == ['{"key": "[SECRET]"} after'] * len(keys) + ["[SECRET] alone [SECRET] and [SECRET]"]
+    assert found[-1] == "[SECRET] " * 20_000 + "x-" * 200_000
