@@ -52,9 +52,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the mixture of sources, repeated as often as it takes them."""
-    sizes = write_shared(docs.select("doc_id", "source", mixing.word_count("text").alias("size")), "document-sizes")
-    mixed = mixing.mix(docs, mixing.mixing_plan(sizes))
+    """Documents in the mixture of sources, repeated as often as it takes them.
+    They are drawn by id and text, since ids alone may be null or repeated."""
+    keyed = docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+    sizes = write_shared(keyed.select(F.col(ROW).alias("doc_id"), "source", mixing.word_count("text").alias("size")), "document-sizes")
+    mixed = mixing.mix(keyed, mixing.mixing_plan(sizes), id_col=ROW)
     return mixed.withColumn(ROW, F.explode(F.array_repeat(F.lit(0), F.col("mix_copies")))).select(*_names(docs))
 
 

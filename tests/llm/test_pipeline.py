@@ -48,6 +48,14 @@ def test_secrets_are_masked(spark, sf001, docs):
     assert len(masked) == 1 and "hunter2222" not in masked[0]["text"] and masked[0]["n_chars"] == len(masked[0]["text"])
 
 
+def test_mixing_meets_targets_without_ids(spark, sf001):
+    """Sources of one size whose ids are all null or all the same, weighted 5 to 2 to 1."""
+    rows = [(None if source == "c" else 7, f"{source} text {i}", source) for source in "abc" for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = dict(corpus_pipeline.mix_sources(spark, docs, sf001).groupBy("source").count().collect())
+    assert found == {source: pytest.approx(1200 * weight / 8, abs=1) for source, weight in zip("abc", (5, 2, 1))}
+
+
 def test_whole_pipeline(spark, sf001):
     found = corpus_pipeline.run(spark, sf001)
     assert "text" not in found.columns and {"doc_id", "token_ids", "n_tokens"} <= set(found.columns)
