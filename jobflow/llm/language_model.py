@@ -31,22 +31,25 @@ END = "\n"  # no word contains it
 END_ID, OTHER_ID = 0, 1
 # Word ids are in order of frequency and later classes are larger, so a frequent
 # word has few others in its class to be told from.
-CLASSES = 32
-CLASS_STARTS = 4 * np.arange(CLASSES + 1) ** 2
-VOCABULARY = int(CLASS_STARTS[-1])
-CLASS_OF = np.repeat(np.arange(CLASSES, dtype=np.uint8), np.diff(CLASS_STARTS))
+CLASSES = 32  # at least; a larger vocabulary has more
+VOCABULARY = 4 * CLASSES**2
 WIDTH = 16
 WINDOW = 24
 LANES = 384
 # More lanes than this no longer fit the processor cache.
 SCORING_LANES = 768
 # A word is frequent if it makes up at least this share of all tokens, so
-# there can be no more than its inverse; only these are sent to every task.
+# there can be no more than its inverse; these are the model's vocabulary.
 FREQUENT_SHARE = 2.0**-18
 WARM_UP_TOKENS, WARM_UP_PASSES = 1_500_000, 8
 CHUNK_TOKENS = 1 << 22
 HELD_WORDS = 500_000
-FAN_IN = 32
+FAN_IN = 8
+
+
+def class_starts(words: int) -> np.ndarray:
+    """First word id of each class, and the size of a vocabulary that holds ``words`` ids."""
+    return 4 * np.arange(max(CLASSES, math.ceil(math.sqrt(words / 4))) + 1) ** 2
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -100,18 +103,20 @@ class Network:
     """Weights of the model and the passes over batches of word ids."""
 
     def __init__(self, counts: np.ndarray, weights: dict[str, np.ndarray] | None = None):
+        self.starts = class_starts(len(counts))
+        self.class_of = np.repeat(np.arange(len(self.starts) - 1, dtype=np.uint16), np.diff(self.starts))
         if weights is None:
             random = np.random.default_rng(11)
             share = counts + 0.1
-            of_class = np.add.reduceat(share, CLASS_STARTS[:-1])
+            of_class = np.add.reduceat(share, self.starts[:-1])
             start = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
             weights = {
-                "inputs": start(VOCABULARY, 3 * WIDTH),
+                "inputs": start(len(counts), 3 * WIDTH),
                 "recurrent": start(WIDTH, 3 * WIDTH) * 2,
-                "to_class": start(CLASSES, WIDTH),
+                "to_class": start(len(of_class), WIDTH),
                 "class_bias": np.log(of_class / of_class.sum()).astype(np.float32),
-                "to_word": start(VOCABULARY, WIDTH),
-                "word_bias": np.log(share / of_class[CLASS_OF]).astype(np.float32),
+                "to_word": start(len(counts), WIDTH),
+                "word_bias": np.log(share / of_class[self.class_of]).astype(np.float32),
             }
         self.weights = weights
 
@@ -125,10 +130,10 @@ class Network:
         ``gradients``, fills in those of the output weights for the weighted
         loss and returns that of the states too."""
         w = self.weights
-        classes = CLASS_OF[targets]
+        classes = self.class_of[targets]
         order = np.argsort(classes, kind="stable")
         classes, places = classes[order], np.arange(len(order))
-        members = targets[order] - CLASS_STARTS[classes]
+        members = targets[order] - self.starts[classes]
         # One column per target, in order of its class: sums run down the columns.
         columns = np.ascontiguousarray(states[order].T)
         weight = None if gradients is None else weight[order]
@@ -137,11 +142,11 @@ class Network:
             gradients["to_class"], gradients["class_bias"] = chances @ columns.T, chances.sum(axis=1)
             gradients["to_word"], gradients["word_bias"] = np.zeros_like(w["to_word"]), np.zeros_like(w["word_bias"])
             d_columns = w["to_class"].T @ chances
-        bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
+        bounds = np.searchsorted(classes, np.arange(len(self.starts)))
         bounded = _bounded(w["to_word"], w["word_bias"])
         for number in np.flatnonzero(np.diff(bounds)):
             at = slice(bounds[number], bounds[number + 1])
-            own, words = columns[:, at], slice(CLASS_STARTS[number], CLASS_STARTS[number + 1])
+            own, words = columns[:, at], slice(self.starts[number], self.starts[number + 1])
             logits = w["to_word"][words] @ own
             logits += w["word_bias"][words, None]
             log_chance, chances = _softmax(logits, members[at], places[: own.shape[1]], None if weight is None else weight[at], bounded)
@@ -169,8 +174,9 @@ class Network:
             weight /= max(weight.sum(), 1.0)
             _, d_states = self.log_likelihood(states.reshape(-1, WIDTH), targets.ravel(), gradients, weight)
             d_gates, gradients["recurrent"] = gru_backward(d_states.reshape(states.shape), saved, self.weights["recurrent"], keep)
-            gradients["inputs"] = sum_rows(d_gates.reshape(-1, 3 * WIDTH), inputs.ravel(), VOCABULARY)
-            optimiser.update(self.weights, gradients)
+            seen, at = np.unique(inputs.ravel(), return_inverse=True)
+            gradients["inputs"] = sum_rows(d_gates.reshape(-1, 3 * WIDTH), at, len(seen))
+            optimiser.update(self.weights, gradients, rows={"inputs": seen})
             state = states[-1]
 
     def score(self, documents: list[np.ndarray]) -> np.ndarray:
@@ -213,7 +219,7 @@ def _documents(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[l
     group, size = [], 0
     for batch in batches:
         for ids in batch.column(column):
-            group.append(np.frombuffer(ids.as_py(), dtype="<u2").astype(np.int32))
+            group.append(np.frombuffer(ids.as_py(), dtype="<i4"))
             size += len(group[-1])
             if size > CHUNK_TOKENS:
                 yield group
@@ -289,11 +295,10 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     least = max(2, math.ceil(total["n"] * FREQUENT_SHARE))
     frequent = [(r["word"], r["n"]) for r in words.where((F.col("n") >= least) & (F.col("word") != END)).orderBy(F.desc("n"), "word").collect()]
-    size = min(len(frequent), VOCABULARY - 2)
     ends = words.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    others = total["n"] - ends - sum(n for _, n in frequent[:size])
-    counts = np.zeros(VOCABULARY)
-    counts[: size + 2] = [ends, others, *(n for _, n in frequent[:size])]
+    others = total["n"] - ends - sum(n for _, n in frequent)
+    counts = np.zeros(class_starts(len(frequent) + 2)[-1])
+    counts[: len(frequent) + 2] = [ends, others, *(n for _, n in frequent)]
     table = spark.sparkContext.broadcast((pa.array([w for w, _ in frequent], pa.string()), np.array([n for _, n in frequent], dtype=np.int64)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -302,22 +307,22 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
         logs = np.log10(np.append(numbers, 0) + 0.5)
         digest = xxhash.xxh64_intdigest
         for batch in batches:
-            columns: list[list] = [[] for _ in range(7)]
+            columns: list[list] = [[] for _ in range(5)]
             for text in batch.column(2):
                 tokens = _words(text.as_py())
                 at = np.fromiter(map(place, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
-                ids = np.append(np.where((at >= 0) & (at < size), at + 2, OTHER_ID), END_ID)
-                listed_here, outside = at[at >= 0], at[at >= size]
+                ids = np.append(np.where(at >= 0, at + 2, OTHER_ID), END_ID)
+                listed_here = at[at >= 0]
                 rare = np.fromiter(map(digest, compress(tokens, at < 0), repeat(42)), dtype=np.uint64).view(np.int64)
                 keys, times = np.unique(rare, return_counts=True)
-                row = (ids.astype("<u2").tobytes(), len(listed_here), logs[listed_here].sum(), len(outside) + len(rare), logs[outside].sum(), keys, times)
+                row = (ids.astype("<i4").tobytes(), len(listed_here), logs[listed_here].sum(), keys, times)
                 for column, value in zip(columns, row):
                     column.append(value)
-            kinds = [pa.binary(), pa.int64(), pa.float64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            kinds = [pa.binary(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns, kinds)], names)
 
-    names = ["doc_id", "training", "ids", "n_listed", "listed_log", "n_other", "other_log", "keys", "times"]
-    schema = f"doc_id {id_type}, training boolean, ids binary, n_listed bigint, listed_log double, n_other bigint, other_log double, keys array<bigint>, times array<bigint>"
+    names = ["doc_id", "training", "ids", "n_listed", "listed_log", "keys", "times"]
+    schema = f"doc_id {id_type}, training boolean, ids binary, n_listed bigint, listed_log double, keys array<bigint>, times array<bigint>"
     encoded = write_shared(texts.mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id()), "encoded-documents")
     network = train_network(encoded.where("training").select("ids"), counts, total["n"])
 
@@ -332,8 +337,8 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     found = found.groupBy("row").agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("count") + 0.5)).alias("rare_log"))
     n_rare, unseen = F.coalesce("n_rare", F.lit(0)), math.log10(0.5)
     all_tokens, known_end = total["n"] + 0.5 * (total["v"] + 1), int(ends > 0)
-    other_tokens = others + 0.5 * (max(total["v"] - size - known_end, 0) + 1)
-    meta = encoded.select("row", "doc_id", "training", (F.octet_length("ids") / 2).cast("bigint").alias("n_tokens"), "n_listed", "listed_log", "n_other", "other_log")
+    other_tokens = others + 0.5 * (max(total["v"] - len(frequent) - known_end, 0) + 1)
+    meta = encoded.select("row", "doc_id", "training", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "n_listed", "listed_log")
     n_tokens = F.col("n_tokens")
     rare_log = F.coalesce("rare_log", F.lit(0.0)) + unseen * (n_tokens - 1 - F.col("n_listed") - n_rare)
     return meta.join(scores, "row").join(found, "row", "left").select(
@@ -341,5 +346,5 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
         (F.col("n_listed") + n_rare + known_end).cast("bigint").alias("n_known"),
         F.lit(int(total["n"])).cast("bigint").alias("train_tokens"),
         (F.col("listed_log") + rare_log + math.log10(ends + 0.5) - n_tokens * math.log10(all_tokens)).alias("base_score"),
-        (F.col("network_score") + F.col("other_log") + rare_log - F.col("n_other") * math.log10(other_tokens)).alias("score"),
+        (F.col("network_score") + rare_log - (n_tokens - 1 - F.col("n_listed")) * math.log10(other_tokens)).alias("score"),
     )

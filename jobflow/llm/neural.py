@@ -77,11 +77,13 @@ class Adam:
         self.mean = {k: np.zeros_like(v) for k, v in weights.items()}
         self.square = {k: np.zeros_like(v) for k, v in weights.items()}
 
-    def update(self, weights: dict[str, np.ndarray], gradients: dict[str, np.ndarray], rate: float | None = None) -> None:
+    def update(self, weights: dict[str, np.ndarray], gradients: dict[str, np.ndarray], rate: float | None = None, rows: dict[str, np.ndarray] | None = None) -> None:
+        """``rows`` gives the distinct rows that a gradient is for, if not all; others stay as they are."""
         self.steps += 1
         rate = (rate or self.rate) * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for name, gradient in gradients.items():
-            mean, square = self.mean[name], self.square[name]
+            at = (rows or {}).get(name)
+            mean, square = (x[name] if at is None else x[name][at] for x in (self.mean, self.square))
             change = gradient - mean
             change *= 0.1
             mean += change
@@ -93,4 +95,8 @@ class Adam:
             change += 1e-8
             np.divide(mean, change, out=change)
             change *= rate
-            weights[name] -= change
+            if at is None:
+                weights[name] -= change
+            else:
+                self.mean[name][at], self.square[name][at] = mean, square
+                weights[name][at] -= change

@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobflow.llm.language_model import VOCABULARY, WIDTH, Network, score_documents
+from jobflow.llm.language_model import VOCABULARY, WIDTH, Network, class_starts, score_documents
 
 
-def test_probabilities_sum_to_one():
-    network = Network(np.arange(VOCABULARY)[::-1].astype(float))
+@pytest.mark.parametrize("size", [VOCABULARY, class_starts(20_000)[-1]])
+def test_probabilities_sum_to_one(size):
+    network = Network(np.arange(size)[::-1].astype(float))
     state = np.random.default_rng(1).standard_normal((1, WIDTH)).astype(np.float32)
-    found, _ = network.log_likelihood(np.repeat(state, VOCABULARY, axis=0), np.arange(VOCABULARY))
+    found, _ = network.log_likelihood(np.repeat(state, size, axis=0), np.arange(size))
     assert np.exp(found.astype(np.float64)).sum() == pytest.approx(1, abs=1e-4)
 
 
