@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobflow.config import run_dir
-from jobflow.llm import bpe, language_id, language_model, line_quality, mixing, secret_scan, simhash, toxicity
+from jobflow.llm import bpe, language_id, language_model, line_quality, mixing, piece_bpe, secret_scan, simhash, toxicity
 from jobflow.sinks.shared import write_shared
 from jobflow.sources.tables import read_table
 
 TOXIC_SCORE = 0.3
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def fold(id_col: Column | str, folds: int) -> Column:
@@ -63,6 +64,17 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def piece_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Number of pieces of every document, digests of their ids and decoded text."""
+    model = piece_bpe.load_model(spark, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER))
+    encoded = piece_bpe.encode_pieces(read_table(spark, root, "documents").select("doc_id", "text"), model)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encoded.select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"), F.sha2(piece_bpe.decode_pieces("token_ids", model), 256).alias("decoded_sha256"),
+    )
+
+
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the weighted mixture takes."""
     docs = read_table(spark, root, "documents")
