@@ -12,12 +12,13 @@ the word, however long it is.
 from __future__ import annotations
 
 import codecs
-import heapq
 import re
 import struct
+from array import array
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,7 @@ SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 # Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NEVER = float("inf")
 CACHED_WORDS = 400_000
 CACHED_PAIRS = 500_000
 # Characters encoded at a time and rows decoded at a time, so that no step
@@ -80,7 +82,7 @@ class PieceBpe:
             raise ValueError("the model has other pieces than plain, control and byte pieces")
         self.bytes = {int(self.pieces[i][1:-1], 16): i for i, kind in enumerate(kinds) if kind == BYTE}
         self.ids = {piece: i for i, piece in enumerate(self.pieces) if kinds[i] == NORMAL}
-        self.cost = [-struct.unpack("<f", piece.get(2, bytes(4)))[0] for piece in pieces]
+        self.cost = {piece: -struct.unpack("<f", pieces[i].get(2, bytes(4)))[0] for piece, i in self.ids.items()}
         self.control = {i for i, kind in enumerate(kinds) if kind == CONTROL}
         self.decoded = [(UNKNOWN_TEXT if kind == UNKNOWN else piece.replace(SPACE, " ")).encode() for piece, kind in zip(self.pieces, kinds)]
         for byte, i in self.bytes.items():
@@ -101,31 +103,26 @@ class PieceBpe:
             self.words = lambda text: [text]
         else:
             self.words = re.compile(f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}+|[{apart}{SPACE}]").findall
-        self.outside = re.compile("([^" + re.escape("".join(p for p in self.ids if len(p) == 1)) + "])").split
-        self.cache: dict[str, list[int]] = {}
+        self.known = {piece for piece in self.ids if len(piece) == 1}
+        self.size = [len(piece) for piece in self.pieces]
+        self.reach = max(map(len, self.ids))
+        self.cache: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def merge(self, text: str) -> list[int]:
-        """Ids by merging step by step: the best piece first, of equals the left one."""
-        parts, ids, cost = list(text), self.ids, self.cost
-        after, ahead = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        queue = [(cost[ids[a + b]], i, a + b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ids]
-        heapq.heapify(queue)
-        while queue:
-            _, i, piece = heapq.heappop(queue)
-            j = after[i]
-            if j >= len(parts) or not parts[i] or parts[i] + parts[j] != piece:
-                continue
-            parts[i], parts[j] = piece, ""
-            after[i] = after[j]
-            if after[i] < len(parts):
-                ahead[after[i]] = i
-            for first in (ahead[i], i):
-                if first >= 0 and after[first] < len(parts):
-                    joined = parts[first] + parts[after[first]]
-                    if joined in ids:
-                        heapq.heappush(queue, (cost[ids[joined]], first, joined))
-        return [ids[part] for part in parts if part]
+        """Ids of a short text by merging step by step: the best piece first, of
+        equals the left one."""
+        parts, cost = list(text), self.cost.get
+        costs = [cost(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while costs and (least := min(costs)) < NEVER:
+            i = costs.index(least)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del costs[i]
+            if i:
+                costs[i - 1] = cost(parts[i - 1] + parts[i], NEVER)
+            if i < len(costs):
+                costs[i] = cost(parts[i] + parts[i + 1], NEVER)
+        return [self.ids[part] for part in parts]
 
     def compatible(self, a: int, b: int) -> bool:
         """Whether merging the text of two pieces gives these pieces again."""
@@ -138,46 +135,46 @@ class PieceBpe:
 
     def backtrack(self, word: str) -> list[int]:
         """Ids of a word whose characters are all pieces."""
-        longest = [-1] * len(word)
-        for last, piece in self.matches.iter(word):
-            longest[last + 1 - len(self.pieces[piece])] = piece
+        found = [piece for _, piece in self.matches.iter_long(word)]
+        if all(map(self.compatible, found, found[1:])):
+            return found  # the longest pieces fit as they are
+        size, reach = self.size, self.reach
         failed = bytearray(len(word) // 8 + 1)  # one bit for each position
-        found: list[int] = []
-        at, piece = 0, longest[0]
+        at, piece, found = 0, found[0], []
         while True:
-            end = at + len(self.pieces[piece])
+            end = at + size[piece]
             if not failed[end >> 3] >> (end & 7) & 1 and (not found or self.compatible(found[-1], piece)):
                 found.append(piece)
                 if end == len(word):
                     return found
-                at, piece = end, longest[end]
+                at, piece = end, next(self.matches.iter_long(word[end : end + reach]))[1]
             elif self.prefix[piece] >= 0:
                 piece = self.prefix[piece]
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = found.pop()
-                at -= len(self.pieces[piece])
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; characters outside the model become their bytes."""
-        out: list[int] = []
+                at -= size[piece]
+
+    def learn(self, word: str) -> bytes:
+        """The packed ids of a word. Characters outside the model become their bytes."""
+        if self.known.issuperset(word):
+            return array("i", self.backtrack(word)).tobytes()
+        ids = []
+        for known, part in groupby(word, self.known.__contains__):
+            part = "".join(part)
+            ids += self.backtrack(part) if known else [self.bytes[byte] for byte in part.encode()]
+        return array("i", ids).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text, packed as 32-bit integers."""
         if not text:
-            return out
-        cache = self.cache
-        for word in self.words(SPACE + text.replace(" ", SPACE)):
-            ids = cache.get(word)
-            if ids is None:
-                ids = []
-                for i, part in enumerate(self.outside(word)):
-                    if i % 2:
-                        ids += [self.bytes[byte] for byte in part.encode()]
-                    elif part:
-                        ids += self.backtrack(part)
-                if len(cache) >= CACHED_WORDS:
-                    cache.clear()
-                cache[word] = ids
-            out += ids
-        return out
+            return b""
+        if len(self.cache) > CACHED_WORDS:
+            self.cache.clear()
+        words = self.words(SPACE + text.replace(" ", SPACE))
+        for word in set(words).difference(self.cache):
+            self.cache[word] = self.learn(word)
+        return b"".join(map(self.cache.__getitem__, words))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that encoding puts before it."""
@@ -217,30 +214,27 @@ def encode_pieces(docs: DataFrame, model: Broadcast, text_col: str = "text", ids
     empty one and has no ids. A column of the same name is replaced.
     """
 
+    def lists(packed: list[bytes]) -> pa.Array:
+        stops = pa.array(accumulate((len(ids) // 4 for ids in packed), initial=0), pa.int32())
+        return pa.ListArray.from_arrays(stops, pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _encoder(model)
         for texts in batches:
             group, size = [], 0
             for text in texts:
                 text = text.as_py() or ""
-                group.append(pa.array(bpe.encode(text), pa.int32()))
+                group.append(bpe.encode(text))
                 size += len(text)
                 if size > CHUNK_CHARS:
-                    yield _lists(group)
+                    yield lists(group)
                     group, size = [], 0
-            yield _lists(group)
+            yield lists(group)
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return docs.withColumn(ids_col, F.arrow_udf(encode, "array<int>")(F.col(f"`{text_col}`")))
 
 
-def _lists(rows: list[pa.Array]) -> pa.Array:
-    stops = [0]
-    for row in rows:
-        stops.append(stops[-1] + len(row))
-    return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.concat_arrays(rows) if rows else pa.array([], pa.int32()))
-
-
 def decode_pieces(ids: Column | str, model: Broadcast) -> Column:
     """The text that an array of piece ids stands for; null for null."""
 
@@ -249,7 +243,7 @@ def decode_pieces(ids: Column | str, model: Broadcast) -> Column:
         for batch in batches:
             for start in range(0, len(batch), CHUNK_ROWS):
                 rows = batch[start : start + CHUNK_ROWS]
-                yield pa.array([bpe.decode(row.values.to_pylist()) if row.is_valid else None for row in rows], pa.string())
+                yield pa.array([bpe.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in rows], pa.string())
 
     decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(decode, "string")(ids)

@@ -2,6 +2,7 @@
 
 import os
 import random
+from array import array
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def odd_texts(bpe):
 def test_odd_texts_encode_and_decode_alike(bpe, exact):
     for text in odd_texts(bpe):
         ids = exact.encode(text)
-        assert (bpe.encode(text), bpe.decode(ids)) == (ids, exact.decode(ids)), text[:100]
+        assert (array("i", bpe.encode(text)).tolist(), bpe.decode(ids)) == (ids, exact.decode(ids)), text[:100]
 
 
 def test_any_ids_decode_alike(bpe, exact):
