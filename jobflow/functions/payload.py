@@ -61,13 +61,54 @@ def is_usable(data: Column) -> Column:
     return data.isNotNull() & payload_reason(data).isNull()
 
 
+# The JSON reader turns numbers with a fraction or exponent into binary ones and
+# back, which changes their text (1.50 becomes 1.5). Such numbers are read as
+# strings between two marks instead. Strings that hold an object's text get a mark
+# as well where they could be taken for an object. Unicode reserves these
+# characters for internal use, so no text holds them.
+_NUMBER, _NUMBER_END, _TEXT = "\ufdd0", "\ufdd1", "\ufdd2"
+_REST = r'(?:[^"\\]++|\\.)*+"'
+_WHOLE = r"(?:0|-?[1-9][0-9]*+)(?![.eE])"
+_INEXACT_NUMBER = rf'(?s)\G((?:[^"0-9-]++|"{_REST}|{_WHOLE})*+)(-?[0-9][-+.eE0-9]*+)'
+_OBJECT_START = r"(?:\s|\\[nrt])*+(?:\{|\\u007[bB])"
+_OBJECT_TEXT = rf'(?s)\G((?:[^"]++|"(?!{_OBJECT_START}){_REST})*+)"(?={_OBJECT_START})({_REST})'
+_MAY_BE_INEXACT = rf"[0-9][.eE]|-0|[{_NUMBER}{_TEXT}]"
+
+
+def _exact(text: Column) -> Column:
+    """JSON text whose inexact numbers are marked strings."""
+    return F.when(text.rlike(_MAY_BE_INEXACT), F.regexp_replace(text, _INEXACT_NUMBER, f'$1"{_NUMBER}$2{_NUMBER_END}"')).otherwise(text)
+
+
+def _unmarked(value: Column) -> Column:
+    return F.regexp_replace(value, f'"?{_NUMBER}|{_NUMBER_END}"?|{_TEXT}', "")
+
+
 def decode_object(data: Column, schema: T.StructType) -> Column:
     """Decode a JSON object into a struct by exact, case-sensitive key.
 
-    Missing keys and JSON null give null; for string fields a number or a
-    nested object gives its JSON text; unknown keys are dropped.
+    Missing keys and JSON null give null; for string fields a number gives its
+    text as written and a nested object or array its JSON text; unknown keys are
+    dropped.
     """
-    return F.from_json(payload_text(data), schema)
+    text = payload_text(data)
+
+    def fields(found: Column) -> Column:
+        values = [(_unmarked(found[f.name]) if f.dataType == T.StringType() else found[f.name]).alias(f.name) for f in schema]
+        return F.when(found.isNotNull(), F.struct(*values))
+
+    # The array has the object parsed once for all its fields.
+    exact = F.transform(F.array(F.from_json(_exact(text), schema)), fields)[0]
+    return F.when(text.rlike(_MAY_BE_INEXACT), exact).otherwise(F.from_json(text, schema))
+
+
+def array_elements(text: Column, key: str) -> Column:
+    """The elements of the array under ``key`` of a JSON object, each as the text of
+    an object for ``decode_object``, or null if it is something else. Null when
+    there is no array."""
+    marked = F.when(text.rlike(f'"{_OBJECT_START}'), F.regexp_replace(text, _OBJECT_TEXT, f'$1"{_TEXT}$2')).otherwise(text)
+    found = F.from_json(_exact(marked), T.StructType([T.StructField(key, T.ArrayType(T.StringType()))]))[key]
+    return F.transform(found, lambda element: F.when(F.startswith(element, F.lit("{")), element))
 
 
 _TYPE_NAMES = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobflow.functions.html import criterion, extract_criteria, merge_criteria
-from jobflow.functions.payload import decode_object, payload_reason
+from jobflow.functions.payload import array_elements, decode_object, payload_reason
 from jobflow.schemas import CLEAN_POSTING_FIELDS, CRITERIA_TYPE, EMPLOYMENT_TYPE_HEADING, RAW_POSTING_FIELDS, string_struct
 
 OK_STATUS = 200
@@ -19,17 +19,13 @@ OK_STATUS = 200
 GONE_STATUSES = (404, 410)
 
 
-def _jobs(body):
-    return F.from_json(body, "jobs array<string>").getField("jobs")
-
-
 def page_reject_reason(pages: DataFrame):
     """Why an API page yields no postings, or null for a usable page."""
     body = F.col("body")
     return (
         F.when(F.col("http_status") != F.lit(OK_STATUS), F.concat(F.lit("http_"), F.col("http_status").cast("string")))
         .when(body.isNull(), F.lit("empty"))
-        .otherwise(F.coalesce(payload_reason(body), F.when(_jobs(body).isNull(), F.lit("no_jobs_array"))))
+        .otherwise(F.coalesce(payload_reason(body), F.when(F.from_json(body, "jobs array<string>")["jobs"].isNull(), F.lit("no_jobs_array"))))
     )
 
 
@@ -42,10 +38,11 @@ def explode_postings(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "page
     """One raw posting row per element of ``jobs`` of every usable page.
 
     Elements keep their position (element_no, from 0); the ten raw fields
-    are read by exact key, numbers and objects as their JSON text.
+    are read by exact key, numbers and objects as their JSON text. An element
+    that is no object has null in all of them.
     """
     usable = pages.where(page_reject_reason(pages).isNull())
-    elements = usable.select(*keep, F.posexplode(_jobs(F.col("body"))).alias("element_no", "element"))
+    elements = usable.select(*keep, F.posexplode(array_elements(F.col("body"), "jobs")).alias("element_no", "element"))
     decoded = elements.select(
         *keep,
         F.col("element_no").cast("int").alias("element_no"),

@@ -6,14 +6,16 @@ import subprocess
 import sys
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobflow.functions.answers import answer_message, answer_recipient, format_answer
 from jobflow.functions.dates import utc_day
 from jobflow.functions.html import criteria_pairs
 from jobflow.functions.ids import is_valid_user_id
 from jobflow.functions.patterns import term_matches
-from jobflow.functions.payload import payload_reason
+from jobflow.functions.payload import decode_object, payload_reason
 from jobflow.functions.records import KEY_HIGH, KEY_LOW, encode_json, partition_key, to_bytes
+from jobflow.operators.pages import explode_postings
 
 
 def test_payload_reasons(spark):
@@ -42,6 +44,24 @@ def test_payload_reasons(spark):
     assert got == ["empty", None, "not_object", "not_object", "not_object", "not_object", "malformed", "malformed", None, *["malformed"] * 8, None]
 
 
+def test_numbers_keep_their_text(spark):
+    text = """{"a": 1.50, "b": "x 1.5, 2.0 \\" 3.1", "c": {"d": [1.10, 2, -0, 1e5, {"e": "{1.0}"}]}, "n": 12345678901234567890.123, "i": 5, "t": " 7.0 "}"""
+    names = T.StructType([T.StructField(name, T.LongType() if name == "i" else T.StringType()) for name in "abcnitz"])
+    long_text = json.dumps({"a": "\n1.0" * 100_000, "b": 2})
+    rows = spark.createDataFrame([(text,), (long_text,), ("{}",), (None,)], "text string").select(decode_object(F.col("text"), names).alias("found")).collect()
+    expected = ("1.50", 'x 1.5, 2.0 " 3.1', '{"d":[1.10,2,-0,1e5,{"e":"{1.0}"}]}', "12345678901234567890.123", 5, " 7.0 ", None)
+    assert tuple(rows[0]["found"]) == expected
+    assert tuple(rows[1]["found"]) == ("\n1.0" * 100_000, "2", None, None, None, None, None)
+    assert tuple(rows[2]["found"]) == (None,) * 7 and rows[3]["found"] is None
+
+
+def test_only_objects_are_postings(spark):
+    body = """{"jobs": [{"title": 1.50}, "{\\"title\\": 1}", " \\n{\\"title\\": 2}", 5.0, null, [{"title": 3}], {"title": "{4.0}", "city": {"x": ["{", 2.0]}}]}"""
+    pages = spark.createDataFrame([(1, 0, 200, body)], "page_id long, page_no int, http_status int, body string")
+    rows = explode_postings(pages).orderBy("element_no").select("title", "city").collect()
+    assert [tuple(r) for r in rows] == [("1.50", None), *[(None, None)] * 5, ("{4.0}", '{"x":["{",2.0]}')]
+
+
 def test_utc_day_does_not_follow_the_session_time_zone(spark):
     moments = spark.createDataFrame([(-1,), (0,), (86_399_999_999,), (86_400_000_000,), (None,)], "micros bigint")
     days = moments.select(utc_day(F.timestamp_micros("micros")).cast("string"))
