@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobflow.config import run_dir
+from jobflow.operators.posting_index import extend_index, triple_counts
 from jobflow.operators.search import search_postings
 from jobflow.schemas import LAKE_COLUMNS
 from jobflow.sources.tables import read_table
@@ -73,3 +75,22 @@ JOIN (SELECT detail_url, max(ingest_date) AS d FROM lake_postings
   ON l.detail_url = m.detail_url AND l.ingest_date = m.d
 """
 
+
+def index_postings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Index the lake's descriptions by their triples of characters, each day by
+    itself, and count each day's postings that hold each triple.
+
+    With the ``folder`` of an earlier run, only new and changed days are indexed.
+    ``operators.posting_index.match_indexed`` searches it.
+    """
+    lake = read_table(spark, root, "lake_postings")
+    return triple_counts(extend_index(lake, folder or run_dir(spark, "posting-index")))
+
+
+INDEX_POSTINGS_SQL = """
+WITH p AS (
+  SELECT row_number() OVER () AS id, ingest_date, lower(description) AS t
+  FROM (SELECT DISTINCT * FROM lake_postings WHERE description IS NOT NULL)),
+t AS (SELECT DISTINCT id, ingest_date, substr(t, i, 3) AS triple FROM (SELECT *, unnest(range(1, length(t) - 1)) AS i FROM p))
+SELECT ingest_date, triple, count(*) AS postings FROM t GROUP BY ALL
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import itertools
 import math
@@ -11,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobflow.config import run_dir, shared_dir
+from jobflow.operators.joins import broadcast_if_small
 from jobflow.plans.search import search_lake
 from jobflow.schemas import LAKE_COLUMNS, LAKE_SCHEMA
-from jobflow.sinks.catalog import DATABASE, ensure_database, refresh_lake, register_lake
+from jobflow.sinks.catalog import DATABASE, day_digests, day_folders, ensure_database, register_lake, replace_days, switch_days
 from jobflow.sinks.export import export_csv, read_export
 from jobflow.sinks.lake import write_lake
 from jobflow.sources.tables import read_table
@@ -41,9 +43,9 @@ def register_lake_table(spark: SparkSession, root: str, database: str = DATABASE
 
     Each source folder gets its own lake table (named from a digest of the
     path unless ``table`` is given). The database and the table are created
-    only when missing. A rerun adds the rows that the source has gained since
-    to the lake, comparing rows only on days whose row counts differ;
-    rows that the source has lost stay in the lake.
+    only when missing. A rerun replaces the days whose rows the source has
+    changed since, adds new ones and takes out those it has lost; other days
+    keep their files.
     """
     table = table or "lake_" + hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
     lake_dir = f"{shared_dir(spark)}/jobflow/lakes/{table}"
@@ -52,12 +54,12 @@ def register_lake_table(spark: SparkSession, root: str, database: str = DATABASE
     if not spark.catalog.tableExists(f"{database}.{table}"):
         write_lake(source.limit(0), lake_dir)  # the folder has to exist
     name = register_lake(spark, database, table, lake_dir, LAKE_SCHEMA)
-    stored = spark.table(name).select(source.columns)
-    there, here = ({r["ingest_date"]: r["count"] for r in rows.groupBy("ingest_date").count().collect()} for rows in (source, stored))
-    new, grown = _on_days([day for day in there if day not in here]), _on_days([day for day in there if there[day] > here.get(day, there[day])])
-    if there != here:
-        write_lake(source.where(new).unionByName(source.where(grown).exceptAll(stored.where(grown))), lake_dir)
-        refresh_lake(spark, database, table)
+    there, here = day_digests(source), day_digests(spark.table(name))
+    changed = [day for day in there if there[day] != here.get(day)]
+    if changed:
+        replace_days(spark, name, source.where(_on_days(changed)), run_dir(spark, f"lakes/{table}-days"))
+    for day in here.keys() - there.keys():
+        spark.sql(f"ALTER TABLE {name} DROP PARTITION (ingest_date = DATE'{day}')")
     return partition_counts(spark, name)
 
 
@@ -74,56 +76,90 @@ def export_results_csv(spark: SparkSession, root: str, query_id: str | None = No
     return read_export(spark, path, result.schema)
 
 
-def _lake_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines (``value``) of a JSON-lines lake by ingest_date, blank ones left out."""
-    return spark.read.text(path).where(F.trim("value") != "")
+def correct_lake_countries(spark: SparkSession, table: str, countries: DataFrame) -> DataFrame:
+    """Give the rows of a lake table the country names that ``countries`` (code,
+    name) has for their codes, while searches go on.
+
+    Codes are compared exactly; rows with another code or none keep their name.
+    Only days in which a name changes are replaced, each as a whole. Returns the
+    table's rows per day, code and name afterwards, and whether the day was replaced.
+    """
+    names = countries.select(F.col("code").alias("country_code"), F.struct("name").alias("renamed"))
+    lake = spark.table(table).join(broadcast_if_small(names), "country_code", "left")
+    name = F.when(F.col("renamed").isNotNull(), F.col("renamed.name")).otherwise(F.col("country_name"))
+    changed = [row[0] for row in lake.where(~name.eqNullSafe(F.col("country_name"))).select("ingest_date").distinct().collect()]
+    if changed:
+        corrected = lake.where(_on_days(changed)).withColumn("country_name", name).select(*LAKE_COLUMNS, "ingest_date")
+        replace_days(spark, table, corrected, run_dir(spark, "corrected-days"))
+    groups = spark.table(table).groupBy("ingest_date", "country_code", "country_name").agg(F.count(F.lit(1)).alias("row_count"))
+    return groups.withColumn("replaced", _on_days(changed))
+
+
+def _lake_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The lines (``value``) of JSON-lines day folders, blank ones left out."""
+    lines = spark.read.text(folders).select("value", _day_of_file())
+    return lines.where(F.trim("value") != "")
 
 
-def _line_digests(spark: SparkSession, path: str) -> dict:
+def _day_of_file() -> Column:
+    return F.regexp_extract("_metadata.file_path", "/ingest_date=([^/]+)/[^/]*$", 1).cast("date").alias("ingest_date")
+
+
+def _line_digests(spark: SparkSession, folders: list[str]) -> dict:
     """Per day, how many lines there are and the sum of their hashes, in any order."""
     hashes = F.sum(F.xxhash64("value").cast("decimal(20,0)")).alias("hashes")
-    days = _lake_lines(spark, path).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("rows"), hashes)
+    days = _lake_lines(spark, folders).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("rows"), hashes)
     return {day["ingest_date"]: (day["rows"], day["hashes"]) for day in days.collect()}
 
 
-def _day_files(spark: SparkSession, path: str) -> dict:
+def _day_files(spark: SparkSession, folders: list[str]) -> dict:
     """Per day, the number of its files and their total size. No content is read."""
-    files = spark.read.format("binaryFile").load(path).groupBy("ingest_date")
+    files = spark.read.format("binaryFile").load(folders).select("length", _day_of_file()).groupBy("ingest_date")
     days = files.agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
     return {day["ingest_date"]: (day["files"], day["bytes"]) for day in days.collect()}
 
 
-def compact_lake(spark: SparkSession, path: str, out: str | None = None, file_bytes: int = COMPACT_FILE_BYTES) -> DataFrame:
-    """Merge the small files of each day of the JSON-lines lake in ``path``.
+def compact_lake(spark: SparkSession, table: str, file_bytes: int = COMPACT_FILE_BYTES) -> DataFrame:
+    """Merge the small files of each day of a lake table stored as JSON lines.
 
-    The compacted lake is written to ``out``, a new folder, line by line as
-    it was, and compared with the old one before this returns. Readers move to
-    ``out`` then. The old files are never touched, so they stay readable if the
-    run fails; whoever owns them removes them. Returns each day's row count
-    and its number of files before and after.
+    Days with more files than their size calls for are written anew, line by
+    line as they were, and compared with the old files. Only then does the
+    table turn to them, day by day. The old files are never touched: they stay
+    in use if the run fails, and queries that have begun can finish with them.
+    Whoever owns them removes them. Returns each day's row count and its number
+    of files before and after.
     """
-    out = out or run_dir(spark, "compact_lake")
-    before = _day_files(spark, path)
+    folders = day_folders(spark, table)
+    before = _day_files(spark, folders)
+    wanted = {day: min(files, max(1, math.ceil(size / file_bytes))) for day, (files, size) in before.items()}
+    scattered = {day: files for day, files in wanted.items() if files < before[day][0]}
+    if scattered:
+        old = [folder for folder in folders if dt.date.fromisoformat(folder.rpartition("=")[2]) in scattered]
+        new = run_dir(spark, "compacted-days")
+        _merge_lines(spark, old, scattered, new)
+        written = [f"{new}/ingest_date={day}" for day in scattered]
+        if _line_digests(spark, written) != _line_digests(spark, old):
+            raise RuntimeError(f"the merged files in {new} differ from the old ones, which {table} goes on using")
+        switch_days(spark, table, new, sorted(scattered))
+    after = _day_files(spark, day_folders(spark, table))
+    counts = spark.createDataFrame([(day, before[day][0], after[day][0]) for day in before], "ingest_date date, files_before long, files_after long")
+    return partition_counts(spark, table).join(F.broadcast(counts), "ingest_date").select("ingest_date", "row_count", "files_before", "files_after")
+
+
+def _merge_lines(spark: SparkSession, folders: list[str], wanted: dict, out: str) -> None:
+    """Write the lines of each day to so many files below ``out``."""
     blocks: list[dict] = [{}]
-    for day, (files, size) in before.items():
-        wanted = min(files, max(1, math.ceil(size / file_bytes)))
-        if blocks[-1] and sum(blocks[-1].values()) + wanted > FILES_PER_SHUFFLE:
+    for day, files in wanted.items():
+        if blocks[-1] and sum(blocks[-1].values()) + files > FILES_PER_SHUFFLE:
             blocks.append({})
-        blocks[-1][day] = wanted
+        blocks[-1][day] = files
     for block in blocks:
         ends = list(itertools.accumulate(block.values()))
         layout = [(day, end - files, files) for (day, files), end in zip(block.items(), ends)]
         layout = spark.createDataFrame(layout, "day date, first_file long, files long")
-        lines = _lake_lines(spark, path).where(_on_days(list(block))).withColumn("line", F.monotonically_increasing_id())
-        placed = lines.join(F.broadcast(layout), F.col("ingest_date").eqNullSafe(F.col("day")))
+        lines = _lake_lines(spark, folders).where(_on_days(list(block))).withColumn("line", F.monotonically_increasing_id())
+        placed = lines.join(F.broadcast(layout), F.col("ingest_date") == F.col("day"))
         # Every file is one task's, and a day's lines are dealt out evenly to its files.
         file = (F.col("first_file") + F.col("line") % F.col("files")).cast("int")
         merged = placed.repartitionById(ends[-1], file).select("value", "ingest_date")
         merged.write.mode("append").partitionBy("ingest_date").text(out)
-
-    stored = _line_digests(spark, out)
-    if stored != _line_digests(spark, path):
-        raise RuntimeError(f"the compacted lake in {out} differs from {path}; keep using the old files")
-    after = _day_files(spark, out)
-    days = [(day, rows, before[day][0], after[day][0]) for day, (rows, _) in stored.items()]
-    return spark.createDataFrame(days, "ingest_date date, row_count long, files_before long, files_after long")

@@ -11,10 +11,7 @@ from jobflow.operators.curation import posting_date, restore_countries
 from jobflow.operators.pages import page_versions
 from jobflow.operators.relevance import rank_postings, related_words
 from jobflow.plans.erasure import erase_user_data
-from jobflow.plans.storage import compact_lake
 from jobflow.schemas import LAKE_COLUMNS, LAKE_SCHEMA
-from jobflow.sinks.lake import write_lake
-from jobflow.sources.lake import read_lake_json
 
 
 def test_posting_dates(spark):
@@ -57,23 +54,6 @@ def test_countries_restored_from_places(spark):
     assert found["a"] == ("Bland", "BB", "given") and len(found) == 6
 
 
-def test_compaction_keeps_every_row(spark):
-    first, second = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
-    texts = ["", "line\nbreak\r\n", "ünï  \\ \"quoted\"", None, None]
-    rows = [(t,) + (None,) * (len(LAKE_COLUMNS) - 1) + (day,) for t in texts for day in (first, second)]
-    rows += [("x" * 2000,) * len(LAKE_COLUMNS) + (second,)] * 40
-    lake = spark.createDataFrame(rows, LAKE_SCHEMA)
-    old, new, again = (run_dir(spark, "test-compaction") for _ in range(3))
-    write_lake(lake.repartition(7), old, fmt="json")
-    limit = 300_000
-    days = {r.ingest_date: r for r in compact_lake(spark, old, new, limit).collect()}
-    assert days[first].row_count == 5 and days[first].files_after == 1
-    assert days[second].row_count == 45 and days[second].files_after == 3 and days[second].files_before > 3
-    assert sorted(map(str, read_lake_json(spark, new).collect())) == sorted(map(str, lake.collect()))
-    for r in compact_lake(spark, new, again, limit).collect():
-        assert r.files_before == r.files_after == days[r.ingest_date].files_after and r.row_count == days[r.ingest_date].row_count
-
-
 def test_erasing_twice_erases_nothing_more(spark, sf01):
     out = run_dir(spark, "test-erasure")
     first = {r.table_name: r for r in erase_user_data(spark, sf01, out=out).collect()}

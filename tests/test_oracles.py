@@ -9,6 +9,7 @@ CASES = {
     "search_lake": (search.search_lake, search.SEARCH_LAKE_SQL),
     "search_by_date_range": (search.search_by_date_range, search.SEARCH_BY_DATE_RANGE_SQL),
     "lake_latest_postings": (search.lake_latest_postings, search.LAKE_LATEST_POSTINGS_SQL),
+    "index_postings": (search.index_postings, search.INDEX_POSTINGS_SQL),
     "quarantine_feed_records": (feed.quarantine_feed_records, feed.QUARANTINE_FEED_RECORDS_SQL),
     "enrich_country": (feed.enrich_country_job, feed.ENRICH_COUNTRY_SQL),
     "country_join_misses": (feed.country_join_misses, feed.COUNTRY_JOIN_MISSES_SQL),

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from jobflow.config import run_dir
 from jobflow.operators import dialogue as dlg
 from jobflow.operators import pages as pg
 from jobflow.operators.postings import enrich_country
@@ -34,6 +35,13 @@ def test_stream_matches_sql(spark, data_dir, name, tables):
     assert_same_rows(job(spark, root), root, sql)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_answers_through_an_index_equal_those_from_the_lake(spark, data_dir, tables):
+    root = os.path.join(data_dir, tables)
+    answered = streams.answer_stream(spark, root, index_path=run_dir(spark, "test-index"))
+    assert assert_same_rows(answered, root, streams.ANSWER_STREAM_SQL)
+
+
 def _split_copy(spark, root, table, parts, folder):
     """Copy a table into ``parts`` files, written one after another in seq order,
     so a stream reading one file per trigger sees the rows in seq order."""
