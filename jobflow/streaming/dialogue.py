@@ -1,111 +1,69 @@
-"""Streaming request assembly with per-chat state kept in the checkpoint."""
+"""Streaming request assembly whose work is spread over tasks however busy a chat is.
 
-from __future__ import annotations
+A micro-batch is folded like a whole table: the parallel scan of
+``operators.dialogue`` combines its events block by block. What a chat did
+before is added as events too. An unfinished dialogue rests on at most three
+events, and these are all that is kept of a chat, with the last ``seq`` applied.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from jobflow.functions.ids import is_valid_user_id
-from jobflow.streaming.common import DEFAULT_INTERVAL, file_sink
-
-REQUEST_TYPE = T.StructType(
-    [
-        T.StructField("chat_id", T.LongType()),
-        T.StructField("completed_seq", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("employment_type", T.StringType()),
-    ]
-)
-
-STATE_TYPE = T.StructType(
-    [
-        T.StructField("step", T.IntegerType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("employment_type", T.StringType()),
-        T.StructField("last_seq", T.LongType()),
-    ]
-)
-
-_ANSWERS = ("description", "location", "employment_type")
-
-
-def _fold(key, chunks: Iterator[pd.DataFrame], state: GroupState, idle_timeout: int | str | None = None) -> Iterator[pd.DataFrame]:
-    """Apply one chat's new events in seq order; emit a row per completed request.
-
-    With ``idle_timeout``, a chat that sends nothing for that long has its
-    unfinished dialogue dropped; the last applied seq is kept, so replayed
-    old events still change nothing.
-    """
-    chat_id = key[0]
-    if state.hasTimedOut:
-        last_seq = state.get[-1]
-        state.update((0, "0", None, None, None, last_seq))
-        return
-    if state.exists:
-        step, user_id, description, location, employment_type, last_seq = state.get
-    else:
-        step, user_id, description, location, employment_type, last_seq = 0, "0", None, None, None, -1
-    answers = {"description": description, "location": location, "employment_type": employment_type}
-    events = pd.concat(list(chunks), ignore_index=True)
-    events = events[events["seq"] > last_seq].drop_duplicates("seq").sort_values("seq")
-    out = []
-    for seq, kind, text, id_valid in zip(events["seq"], events["kind"], events["text"], events["id_valid"]):
-        text = None if pd.isna(text) else text
-        if kind == "callback" and text == "cb_no":
-            step += 1
-        elif kind == "text" and text is not None:
-            if step == 0:
-                if id_valid:
-                    user_id, step = text, 1
-            else:
-                answers[_ANSWERS[step - 1]] = text
-                step += 1
-        if step == 4:
-            out.append((chat_id, int(seq), None, user_id, answers["description"], answers["location"], answers["employment_type"]))
-            step, user_id = 0, "0"
-            answers = {k: None for k in _ANSWERS}
-        last_seq = int(seq)
-    state.update((step, user_id, answers["description"], answers["location"], answers["employment_type"], last_seq))
-    if idle_timeout is not None and step > 0:
-        state.setTimeoutDuration(idle_timeout)
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in REQUEST_TYPE.fields])
-
-
-def assemble_stream(events: DataFrame, idle_timeout: int | str | None = None) -> DataFrame:
-    """Completed requests from a stream of chat events, state kept per chat.
-
-    Events whose seq is not above the last one applied for the chat are
-    ignored, so repeats and replays after a restart emit nothing twice.
-    State of unfinished dialogues is kept until they complete, unless
-    ``idle_timeout`` (milliseconds or a duration such as ``"30 minutes"``,
-    processing time) is given: then a dialogue left unfinished for that long
-    is abandoned and the chat starts over. Without it the stream gives the
-    same requests as the batch fold.
-    """
-    if idle_timeout is None:
-        fold, timeout = _fold, GroupStateTimeout.NoTimeout
-    else:
 
-        def fold(key, chunks, state):
-            return _fold(key, chunks, state, idle_timeout)
+from jobflow.operators.dialogue import completed_requests, step_events
+from jobflow.operators.joins import broadcast_if_small
+from jobflow.operators.scan import DEFAULT_BLOCK
+from jobflow.sinks.outbox import write_batch
+from jobflow.sinks.shared import write_shared
+from jobflow.sources.tables import path_exists
+from jobflow.streaming.common import DEFAULT_INTERVAL, with_trigger
+
+CHATS = "chat_id long, last_seq long, pending array<struct<seq:long,kind:string,text:string>>, saved_at timestamp"
+# Batches write the chats they changed; every so many batches one writes all chats.
+BATCHES_PER_SNAPSHOT = 16
+
 
-        timeout = GroupStateTimeout.ProcessingTimeTimeout
-    checked = events.select("chat_id", "seq", "kind", "text", F.coalesce(is_valid_user_id(F.col("text")), F.lit(False)).alias("id_valid"))
-    return checked.groupBy("chat_id").applyInPandasWithState(
-        fold, REQUEST_TYPE, STATE_TYPE, "append", timeout
-    )
+def read_chats(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """What is kept of each chat from the batches before ``batch_id``, if there are any."""
+    last = batch_id - 1
+    folders = [f"{folder}/batch_id={i}" for i in range(last - last % BATCHES_PER_SNAPSHOT, batch_id)] if batch_id else []
+    folders = [path for path in folders if path_exists(spark, path)]
+    if not folders:
+        return None
+    kept = spark.read.schema(CHATS).option("basePath", folder).parquet(*folders)
+    return kept.groupBy("chat_id").agg(F.max_by(F.struct("last_seq", "pending", "saved_at"), "batch_id").alias("kept")).select("chat_id", "kept.*")
+
+
+def fold_batch(events: DataFrame, chats: DataFrame | None, block: int = DEFAULT_BLOCK) -> tuple[DataFrame, DataFrame]:
+    """The requests that a batch of events completes, and what to keep of its chats.
+
+    Events whose seq is not above the last one applied for their chat are
+    ignored, so repeats and replays complete nothing twice.
+    """
+    events = write_shared(events.select("chat_id", "seq", "kind", "text"), "chat-events")
+    new = moving = events
+    if chats is not None:
+        known = write_shared(chats.join(broadcast_if_small(events.select("chat_id").distinct()), "chat_id", "left_semi"), "chats-of-batch")
+        applied = events.join(broadcast_if_small(known.select("chat_id", "last_seq")), "chat_id", "left")
+        new = applied.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))).drop("last_seq")
+        moving = new.union(known.select("chat_id", F.inline("pending")))
+    stepped = write_shared(step_events(moving, block), "dialogue-steps")
+
+    advancing = stepped.where("next_step <> step").groupBy("chat_id", "dialogue")
+    dialogues = advancing.agg(F.max("completes").alias("complete"), F.collect_list(F.struct("seq", "kind", "text")).alias("pending"))
+    unfinished = dialogues.where(~F.col("complete")).select("chat_id", "pending")
+    last = new.groupBy("chat_id").agg(F.max("seq").alias("last_seq"))
+    kept = last.join(unfinished, "chat_id", "left").withColumn("saved_at", F.current_timestamp())
+    return completed_requests(stepped), kept.select("chat_id", "last_seq", F.coalesce("pending", F.array()).alias("pending"), "saved_at")
+
+
+def _idle_since(idle_timeout: int | str) -> Column:
+    """The moment before which a chat has been idle for too long."""
+    if isinstance(idle_timeout, int):
+        return F.current_timestamp() - F.make_dt_interval(secs=F.lit(idle_timeout / 1000))
+    return F.current_timestamp() - F.expr(f"INTERVAL {idle_timeout}")
 
 
 def start_assemble(
@@ -115,13 +73,34 @@ def start_assemble(
     available_now: bool = False,
     idle_timeout: int | str | None = None,
     interval: str = DEFAULT_INTERVAL,
+    block: int = DEFAULT_BLOCK,
 ) -> StreamingQuery:
-    """Append completed requests to files at ``path``.
-
-    An ``idle_timeout`` needs a long-running query: timeouts are checked in
-    batches that run without new data, so an ``availableNow`` query with
-    one would never finish.
+    """Write completed requests below ``path``, in one folder for each micro-batch.
+
+    A retried batch replaces its own folders, and what is kept of the chats lies
+    with the checkpoint, so a restart loses and repeats nothing. Unfinished
+    dialogues wait for their next event, unless ``idle_timeout`` (milliseconds
+    or a duration such as ``"30 minutes"``) is given: then a chat whose last
+    event was handled longer ago starts over. Without it the stream gives the
+    same requests as the batch fold. Idle time passes between batches, so an
+    ``availableNow`` query, which runs them all at once, can't have a timeout.
     """
     if available_now and idle_timeout is not None:
         raise ValueError("idle_timeout needs a processing-time trigger, not availableNow")
-    return file_sink(assemble_stream(events, idle_timeout), path, checkpoint, available_now, interval=interval)
+    folder = f"{checkpoint.rstrip('/')}/chats"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        chats = read_chats(batch.sparkSession, folder, batch_id)
+        current = chats
+        if chats is not None and idle_timeout is not None:
+            idle = F.col("saved_at") < _idle_since(idle_timeout)
+            current = chats.withColumn("pending", F.when(~idle, F.col("pending")).otherwise(F.array()))
+        requests, changed = fold_batch(batch, current, block)
+        write_batch(requests, path, batch_id)
+        if chats is not None and batch_id % BATCHES_PER_SNAPSHOT == 0:
+            changed = write_shared(changed, "changed-chats")
+            changed = changed.union(chats.join(broadcast_if_small(changed.select("chat_id")), "chat_id", "left_anti"))
+        write_batch(changed, folder, batch_id)
+
+    writer = events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, available_now, interval).start()

@@ -3,8 +3,10 @@
 import json
 import os
 import tempfile
+from collections import Counter
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from jobflow.config import run_dir
@@ -13,12 +15,16 @@ from jobflow.operators import pages as pg
 from jobflow.operators.postings import enrich_country
 from jobflow.plans import streams
 from jobflow.schemas import LAKE_COLUMNS
+from jobflow.sinks.outbox import write_batch
+from jobflow.sinks.shared import write_shared
 from jobflow.sources.tables import read_table
 from jobflow.streaming.common import drain
+from jobflow.streaming import dialogue
 from jobflow.streaming.dialogue import start_assemble
 from jobflow.streaming.ingest import start_ingest
 from jobflow.streaming.scrape import scrape_rows
 from tests.oracle import as_multiset, assert_same_rows
+from tests.test_dialogue import sequential_fold
 
 CASES = {
     "ingest_stream": (streams.ingest_stream, streams.INGEST_STREAM_SQL),
@@ -67,13 +73,13 @@ def test_assemble_stream_in_batches_and_restart(spark, data_dir, tables):
 
     one_batch = spark.readStream.schema(schema).parquet(path)
     drain(start_assemble(one_batch, f"{folder}/whole", f"{folder}/ck_whole", available_now=True))
-    assert as_multiset(spark.read.parquet(f"{folder}/whole").collect()) == expected
+    assert as_multiset(spark.read.parquet(f"{folder}/whole").drop("batch_id").collect()) == expected
 
     # Several micro-batches, then a restart from the checkpoint.
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
     for _ in range(2):
         drain(start_assemble(stream, f"{folder}/parts", f"{folder}/ck_parts", available_now=True))
-    got = as_multiset(spark.read.parquet(f"{folder}/parts").collect())
+    got = as_multiset(spark.read.parquet(f"{folder}/parts").drop("batch_id").collect())
     # Events of one chat split across batches in seq order give the same requests.
     assert got == expected
 
@@ -178,6 +184,30 @@ def test_dedupe_stream_drops_copies_within_the_watermark(spark, sf01):
     assert short.count() >= distinct.count()
 
 
+def test_a_busy_chat_is_folded_in_blocks_across_batches_and_snapshots(spark, monkeypatch):
+    """Made-up events: chat 1 sends two thirds of them, and dialogues span batches."""
+    import random
+
+    pick = random.Random(7)
+    kinds = [("text", "000000000"), ("text", "no number"), ("callback", "cb_no"), ("text", "driver"), ("sticker", None)]
+    rows = [(pick.choice([1, 1, 1, 1, 2, 3]), seq, *pick.choice(kinds)) for seq in range(600)]
+    monkeypatch.setattr(dialogue, "BATCHES_PER_SNAPSHOT", 3)
+    folder, got = tempfile.mkdtemp(prefix="jobflow-busy-"), []
+    for batch_id in range(8):
+        # Each batch also brings some events of the one before again.
+        batch = spark.createDataFrame(rows[max(0, batch_id * 75 - 20) : batch_id * 75 + 75], "chat_id long, seq long, kind string, text string")
+        known = dialogue.read_chats(spark, folder, batch_id)
+        requests, changed = dialogue.fold_batch(batch, known, block=4)
+        got += [tuple(r) for r in requests.collect()]
+        changed = write_shared(changed, "test-chats")
+        if batch_id and batch_id % 3 == 0:
+            changed = changed.union(known.join(changed, "chat_id", "left_anti"))
+        write_batch(changed, folder, batch_id)
+        assert changed.agg(F.max(F.size("pending"))).first()[0] <= 3
+    expected, _, _ = sequential_fold([Row(chat_id=c, seq=s, kind=k, text=t) for c, s, k, t in rows])
+    assert Counter(got) == Counter(expected) and len(got) > 50
+
+
 @pytest.mark.parametrize("idle_timeout", [None, 1])
 def test_assemble_stream_idle_timeout_drops_unfinished_dialogues(spark, idle_timeout):
     import datetime as dt
@@ -208,7 +238,7 @@ def test_assemble_stream_idle_timeout_drops_unfinished_dialogues(spark, idle_tim
             time.sleep(0.5)
     finally:
         query.stop()
-    got = [tuple(r) for r in spark.read.parquet(f"{folder}/out").collect()]
+    got = [tuple(r) for r in spark.read.parquet(f"{folder}/out").drop("batch_id").collect()]
     if idle_timeout is None:
         assert got == [(1, 7, None, "000000000", "forklift", "Port Av", "Full-time")]
     else:
