@@ -8,8 +8,9 @@ events, and these are all that is kept of a chat, with the last ``seq`` applied.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from jobflow.operators.dialogue import completed_requests, step_events
@@ -17,23 +18,18 @@ from jobflow.operators.joins import broadcast_if_small
 from jobflow.operators.scan import DEFAULT_BLOCK
 from jobflow.sinks.outbox import write_batch
 from jobflow.sinks.shared import write_shared
-from jobflow.sources.tables import path_exists
 from jobflow.streaming.common import DEFAULT_INTERVAL, with_trigger
+from jobflow.streaming.state_log import read_state, write_state
 
-CHATS = "chat_id long, last_seq long, pending array<struct<seq:long,kind:string,text:string>>, saved_at timestamp"
-# Batches write the chats they changed; every so many batches one writes all chats.
-BATCHES_PER_SNAPSHOT = 16
-
-
-def read_chats(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """What is kept of each chat from the batches before ``batch_id``, if there are any."""
-    last = batch_id - 1
-    folders = [f"{folder}/batch_id={i}" for i in range(last - last % BATCHES_PER_SNAPSHOT, batch_id)] if batch_id else []
-    folders = [path for path in folders if path_exists(spark, path)]
-    if not folders:
-        return None
-    kept = spark.read.schema(CHATS).option("basePath", folder).parquet(*folders)
-    return kept.groupBy("chat_id").agg(F.max_by(F.struct("last_seq", "pending", "saved_at"), "batch_id").alias("kept")).select("chat_id", "kept.*")
+# What is kept of a chat.
+CHATS = T.StructType(
+    [
+        T.StructField("chat_id", T.LongType()),
+        T.StructField("last_seq", T.LongType()),
+        T.StructField("pending", T.ArrayType(T.StructType([T.StructField("seq", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("text", T.StringType())]))),
+        T.StructField("saved_at", T.TimestampType()),
+    ]
+)
 
 
 def fold_batch(events: DataFrame, chats: DataFrame | None, block: int = DEFAULT_BLOCK) -> tuple[DataFrame, DataFrame]:
@@ -90,17 +86,14 @@ def start_assemble(
     folder = f"{checkpoint.rstrip('/')}/chats"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        chats = read_chats(batch.sparkSession, folder, batch_id)
+        chats = read_state(batch.sparkSession, folder, CHATS, "chat_id", batch_id)
         current = chats
         if chats is not None and idle_timeout is not None:
             idle = F.col("saved_at") < _idle_since(idle_timeout)
             current = chats.withColumn("pending", F.when(~idle, F.col("pending")).otherwise(F.array()))
         requests, changed = fold_batch(batch, current, block)
         write_batch(requests, path, batch_id)
-        if chats is not None and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            changed = write_shared(changed, "changed-chats")
-            changed = changed.union(chats.join(broadcast_if_small(changed.select("chat_id")), "chat_id", "left_anti"))
-        write_batch(changed, folder, batch_id)
+        write_state(changed, chats, folder, "chat_id", batch_id)
 
     writer = events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now, interval).start()

@@ -15,14 +15,13 @@ from jobflow.operators import pages as pg
 from jobflow.operators.postings import enrich_country
 from jobflow.plans import streams
 from jobflow.schemas import LAKE_COLUMNS
-from jobflow.sinks.outbox import write_batch
-from jobflow.sinks.shared import write_shared
 from jobflow.sources.tables import read_table
 from jobflow.streaming.common import drain
-from jobflow.streaming import dialogue
+from jobflow.streaming import dialogue, state_log
 from jobflow.streaming.dialogue import start_assemble
 from jobflow.streaming.ingest import start_ingest
 from jobflow.streaming.scrape import scrape_rows
+from jobflow.streaming.state_log import read_state, write_state
 from tests.oracle import as_multiset, assert_same_rows
 from tests.test_dialogue import sequential_fold
 
@@ -191,18 +190,16 @@ def test_a_busy_chat_is_folded_in_blocks_across_batches_and_snapshots(spark, mon
     pick = random.Random(7)
     kinds = [("text", "000000000"), ("text", "no number"), ("callback", "cb_no"), ("text", "driver"), ("sticker", None)]
     rows = [(pick.choice([1, 1, 1, 1, 2, 3]), seq, *pick.choice(kinds)) for seq in range(600)]
-    monkeypatch.setattr(dialogue, "BATCHES_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(state_log, "BATCHES_PER_SNAPSHOT", 3)
     folder, got = tempfile.mkdtemp(prefix="jobflow-busy-"), []
     for batch_id in range(8):
         # Each batch also brings some events of the one before again.
         batch = spark.createDataFrame(rows[max(0, batch_id * 75 - 20) : batch_id * 75 + 75], "chat_id long, seq long, kind string, text string")
-        known = dialogue.read_chats(spark, folder, batch_id)
+        known = read_state(spark, folder, dialogue.CHATS, "chat_id", batch_id)
         requests, changed = dialogue.fold_batch(batch, known, block=4)
         got += [tuple(r) for r in requests.collect()]
-        changed = write_shared(changed, "test-chats")
-        if batch_id and batch_id % 3 == 0:
-            changed = changed.union(known.join(changed, "chat_id", "left_anti"))
-        write_batch(changed, folder, batch_id)
+        write_state(changed, known, folder, "chat_id", batch_id)
+        changed = read_state(spark, folder, dialogue.CHATS, "chat_id", batch_id + 1)
         assert changed.agg(F.max(F.size("pending"))).first()[0] <= 3
     expected, _, _ = sequential_fold([Row(chat_id=c, seq=s, kind=k, text=t) for c, s, k, t in rows])
     assert Counter(got) == Counter(expected) and len(got) > 50
