@@ -11,7 +11,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobflow.config import run_dir
 from jobflow.llm import bpe, language_id, language_model, line_quality, mixing, piece_bpe, secret_scan, simhash, toxicity
 from jobflow.sinks.shared import write_shared
 from jobflow.sources.tables import read_table
@@ -96,7 +95,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts of the basic kinds and all spans."""
-    found = secret_scan.scan_documents(read_table(spark, root, "documents"), run_dir(spark, "secret-ledger"))
+    found = secret_scan.scan_documents(read_table(spark, root, "documents"), secret_scan.ledger_dir(spark))
     basic = F.filter("findings", lambda f: f["kind"].isin(secret_scan.BASE_KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))), ",")
     kinds = F.transform("findings", lambda f: f["kind"])

@@ -12,18 +12,20 @@ import hashlib
 import re
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from jobflow.sinks.shared import write_shared
+from jobflow.config import run_dir
 from jobflow.operators.joins import broadcast_if_small
+from jobflow.sinks.shared import write_shared
 
 # kind, pattern, flags, the group whose length counts and its least length,
 # and lower-case strings of which a text must hold one (none: always tried).
 # Matches are found from left to right without overlap; short ones are dropped.
 # A private key reaches to its end marker, whatever stands between (header lines,
-# escaped line ends, quotes), but not past another marker.
+# escaped line ends, quotes), but not past another marker. A signed token starts
+# where no character of one stands before it, so long runs are tried only once.
 RULES = [
     ("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I, 2, 6, ["passw", "secret", "token", "apikey", "api_key"]),
     ("access", r"AKIA[A-Z0-9]+", 0, 0, 20, ["akia"]),
@@ -32,7 +34,7 @@ RULES = [
     ("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 0, 0, ["ghp_", "gho_", "ghu_", "ghs_", "ghr_"]),
     ("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 0, 0, ["xox"]),
     ("web_key", r"AIza[A-Za-z0-9_-]{35}", 0, 0, 0, ["aiza"]),
-    ("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 0, 0, ["eyj"]),
+    ("signed_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}", 0, 0, 0, ["eyj"]),
 ]
 BASE_KINDS = ["assign", "access", "hex"]
 RULES_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]
@@ -92,12 +94,26 @@ def scan_new(docs: DataFrame, ledger: str, text_col: str = "text") -> DataFrame:
     return _read_ledger(docs, ledger).dropDuplicates(["blob"])
 
 
+def ledger_dir(spark: SparkSession) -> str:
+    """The folder named by the session's setting ``jobflow.secrets.ledger``, which
+    later runs go on with, or a fresh one for this run."""
+    return spark.conf.get("jobflow.secrets.ledger", None) or run_dir(spark, "secret-ledger")
+
+
+def contents_with_secrets(docs: DataFrame, ledger: str, text_col: str = "text") -> DataFrame:
+    """(blob, findings) of the contents that hold secrets, stored. ``ledger`` may
+    also know other contents than those of ``docs``."""
+    return write_shared(scan_new(docs, ledger, text_col).where(F.size("findings") > 0).select("blob", "findings"), "secrets")
+
+
 def scan_documents(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, findings) for every row of ``docs``: each version of each
     document, repeated ids and rows included. Other columns are not read."""
     versions = docs.select(F.col(f"`{id_col}`").alias("doc_id"), content_address(F.col(f"`{text_col}`")).alias("blob"))
     versions = write_shared(versions, "document-versions")
-    return versions.join(scan_new(docs, ledger, text_col), "blob").select("doc_id", "findings")
+    # Most contents have no findings and need no partner, however often they are copied.
+    found = versions.join(broadcast_if_small(contents_with_secrets(docs, ledger, text_col)), "blob", "left")
+    return found.select("doc_id", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))
 
 
 def mask_spans(text: Column | str, findings: Column | str, mask: str = "[SECRET]") -> Column:

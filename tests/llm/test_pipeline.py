@@ -48,6 +48,33 @@ def test_secrets_are_masked(spark, sf001, docs):
     assert len(masked) == 1 and "hunter2222" not in masked[0]["text"] and masked[0]["n_chars"] == len(masked[0]["text"])
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mask_secrets])
+def test_stages_do_not_depend_on_how_files_are_split(spark, sf001, tmp_path, stage):
+    """Made-up texts, a third of them with a credential and a third of them copies,
+    read again with another number of cores before the result is computed."""
+    words = [f"word{i}" for i in range(900)]
+    pick = random.Random(3)
+    texts = [" ".join(pick.choices(words, k=40)) for _ in range(200)]
+    rows = [(i, texts[i % 200] + (f" password = hunter{i % 200:04}" if i % 3 == 0 else "")) for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(24).write.parquet(f"{tmp_path}/docs")
+    before = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    try:
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+        found = stage(spark, spark.read.parquet(f"{tmp_path}/docs"), sf001)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "11")
+        kept = [r["text"] for r in found.collect()]
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+        if before:
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", before)
+    if stage is corpus_pipeline.mask_secrets:
+        # The key of the pair belongs to the found span.
+        assert sorted(kept) == sorted(text.partition("password")[0] + "[SECRET]" if "password" in text else text for _, text in rows)
+    else:
+        assert {" ".join(text.split()[:40]) for text in kept} == set(texts)
+        assert len(kept) < 600 and len(kept) == len(set(kept))
+
+
 def test_mixing_meets_targets_without_ids(spark, sf001):
     """Sources of one size whose ids are all null or all the same, weighted 5 to 2 to 1."""
     rows = [(None if source == "c" else 7, f"{source} text {i}", source) for source in "abc" for i in range(400)]

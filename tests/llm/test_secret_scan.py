@@ -6,10 +6,11 @@ All credentials here are made up.
 import random
 import re
 import string
+import time
 
 from pyspark.sql import functions as F
 
-from jobflow.llm.secret_scan import RULES_VERSION, mask_spans, scan_documents, secrets_in
+from jobflow.llm.secret_scan import RULES_VERSION, ledger_dir, mask_spans, scan_documents, secrets_in
 
 KEY = "AKIA" + "Q7" * 8
 HEX = "0123456789abcdef" * 2
@@ -65,3 +66,22 @@ def test_whole_private_keys_are_masked(spark):
     found = [r[0] for r in table.select(mask_spans("text", secrets_in("text"))).collect()]
     assert found[:-1] == ['{"key": "[SECRET]"} after'] * len(keys) + ["[SECRET] alone [SECRET] and [SECRET]"]
     assert found[-1] == "[SECRET] " * 20_000 + "x-" * 200_000
+
+
+def test_long_runs_of_token_starts_take_linear_time(spark):
+    """10 MB of starts of a signed token, then a whole one; both are made up."""
+    token = "eyJhbGciOiJI.eyJzdWIiOiIx.c2lnbmF0dXJl"
+    table = spark.createDataFrame([("eyJabcdefgh" * 950_000 + " " + token,), (f"Bearer {token}",)], "text string")
+    began = time.monotonic()
+    found = [[(s["kind"], s["end"] - s["start"]) for s in r[0]] for r in table.select(secrets_in("text")).collect()]
+    assert found == [[("signed_token", len(token))]] * 2
+    assert time.monotonic() - began < 60
+
+
+def test_a_lasting_ledger_is_named_by_the_session(spark, tmp_path):
+    assert ledger_dir(spark) != ledger_dir(spark)
+    spark.conf.set("jobflow.secrets.ledger", str(tmp_path))
+    try:
+        assert ledger_dir(spark) == str(tmp_path)
+    finally:
+        spark.conf.unset("jobflow.secrets.ledger")
