@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, tables folder) and reads what the stage before
 it wrote. All but the last return the columns of ``docs``, whatever they are;
 ``doc_id``, ``text`` and ``source`` are used. Ids may be null or repeated:
-stages that look documents up again number the rows of the stored table.
+stages that look documents up again store them with numbers or go by their text.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobflow.config import run_dir
 from jobflow.llm import bpe, jobs, mixing, secret_scan, simhash, toxicity
 from jobflow.operators.joins import broadcast_if_small
 from jobflow.sinks.shared import write_shared
@@ -32,7 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first stored document of each near-duplicate class. Texts without
     a word form one class."""
-    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    # Stored with their numbers, since a second reading may number rows in another way.
+    numbered = write_shared(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
     classes = simhash.near_duplicates(numbered, id_col=ROW, shingle_words=3, max_bits=2)
     copies = write_shared(classes.where("doc_id != component_id").select(F.col("doc_id").alias(ROW)), "copies")
     return numbered.join(broadcast_if_small(copies), ROW, "left_anti").select(*_names(docs))
@@ -41,10 +41,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mask in place of every secret in their texts;
     ``n_chars`` follows the text."""
-    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
-    found = secret_scan.scan_documents(numbered, run_dir(spark, "secret-ledger"), id_col=ROW).where(F.size("findings") > 0)
-    found = write_shared(found.select(F.col("doc_id").alias(ROW), F.col("findings").alias("_findings")), "secrets")
-    masked = numbered.join(broadcast_if_small(found), ROW, "left").withColumn("text", secret_scan.mask_spans("text", "_findings"))
+    found = secret_scan.contents_with_secrets(docs, secret_scan.ledger_dir(spark)).toDF(ROW, "_findings")
+    addressed = docs.withColumn(ROW, secret_scan.content_address("text"))
+    masked = addressed.join(broadcast_if_small(found), ROW, "left").withColumn("text", secret_scan.mask_spans("text", "_findings"))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         masked = masked.withColumn("n_chars", F.when(F.col("_findings").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(kind)))
