@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobflow.functions.html import criterion, extract_criteria, merge_criteria
 from jobflow.functions.payload import array_elements, decode_object, payload_reason
+from jobflow.operators.joins import broadcast_if_small
 from jobflow.schemas import CLEAN_POSTING_FIELDS, CRITERIA_TYPE, EMPLOYMENT_TYPE_HEADING, RAW_POSTING_FIELDS, string_struct
 
 OK_STATUS = 200
@@ -115,3 +116,25 @@ def page_versions(detail_pages: DataFrame) -> DataFrame:
         F.lead("valid_from").over(Window.partitionBy("url").orderBy("version")).alias("valid_to"),
         "fetches",
     )
+
+
+def criteria_as_seen(postings: DataFrame, versions: DataFrame) -> DataFrame:
+    """``postings`` with the version of their page that was valid at ``arrival_ts``.
+
+    ``versions`` are those of ``page_versions``. A posting that arrived before its
+    page's first version takes that one, with ``fetched_later`` true. A url's
+    versions are looked up together, so postings aren't multiplied by them.
+    """
+    fields = ["valid_from", "version", "status", "employment_type", "criteria"]
+    pages = versions.groupBy("url").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("versions"))
+    joined = postings.join(broadcast_if_small(pages), postings["detail_url"] == pages["url"], "left").drop("url")
+    earlier = F.filter("versions", lambda v: v["valid_from"] <= F.col("arrival_ts"))
+    seen = joined.withColumn("seen", F.coalesce(F.get(earlier, F.size(earlier) - 1), F.get("versions", F.lit(0)))).drop("versions")
+    return seen.select(
+        *postings.columns,
+        "seen.version",
+        "seen.status",
+        "seen.employment_type",
+        F.coalesce("seen.criteria", F.array().cast(CRITERIA_TYPE)).alias("criteria"),
+        (F.col("seen.valid_from") > F.col("arrival_ts")).alias("fetched_later"),
+    )

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from jobflow.config import run_dir
 from jobflow.functions.text import search_key
 from jobflow.operators import classify
+from jobflow.operators.reach import daily_reach, reach
 from jobflow.operators.requests import dedupe_requests
 from jobflow.operators.similarity import near_duplicates
 from jobflow.plans.requests import decoded_requests
-from jobflow.sources.tables import read_table
+from jobflow.sources.tables import path_exists, read_table
 
 log = logging.getLogger(__name__)
 
@@ -81,3 +82,22 @@ def infer_employment_type(spark: SparkSession, root: str) -> DataFrame:
     spark.createDataFrame([(json.dumps(report),)], "report string").write.text(f"{folder}/report")
     log.info("employment type model: %s (saved to %s)", report, folder)
     return classify.predict(model, unlabelled)
+
+
+def active_postings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Distinct postings advertised in the 7, 30 and 90 days up to each day, in all
+    and by country, within 5 %.
+
+    The summaries of each lake day are stored below ``out``, one folder for each.
+    With the folder of an earlier run only days without one are read, and
+    periods are answered from the summaries alone.
+    """
+    folder = f"{out or run_dir(spark, 'active_postings')}/daily"
+    lake = read_table(spark, root, "lake_postings")
+    if path_exists(spark, folder):
+        known = [row[0] for row in spark.read.parquet(folder).select("ingest_date").distinct().collect()]
+        lake = lake.where(~F.col("ingest_date").isin(known))
+    daily_reach(lake).repartition("ingest_date").write.mode("append").partitionBy("ingest_date").parquet(folder)
+    daily = spark.read.schema("level string, country_code string, urls binary, ingest_date date").parquet(folder)
+    last_day = read_table(spark, root, "lake_postings").agg(F.max("ingest_date")).first()[0]
+    return reach(daily, last_day)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from jobflow.config import run_dir
 from jobflow.functions.dates import utc_day
+from jobflow.functions.fields import all_fields
 from jobflow.operators import pages as pg
 from jobflow.operators.postings import decode_postings, enrich_country, to_lake_rows, usable_records
 from jobflow.sinks.lake import PARTITION_COLUMN
 from jobflow.sinks.outbox import write_batch
 from jobflow.sources.tables import read_table
+from jobflow.streaming.ingest import record_rejects
 
 
 def raw_postings(spark: SparkSession, root: str) -> DataFrame:
@@ -85,6 +87,33 @@ def ingest_batch_end_to_end(spark: SparkSession, root: str, out: str | None = No
     return write_batch(to_lake_rows(enriched, ("page_id", "element_no")), f"{out}/lake", batch_id, (PARTITION_COLUMN,))
 
 
+def lake_with_all_fields(spark: SparkSession, root: str, out: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Raw feed records to lake rows that keep every field, and a list of all values.
+
+    Each lake row (``lake``, by ingestion day) has the posting as a variant
+    (``record``), in which any field can be queried by name and type, and its
+    innermost values with their exact text (``fields``). Unusable records go to
+    ``rejects`` with a reason. Returns one row for each record and value.
+    """
+    out = out or run_dir(spark, "lake_with_all_fields")
+    feed = read_table(spark, root, "feed_records")
+    raw = usable_records(feed, "raw")
+    urls = decode_postings(raw, ["detail_url"], keep=("seq", "arrival_ts", "data"))
+    found = pg.attach_criteria(urls, criteria_by_url(spark, root)).select("seq", "arrival_ts", all_fields(F.col("data"), F.col("criteria"), ("source", "location")).alias("all"))
+    rows = found.select("seq", utc_day("arrival_ts").alias(PARTITION_COLUMN), F.try_parse_json("all.record").alias("record"), "all.fields")
+    write_batch(record_rejects(feed, "raw"), f"{out}/rejects", batch_id)
+    stored = write_batch(rows, f"{out}/lake", batch_id, (PARTITION_COLUMN,))
+    return stored.select("seq", F.inline("fields"))
+
+
+def postings_as_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Raw feed postings with their page's criteria as they stood on arrival."""
+    feed = usable_records(read_table(spark, root, "feed_records"), "raw")
+    postings = decode_postings(feed, ["detail_url"], keep=("seq", "arrival_ts"))
+    seen = pg.criteria_as_seen(postings, posting_page_history(spark, root))
+    return seen.select("seq", "detail_url", "version", "status", "employment_type", "criteria", "fetched_later")
+
+
 def postings_without_page(spark: SparkSession, root: str) -> DataFrame:
     """Posting urls from the API and the raw feed that have no good detail page.
 
