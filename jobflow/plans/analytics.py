@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from jobflow.config import run_dir
 from jobflow.functions.text import search_key
-from jobflow.operators import classify
+from jobflow.operators import classify, reposts
 from jobflow.operators.reach import daily_reach, reach
 from jobflow.operators.requests import dedupe_requests
 from jobflow.operators.similarity import near_duplicates
 from jobflow.plans.requests import decoded_requests
+from jobflow.plans.search import lake_latest_postings
 from jobflow.sources.tables import path_exists, read_table
 
 log = logging.getLogger(__name__)
@@ -65,6 +66,11 @@ def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(lake)
 
 
+def group_reposts(spark: SparkSession, root: str) -> DataFrame:
+    """The urls under which each job is advertised, also by different companies."""
+    return reposts.group_reposts(lake_latest_postings(spark, root))
+
+
 def infer_employment_type(spark: SparkSession, root: str) -> DataFrame:
     """Predicted employment type for lake urls that never had one.
 
