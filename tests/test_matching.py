@@ -48,3 +48,14 @@ def test_much_searched_city_is_split(spark, monkeypatch):
     assert matches.rdd.getNumPartitions() == 10
     found = sorted((row["id"], row["p_detail_url"]) for row in matches.collect())
     assert found == sorted(itertools.product(range(10), [f"u{i}" for i in range(20)]))
+
+
+def test_counts_by_city_and_keyword(spark):
+    """Postings are counted per search; searches without matches or terms keep a 0."""
+    rows = [("Town", "sql", "Full"), ("Town", "SQL and java", "Full"), ("Old Town", "sql", "Part"), ("Lake", "java", "Part")]
+    lake = lake_of(spark, [{"detail_url": f"u{i}", "city": city, "description": text, "employment_type": kind} for i, (city, text, kind) in enumerate(rows)])
+    requests = spark.createDataFrame([("town", "sql"), ("town", "sql"), ("", "java"), ("lake", "sql"), (None, "sql")], "location string, description string")
+    counts = search.match_counts(requests, lake.union(lake)).collect()
+    assert sorted(map(tuple, counts), key=str) == sorted([("town", "sql", 3), ("town", "sql", 3), ("", "java", 2), ("lake", "sql", 0), (None, "sql", 0)], key=str)
+    by_type = search.match_counts(requests.distinct().where("description = 'sql' AND location = 'town'"), lake, by=("employment_type",)).collect()
+    assert sorted(map(tuple, by_type)) == [("town", "sql", "Full", 2), ("town", "sql", "Part", 1)]
