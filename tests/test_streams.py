@@ -15,6 +15,7 @@ from jobflow.operators import pages as pg
 from jobflow.operators.postings import enrich_country
 from jobflow.plans import streams
 from jobflow.schemas import LAKE_COLUMNS
+from jobflow.sinks.outbox import write_batch
 from jobflow.sources.tables import read_table
 from jobflow.streaming.common import drain
 from jobflow.streaming import dialogue, state_log
@@ -248,3 +249,12 @@ def test_idle_timeout_is_refused_with_available_now(spark):
     )
     with pytest.raises(ValueError):
         start_assemble(stream, "unused", "unused", available_now=True, idle_timeout=1000)
+
+
+def test_answers_that_repeat_postings_are_stored_small(spark):
+    folder = tempfile.mkdtemp(prefix="jobflow-batch-")
+    posting = F.concat(F.lit("@Forklift operator https://jobs.example/"), F.sha2(F.expr("string(id div 500)"), 256))
+    answers = spark.range(0, 50_000, 1, 1).select(F.concat(F.expr("string(id % 500 + 100000)"), posting).alias("answer"))
+    stored = write_batch(answers, folder, 0)
+    assert as_multiset(stored.collect()) == as_multiset(answers.collect())
+    assert sum(os.path.getsize(os.path.join(at, file)) for at, _, files in os.walk(folder) for file in files) < 250_000
