@@ -57,6 +57,18 @@ def test_compaction_keeps_every_row(spark, registered):
     assert set(spark.table(table).inputFiles()) == new_files
 
 
+def test_compaction_merges_whole_files_without_a_shuffle(spark, registered):
+    rows = [row(day, title=str(i)) for i in range(40) for day in (FIRST, SECOND)]
+    table = registered(spark.createDataFrame(rows, LAKE_SCHEMA).repartition(6), "json")
+    old = {frozenset(r.title for r in spark.read.schema(LAKE_SCHEMA).json(file).collect()) for file in spark.table(table).inputFiles()}
+    size = max(size for _, size in storage._day_files(spark, catalog.day_folders(spark, table)).values())
+    assert all(r.files_after == 2 for r in compact_lake(spark, table, size - size // 3).collect())
+    for file in spark.table(table).inputFiles():
+        titles = {r.title for r in spark.read.schema(LAKE_SCHEMA).json(file).collect()}
+        assert titles == set().union(*[part for part in old if part <= titles])
+    assert rows_of(spark.table(table)) == Counter(rows)
+
+
 def test_a_failed_compaction_changes_nothing(spark, registered, monkeypatch):
     table = registered(spark.createDataFrame([row(FIRST, title=str(i)) for i in range(30)], LAKE_SCHEMA).repartition(5), "json")
     files = set(spark.table(table).inputFiles())
