@@ -242,3 +242,19 @@ def test_posting_key_tells_apart_rows_that_differ_in_where_a_null_sits(spark):
     keys = [r.k for r in df.select(posting_key().alias("k")).collect()]
     assert keys[0] == keys[2]
     assert keys[0] != keys[1]
+
+
+def test_band_keys_of_a_long_text_take_little_memory():
+    import tracemalloc
+
+    import numpy as np
+
+    from jobflow.operators.similarity import band_keys
+
+    shingles = np.arange(50_000, dtype=np.uint64)
+    tracemalloc.start()
+    keys = band_keys(shingles)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000
+    assert (keys == band_keys(shingles[::-1])).all() and (keys != band_keys(shingles[25_000:])).any()
