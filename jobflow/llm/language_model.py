@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobflow.llm.neural import Adam, gru_backward, gru_forward, sum_rows
+from jobflow.llm.neural import Adam, gru_backward, gru_forward, sum_by_id
 from jobflow.sinks.shared import write_shared
 
 END = "\n"  # no word contains it
@@ -38,6 +38,8 @@ WINDOW = 24
 LANES = 384
 # More lanes than this no longer fit the processor cache.
 SCORING_LANES = 768
+# Targets whose classes are told apart together; their chances stay in the cache.
+TARGETS_TOGETHER = 512
 # A word is frequent if it makes up at least this share of all tokens, so
 # there can be no more than its inverse; these are the model's vocabulary.
 FREQUENT_SHARE = 2.0**-18
@@ -79,24 +81,32 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return rows.mapInArrow(count, "word string, n bigint").where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _bounded(weights: np.ndarray, bias: np.ndarray) -> bool:
+def _bounded(table: np.ndarray) -> bool:
     """Whether exp() of a logit stays in range for every state, whose values lie between -1 and 1."""
-    return float((np.abs(weights).sum(axis=1) + np.abs(bias)).max()) < 60
+    return float((np.abs(table) @ np.ones(table.shape[1], dtype=np.float32)).max()) < 60
 
 
-def _softmax(logits: np.ndarray, chosen: np.ndarray, places: np.ndarray, weight: np.ndarray | None, bounded: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log chance of the chosen row of each column and, with weights, the
-    gradient of the weighted loss with respect to ``logits``, which it reuses."""
+def _softmax(table: np.ndarray, columns: np.ndarray, chosen: np.ndarray, weight: np.ndarray | None, bounded: bool) -> tuple:
+    """Log chance of the chosen row of ``table`` for each column and, with
+    weights, the gradients of the weighted loss for the table and the columns.
+
+    The last row of ``columns`` is 1, so the last column of the table is its bias.
+    """
+    logits, places = table @ columns, np.arange(len(chosen))
     if not bounded:
         logits -= logits.max(axis=0)
     own = logits[chosen, places]
     np.exp(logits, out=logits)
-    total = logits.sum(axis=0)
+    total = np.ones(len(table), dtype=np.float32) @ logits
+    own -= np.log(total)
     if weight is None:
-        return own - np.log(total), None
-    logits *= weight / total
-    logits[chosen, places] -= weight
-    return own - np.log(total), logits
+        return own, None, None
+    # Chances are left undivided; the far smaller columns are scaled instead.
+    logits[chosen, places] -= total
+    scale = weight / total
+    d_columns = table[:, :-1].T @ logits
+    d_columns *= scale
+    return own, logits @ (columns * scale).T, d_columns
 
 
 class Network:
@@ -110,13 +120,12 @@ class Network:
             share = counts + 0.1
             of_class = np.add.reduceat(share, self.starts[:-1])
             start = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
+            biased = lambda bias: np.column_stack([start(len(bias), WIDTH), bias]).astype(np.float32)
             weights = {
                 "inputs": start(len(counts), 3 * WIDTH),
                 "recurrent": start(WIDTH, 3 * WIDTH) * 2,
-                "to_class": start(len(of_class), WIDTH),
-                "class_bias": np.log(of_class / of_class.sum()).astype(np.float32),
-                "to_word": start(len(counts), WIDTH),
-                "word_bias": np.log(share / of_class[self.class_of]).astype(np.float32),
+                "to_class": biased(np.log(of_class / of_class.sum())),
+                "to_word": biased(np.log(share / of_class[self.class_of])),
             }
         self.weights = weights
 
@@ -129,31 +138,34 @@ class Network:
         """Natural log probability of each target after its state; with
         ``gradients``, fills in those of the output weights for the weighted
         loss and returns that of the states too."""
-        w = self.weights
+        to_class, to_word = self.weights["to_class"], self.weights["to_word"]
         classes = self.class_of[targets]
         order = np.argsort(classes, kind="stable")
-        classes, places = classes[order], np.arange(len(order))
+        classes = classes[order]
         members = targets[order] - self.starts[classes]
         # One column per target, in order of its class: sums run down the columns.
-        columns = np.ascontiguousarray(states[order].T)
-        weight = None if gradients is None else weight[order]
-        found, chances = _softmax(w["to_class"] @ columns + w["class_bias"][:, None], classes, places, weight, _bounded(w["to_class"], w["class_bias"]))
+        columns = np.ones((WIDTH + 1, len(order)), dtype=np.float32)
+        columns[:-1] = states[order].T
+        found = np.empty(len(order), dtype=np.float32)
         if gradients is not None:
-            gradients["to_class"], gradients["class_bias"] = chances @ columns.T, chances.sum(axis=1)
-            gradients["to_word"], gradients["word_bias"] = np.zeros_like(w["to_word"]), np.zeros_like(w["word_bias"])
-            d_columns = w["to_class"].T @ chances
+            weight, d_columns = weight[order], np.empty((WIDTH, len(order)), dtype=np.float32)
+            gradients["to_class"], gradients["to_word"] = np.zeros_like(to_class), np.zeros_like(to_word)
+        bounded = _bounded(to_class)
+        for start in range(0, len(order), TARGETS_TOGETHER):
+            at = slice(start, start + TARGETS_TOGETHER)
+            found[at], d_table, d_states = _softmax(to_class, columns[:, at], classes[at], None if gradients is None else weight[at], bounded)
+            if gradients is not None:
+                gradients["to_class"] += d_table
+                d_columns[:, at] = d_states
         bounds = np.searchsorted(classes, np.arange(len(self.starts)))
-        bounded = _bounded(w["to_word"], w["word_bias"])
+        bounded = _bounded(to_word)
         for number in np.flatnonzero(np.diff(bounds)):
-            at = slice(bounds[number], bounds[number + 1])
-            own, words = columns[:, at], slice(self.starts[number], self.starts[number + 1])
-            logits = w["to_word"][words] @ own
-            logits += w["word_bias"][words, None]
-            log_chance, chances = _softmax(logits, members[at], places[: own.shape[1]], None if weight is None else weight[at], bounded)
+            at, words = slice(bounds[number], bounds[number + 1]), slice(self.starts[number], self.starts[number + 1])
+            log_chance, d_table, d_states = _softmax(to_word[words], columns[:, at], members[at], None if gradients is None else weight[at], bounded)
             found[at] += log_chance
             if gradients is not None:
-                gradients["to_word"][words], gradients["word_bias"][words] = chances @ own.T, chances.sum(axis=1)
-                d_columns[:, at] += w["to_word"][words].T @ chances
+                gradients["to_word"][words] = d_table
+                d_columns[:, at] += d_states
         unsorted = np.empty_like(found)
         unsorted[order] = found
         if gradients is None:
@@ -174,8 +186,7 @@ class Network:
             weight /= max(weight.sum(), 1.0)
             _, d_states = self.log_likelihood(states.reshape(-1, WIDTH), targets.ravel(), gradients, weight)
             d_gates, gradients["recurrent"] = gru_backward(d_states.reshape(states.shape), saved, self.weights["recurrent"], keep)
-            seen, at = np.unique(inputs.ravel(), return_inverse=True)
-            gradients["inputs"] = sum_rows(d_gates.reshape(-1, 3 * WIDTH), at, len(seen))
+            seen, gradients["inputs"] = sum_by_id(d_gates.reshape(-1, 3 * WIDTH), inputs.ravel())
             optimiser.update(self.weights, gradients, rows={"inputs": seen})
             state = states[-1]
 

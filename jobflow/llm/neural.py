@@ -9,7 +9,12 @@ import numpy as np
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    """The logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 def gru_forward(gates: np.ndarray, recurrent: np.ndarray, state: np.ndarray, keep: np.ndarray | None = None) -> tuple[np.ndarray, list]:
@@ -19,18 +24,24 @@ def gru_forward(gates: np.ndarray, recurrent: np.ndarray, state: np.ndarray, kee
     reset, update and candidate sums; ``keep`` (steps, sequences) is 0 where
     a sequence starts anew, which clears its state before the step.
     """
+    # Within a step sequences run along the last axis, so each gate is one block of memory.
     width = recurrent.shape[0]
     states, saved = np.empty((*gates.shape[:2], width), dtype=np.float32), []
+    state, from_state = np.ascontiguousarray(state.T), np.ascontiguousarray(recurrent.T)
     for step, gate in enumerate(gates):
         if keep is not None:
-            state = state * keep[step][:, None]
-        sums = state @ recurrent
-        reset_update = _sigmoid(gate[:, : 2 * width] + sums[:, : 2 * width])
-        reset, update = reset_update[:, :width], reset_update[:, width:]
-        candidate = np.tanh(gate[:, 2 * width :] + reset * sums[:, 2 * width :])
-        saved.append((state, reset, update, candidate, sums[:, 2 * width :]))
-        state = candidate + update * (state - candidate)
-        states[step] = state
+            state = state * keep[step]
+        sums, gate = from_state @ state, gate.T.copy()
+        gate[: 2 * width] += sums[: 2 * width]
+        reset_update, candidate, inner = _sigmoid(gate[: 2 * width]), gate[2 * width :], sums[2 * width :]
+        reset, update = reset_update[:width], reset_update[width:]
+        candidate += reset * inner
+        np.tanh(candidate, out=candidate)
+        saved.append((state, reset, update, candidate, inner))
+        state = state - candidate
+        state *= update
+        state += candidate
+        states[step] = state.T
     return states, saved
 
 
@@ -38,37 +49,53 @@ def gru_backward(d_states: np.ndarray, saved: list, recurrent: np.ndarray, keep:
     """Gradients of the gates and of the recurrent weights."""
     width = recurrent.shape[0]
     d_gates = np.empty((*d_states.shape[:2], 3 * width), dtype=np.float32)
-    d_sums = np.empty_like(d_gates)
-    carried = np.zeros_like(d_states[0])
+    d_recurrent = np.zeros_like(recurrent)
+    gates = np.empty((3 * width, d_states.shape[1]), dtype=np.float32)
+    carried = np.zeros((width, d_states.shape[1]), dtype=np.float32)
     for step in range(len(saved) - 1, -1, -1):
         state, reset, update, candidate, inner = saved[step]
-        d_state = d_states[step] + carried
+        carried += d_states[step].T
         stays = 1 - update
-        d_candidate = d_state * stays * (1 - candidate * candidate)
-        gates, sums = d_gates[step], d_sums[step]
-        gates[:, 2 * width :] = d_candidate
-        np.multiply(d_candidate, reset, out=sums[:, 2 * width :])
-        gates[:, :width] = sums[:, 2 * width :] * inner * (1 - reset)
-        carried = d_state * update
-        gates[:, width : 2 * width] = carried * (state - candidate) * stays
-        sums[:, : 2 * width] = gates[:, : 2 * width]
-        carried += sums @ recurrent.T
+        d_candidate = carried * stays
+        d_candidate *= 1 - candidate * candidate
+        through_reset = d_candidate * reset
+        gates[2 * width :] = through_reset
+        np.multiply(through_reset, inner, out=gates[:width])
+        gates[:width] *= 1 - reset
+        carried *= update
+        np.multiply(carried, state - candidate, out=gates[width : 2 * width])
+        gates[width : 2 * width] *= stays
+        d_recurrent += state @ gates.T
+        carried += recurrent @ gates
         if keep is not None:
-            carried *= keep[step][:, None]
-    states = np.stack([state for state, *_ in saved])
-    return d_gates, states.reshape(-1, width).T @ d_sums.reshape(-1, 3 * width)
+            carried *= keep[step]
+        d_gates[step] = gates.T
+        d_gates[step, :, 2 * width :] = d_candidate.T
+    return d_gates, d_recurrent
+
+
+def sum_by_id(rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids`` in order, and for each the sum of its ``rows``."""
+    if len(ids) and ids.max() < 1 << 16:
+        ids = ids.astype(np.uint16)  # sorted by digits, not by comparisons
+    order = np.argsort(ids, kind="stable")
+    ordered = ids[order]
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ids) else order
+    return ordered[first].astype(np.int64), np.add.reduceat(rows[order], first, axis=0) if len(ids) else rows
 
 
 def sum_rows(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """An array of ``size`` rows with ``rows`` added up at their positions."""
     total = np.zeros((size, rows.shape[1]), dtype=np.float32)
-    if len(at):
-        order = np.argsort(at, kind="stable")
-        first = np.flatnonzero(np.diff(at[order], prepend=-1))
-        total[at[order[first]]] = np.add.reduceat(rows[order], first, axis=0)
+    seen, sums = sum_by_id(rows, at)
+    total[seen] = sums
     return total
 
 
+# Values of an array that are updated together; they stay in the processor cache.
+UPDATED_TOGETHER = 1 << 15
+
+
 class Adam:
     """Adam updates of a dictionary of arrays, in place."""
 
@@ -83,20 +110,22 @@ class Adam:
         rate = (rate or self.rate) * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for name, gradient in gradients.items():
             at = (rows or {}).get(name)
-            mean, square = (x[name] if at is None else x[name][at] for x in (self.mean, self.square))
-            change = gradient - mean
-            change *= 0.1
-            mean += change
-            np.multiply(gradient, gradient, out=change)
-            change -= square
-            change *= 0.01
-            square += change
-            np.sqrt(square, out=change)
-            change += 1e-8
-            np.divide(mean, change, out=change)
-            change *= rate
-            if at is None:
-                weights[name] -= change
-            else:
-                self.mean[name][at], self.square[name][at] = mean, square
-                weights[name][at] -= change
+            block = max(UPDATED_TOGETHER // max(gradient[:1].size, 1), 1)
+            for start in range(0, len(gradient), block):
+                part = slice(start, start + block)
+                places = part if at is None else at[part]
+                mean, square, given = self.mean[name][places], self.square[name][places], gradient[part]
+                change = given - mean
+                change *= 0.1
+                mean += change
+                np.multiply(given, given, out=change)
+                change -= square
+                change *= 0.01
+                square += change
+                np.sqrt(square, out=change)
+                change += 1e-8
+                np.divide(mean, change, out=change)
+                change *= rate
+                if at is not None:
+                    self.mean[name][places], self.square[name][places] = mean, square
+                weights[name][places] -= change

@@ -54,3 +54,13 @@ def test_nothing_to_learn_from(spark):
     found = score_documents(docs, F.lit(False)).collect()
     assert len(found) == 2 and all(math.isfinite(r["score"]) and r["n_known"] == 0 for r in found)
     assert score_documents(docs.limit(0), F.lit(True)).collect() == []
+
+
+@pytest.mark.parametrize("most", [50, 70_000])
+def test_rows_are_summed_by_id(most):
+    from jobflow.llm.neural import sum_by_id
+
+    ids = np.array([most, 3, most, 0, 3, 3])
+    seen, sums = sum_by_id(np.arange(12, dtype=np.float32).reshape(6, 2), ids)
+    assert seen.tolist() == [0, 3, most] and sums.tolist() == [[6, 7], [20, 23], [4, 6]]
+    assert len(sum_by_id(np.zeros((0, 2), np.float32), np.array([], int))[0]) == 0
