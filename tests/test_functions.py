@@ -138,6 +138,21 @@ def test_answers_split_at_first_at(spark):
     assert fmt.first()[0] == "7@T u"
 
 
+def test_answers_with_unusual_recipients(spark):
+    expected = {
+        None: (None, None),
+        "": (None, None),
+        "@": (None, ""),
+        "1@": (1, ""),
+        " 12 @é@ü": (12, "é@ü"),
+        "数据@😀@": (None, "😀@"),
+        "9223372036854775808@t u": (None, "t u"),
+    }
+    df = spark.createDataFrame([(a,) for a in expected], "a string")
+    got = df.select("a", answer_recipient(F.col("a")), answer_message(F.col("a"))).collect()
+    assert {a: (recipient, message) for a, recipient, message in got} == expected
+
+
 def test_encode_json_round_trip_and_keys(spark):
     # Made-up request values, with quotes, backslashes, newlines and Unicode.
     rows = [("n", "000000018", 'Tel "Aviv"', None, "back\\slash\nline é", 5), (None, None, None, None, None, None)]
