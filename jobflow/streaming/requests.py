save_subscriptions: new requests are found by Spark, not in Python

Symptom: saving subscriptions took far more CPU than reading and grouping the requests needs.
Evidence: each request was handled as a pandas table of its own (9.5 of 20.4 CPU seconds over 28,759 records), and every task wrote a file for each day, which made 412 tasks to read 3,142 rows back.
Fix: a streaming aggregation keeps each request's earliest day and which batch brought it, and new rows are ranged by day before they are written. Old checkpoints and tables can't be continued; begin both anew.
Effect: at 1 GB of input CPU 799 -> 235 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.01 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 67 -> 101 MB; at 6 GB of input CPU 1498 -> 351 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.04 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 67 -> 101 MB; with hot keys, at 1 GB of input CPU 746 -> 239 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.01 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 67 -> 101 MB.

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jobflow.functions.dates import utc_day
 from jobflow.operators.requests import decode_requests
 from jobflow.operators.subscriptions import DECLINED_USER_ID
 from jobflow.schemas import REQUEST_FIELDS, REQUEST_TEXT_FIELDS
-from jobflow.streaming.common import file_sink
+from jobflow.sinks.outbox import write_batch
+from jobflow.streaming.common import file_sink, with_trigger
 
 # How long after a request's arrival a repeated copy is still recognised.
 DEFAULT_DEDUPE_DELAY = "1 hour"
@@ -35,39 +31,27 @@ def start_dedupe(records: DataFrame, path: str, checkpoint: str, available_now:
     return file_sink(dedupe_stream(records, delay), path, checkpoint, available_now)
 
 
-_SAVED_TYPE = T.StructType(
-    [T.StructField(f, T.StringType()) for f in REQUEST_TEXT_FIELDS]
-    + [T.StructField("chat_id", T.LongType()), T.StructField("first_arrival", T.TimestampType())]
-)
-_SEEN_TYPE = T.StructType([T.StructField("first_day", T.LongType())])
-_NO_DAY = 1 << 40
-
-
-def _save_earliest(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a request when it is first seen, and again if a copy of an earlier day turns up."""
-    first = pd.Series([chunk["arrival_ts"].min() for chunk in chunks]).min()
-    day = _NO_DAY if pd.isna(first) else first.value // 86_400_000_000_000
-    if state.exists and state.get[0] <= day:
-        return
-    state.update((day,))
-    yield pd.DataFrame([(*key, first)], columns=[f.name for f in _SAVED_TYPE.fields])
+# New subscriptions that one task writes.
+SUBSCRIPTIONS_PER_TASK = 100_000
 
 
 def subscriptions_stream(records: DataFrame) -> DataFrame:
-    """New subscription rows from a request record stream.
+    """New subscription rows from a request record stream, in update mode.
 
-    Requests are keyed by their six fields (null equal to null); the state
-    store remembers the day each was saved with. A copy that arrives in a
-    later batch but is dated earlier gives one more row, and
+    Requests are grouped by their six fields (null equal to null); the state
+    store keeps each one's earliest day and the time of the batch that brought
+    it. Only rows whose day came with the current batch are given. So a copy
+    that arrives in a later batch but is dated earlier gives one more row, and
     ``saved_subscriptions`` keeps each request's earliest day. Declined users
     (user_id '0') are dropped before the state.
     """
     requests = decode_requests(records, keep=("arrival_ts",))
     keep = requests.where(F.col("user_id").isNull() | (F.col("user_id") != F.lit(DECLINED_USER_ID)))
-    saved = keep.groupBy(*REQUEST_FIELDS).applyInPandasWithState(
-        _save_earliest, _SAVED_TYPE, _SEEN_TYPE, "append", GroupStateTimeout.NoTimeout
-    )
-    return saved.select(*REQUEST_TEXT_FIELDS, "chat_id", utc_day("first_arrival").alias("subscribed_on"))
+    dated = keep.withColumns({"day": utc_day("arrival_ts"), "batch": F.current_timestamp()})
+    first = F.min(F.struct(F.col("day").isNull().alias("undated"), "day", "batch"))
+    known = dated.groupBy(*REQUEST_FIELDS).agg(first.alias("first"))
+    new = known.where(F.col("first.batch") == F.current_timestamp())
+    return new.select(*REQUEST_TEXT_FIELDS, "chat_id", F.col("first.day").alias("subscribed_on"))
 
 
 def saved_subscriptions(stored: DataFrame) -> DataFrame:
@@ -84,8 +68,18 @@ def start_save_subscriptions(
 ) -> StreamingQuery:
     """Append each new distinct request to the subscription table, partitioned by subscribed_on.
 
-    No upsert: different requests of one user are different rows. The file
-    sink and the state store share the checkpoint, so a restart adds no
-    duplicates and never saves a request twice.
+    No upsert: different requests of one user are different rows. The state
+    store knows which requests are saved, and a retried batch replaces its own
+    rows, so a restart adds no duplicates. Rows are sorted by day first, as every
+    task writes a file for each day it has.
     """
-    return file_sink(subscriptions_stream(records), table_path, checkpoint, available_now, partition_by=("subscribed_on",))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.persist()
+        tasks = new.count() // SUBSCRIPTIONS_PER_TASK + 1
+        by_day = new.repartitionByRange(tasks, "subscribed_on", F.xxhash64(*REQUEST_FIELDS))
+        write_batch(by_day, table_path, batch_id, partition_by=("subscribed_on",))
+        new.unpersist()
+
+    writer = subscriptions_stream(records).writeStream.foreachBatch(per_batch).outputMode("update")
+    return with_trigger(writer.option("checkpointLocation", checkpoint), available_now).start()

@@ -145,6 +145,29 @@ def test_saved_day_is_the_earliest_of_all_batches(spark):
     assert [str(r["subscribed_on"]) for r in rows] == ["2026-03-07"]
 
 
+def test_subscriptions_are_saved_once_with_their_first_dated_day(spark):
+    """Of a request's copies, later batches save only those of an earlier day; each day of a batch is one file."""
+    from jobflow.streaming.requests import start_save_subscriptions
+
+    folder = tempfile.mkdtemp(prefix="jobflow-subs-")
+    # Made up: requests a and b, copied over the batches, some without an arrival time.
+    batches = [
+        [("a", None), ("b", "2026-03-09"), ("b", None), ("b", "2026-03-10"), *[(f"c{i}", "2026-03-09") for i in range(20)]],
+        [("a", "2026-03-08"), ("b", "2026-03-09"), ("b", None)],
+        [("a", None), ("a", "2026-03-08"), ("b", "2026-03-11")],
+    ]
+    for rows in batches:
+        records = [(b'{"name": "N", "location": "%s"}' % place.encode(), day) for place, day in rows]
+        records = spark.createDataFrame(records, "data binary, day string").select("data", F.col("day").cast("timestamp").alias("arrival_ts"))
+        records.write.mode("append").parquet(f"{folder}/in")
+        stream = spark.readStream.schema(records.schema).parquet(f"{folder}/in")
+        drain(start_save_subscriptions(stream, f"{folder}/subs", f"{folder}/ck", available_now=True))
+    saved = spark.read.parquet(f"{folder}/subs")
+    found = saved.where("location IN ('a', 'b')").select("location", F.col("subscribed_on").cast("string")).collect()
+    assert sorted(map(tuple, found), key=str) == [("a", "2026-03-08"), ("a", None), ("b", "2026-03-09")]
+    assert saved.where("subscribed_on = '2026-03-09'").select(F.input_file_name()).distinct().count() == 1
+
+
 def test_streams_without_usable_rows_give_no_rows(spark, sf001):
     folder = tempfile.mkdtemp(prefix="jobflow-empty-")
     for table in ("feed_records", "request_records", "country_codes"):
