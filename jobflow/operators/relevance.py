ranked_search: postings behind the last are left out before urls are sorted

Symptom: with more searches and more postings, ever more candidates were sorted by url, though few of them could be among the ten best.
Evidence: the limit found in a first look at a share of the urls was applied only after the sort that finds each url's best posting.
Fix: the limit is applied as soon as a posting is scored, so the sort gets only postings that can still be among the ten best. Shuffles are unchanged.
Effect: at 1 GB of input CPU 1535 -> 1003 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 15894 -> 7330 s, shuffle 14.34 -> 14.34 GB, spill 0.00 -> 0.00 GB, read 13.20 -> 13.20 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1041 -> 1041 MB; with hot keys, at 1 GB of input CPU 1504 -> 1048 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -67,19 +67,22 @@ def rank_postings(searches: DataFrame, lake: DataFrame, top: int = 10) -> DataFr
     in_city = terms.join(places, "location_term").select("city_key", "search", F.explode("asked").alias("word"))
     in_city = broadcast_if_small(write_shared(in_city, "ranked-terms-by-city"), SEARCHED_MAX_ROWS, SEARCHED_MAX_BYTES)
 
-    def best(parts: DataFrame, tasks: int) -> DataFrame:
-        """Each search's candidate urls with their best score (negative, to rank by) and its title."""
+    def best(parts: DataFrame, tasks: int, last: DataFrame | None = None) -> DataFrame:
+        """Each search's candidate urls with their best score (negative, to rank by) and its title.
+
+        Postings that come after ``last`` are left out before their urls are sorted.
+        """
         candidates = parts.repartition(tasks, "detail_url").join(in_city, ["city_key", "word"])
-        scored = candidates.groupBy("search", "detail_url", "posting", "title").agg(F.round(F.sum("part"), 6).alias("score"))
-        return scored.groupBy("search", "detail_url").agg(F.min(F.struct((-F.col("score")).alias("rank_by"), "title")).alias("best"))
+        scored = candidates.groupBy("search", "detail_url", "posting", "title").agg((-F.round(F.sum("part"), 6)).alias("rank_by"))
+        if last is not None:
+            scored = scored.join(last, "search", "left").where(F.col("last").isNull() | (F.struct("rank_by", "detail_url") <= F.col("last")))
+        return scored.groupBy("search", "detail_url").agg(F.min(F.struct("rank_by", "title")).alias("best"))
 
     order = Window.partitionBy("search").orderBy("best.rank_by", "detail_url")
-    place = F.struct("best.rank_by", "detail_url")
     looked_at = best(parts.where(F.pmod(F.xxhash64("detail_url"), F.lit(FIRST_LOOK)) == 0), tasks // FIRST_LOOK + 1)
     last = looked_at.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == top)
-    last = broadcast_if_small(write_shared(last.select("search", place.alias("last")), "ranked-so-far"))
-    able = best(parts, tasks).join(last, "search", "left").where(F.col("last").isNull() | (place <= F.col("last")))
-    ranked = able.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(terms, "search")
+    last = broadcast_if_small(write_shared(last.select("search", F.struct("best.rank_by", "detail_url").alias("last")), "ranked-so-far"))
+    ranked = best(parts, tasks, last).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(terms, "search")
     return searches.join(ranked, ["location_term", "asked"]).select(
         "location", "description", "rank", "best.title", "detail_url", (-F.col("best.rank_by")).alias("score")
     )
